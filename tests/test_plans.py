@@ -23,7 +23,7 @@ def test_fact_lags_are_partitioned_by_location(spark, sf0001):
     lag_windows = [line for line in plan.splitlines() if "Window [" in line and "lag(" in line]
     assert lag_windows
     for line in lag_windows:
-        assert "[country_region" in line.split("windowspecdefinition(")[1]
+        assert "windowspecdefinition(country_region" in line
 
 
 def test_scan_prunes_feed_columns(spark, sf0001):
