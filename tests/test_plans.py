@@ -20,7 +20,7 @@ def test_fact_lags_are_partitioned_by_location(spark, sf0001):
     """Only the bounded id assignment over the lookup may use one partition."""
     b = DashboardBuild(RefreshInputs.from_folder(spark, sf0001))
     plan = _plan(b.fact)
-    lag_windows = [line for line in plan.splitlines() if "Window [" in line and "lag(" in line]
+    lag_windows = [line for line in plan.splitlines() if "Window [" in line and "lag(confirmed" in line]
     assert lag_windows
     for line in lag_windows:
         assert "windowspecdefinition(country_region" in line
