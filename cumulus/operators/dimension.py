@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cumulus.operators.joins import broadcast_if_small
 
 # Columns of the lookup that pass through to the dimension unchanged.
 LOOKUP_PASSTHROUGH = ["UID", "iso2", "iso3", "code3", "Admin2", "Lat", "Long_",
@@ -77,8 +76,11 @@ def build_dimension(lookup: DataFrame, display_names: DataFrame, country_groups:
     groups that match nothing add nothing.
     """
     ids = positional_ids(keyed_lookup(lookup), "UID", rows_per_range=rows_per_range)
-    names = broadcast_if_small(display_names.select("country_region", "country_region_map"))
-    groups = broadcast_if_small(country_groups.select("iso2", "country_group"))
+    # Display names and groups are small reference tables; Spark broadcasts
+    # them when its size estimate is under the broadcast threshold and falls
+    # back to a shuffle join otherwise.
+    names = display_names.select("country_region", "country_region_map")
+    groups = country_groups.select("iso2", "country_group")
     dim = (ids.join(observed, ["country_region", "province_state"], "left_semi")
            .join(names, "country_region", "left")
            .join(groups, "iso2", "left"))

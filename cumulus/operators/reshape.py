@@ -54,6 +54,20 @@ def province_key(collapsed: Iterable[str] = ()) -> Column:
     return F.when(F.col("country_region").isin(collapsed), F.lit("")).otherwise(province)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a wide table over the cluster when its scan yields too few splits.
+
+    Each wide row unpivots into hundreds of long rows, so a source stored as
+    one unsplittable file would otherwise unpivot and pre-aggregate in a
+    single task.  Round-robin repartitioning moves only the compact wide
+    rows; a source that already has enough splits is left alone.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def keyed(df: DataFrame, collapsed: Iterable[str] = ()) -> DataFrame:
     """The wide table with province_state replaced by the location key."""
     return df.withColumn("province_state", province_key(collapsed))
@@ -93,7 +107,7 @@ def normalize_series(df: DataFrame, value_name: str = "confirmed",
     yields a row for every key.
     """
     days = day_columns(df)
-    cells = stack_days(keyed(df, collapsed), LOCATION_KEY, [d for _, d in days],
+    cells = stack_days(keyed(spread(df), collapsed), LOCATION_KEY, [d for _, d in days],
                        {value_name: [c for c, _ in days]})
     return cells.groupBy(*DAY_KEY).agg(
         F.coalesce(F.sum(value_name), F.lit(0)).cast("long").alias(value_name))
@@ -196,7 +210,7 @@ def aligned_counts(series: Mapping[str, DataFrame], collapsed: Iterable[str] = (
     parts = []
     for n, df in series.items():
         days = day_columns(df)
-        cells = stack_days(keyed(df, collapsed), LOCATION_KEY, [d for _, d in days],
+        cells = stack_days(keyed(spread(df), collapsed), LOCATION_KEY, [d for _, d in days],
                            {n: [c for c, _ in days]})
         parts.append(cells.select(*DAY_KEY, *[
             (F.col(n) if m == n else F.lit(None).cast("long")).alias(m) for m in names]))

@@ -72,41 +72,50 @@ class DashboardBuild:
 
     @property
     def dimension(self) -> DataFrame:
-        self.check_lookup_coverage()
-        self.check_null_iso3()
+        self.validate(("lookup_coverage", "null_iso3"))
         return self.dimension_unchecked
 
     # -- gating checks -----------------------------------------------------
-    def check_series_alignment(self) -> None:
-        if "series_alignment" in self._checked:
-            return
-        if not self.alignment_findings().isEmpty():
-            raise ValidationError("series_alignment", "the normalized series differ in keys")
-        self._checked.add("series_alignment")
-
-    def check_lookup_coverage(self) -> None:
-        if "lookup_coverage" in self._checked:
+    def _findings(self, check: str) -> DataFrame:
+        """One row (check, failed, detail) computed by a small aggregation."""
+        if check == "series_alignment":
+            n = self.alignment_findings().limit(1).agg(F.count(F.lit(1)).alias("n"))
+            return n.select(F.lit(check).alias("check"), (F.col("n") > 0).alias("failed"),
+                            F.lit("the normalized series differ in keys").alias("detail"))
+        if check == "lookup_coverage":
+            n = lookup_coverage(self.observed, self.inputs.lookup).limit(1) \
+                .agg(F.count(F.lit(1)).alias("n"))
+            return n.select(F.lit(check).alias("check"), (F.col("n") > 0).alias("failed"),
+                            F.lit("a series location has no lookup row or several").alias("detail"))
+        if check == "null_iso3":
+            r = null_iso3(self.dimension_unchecked, self.expected_null_iso3)
+            return r.select(F.lit(check).alias("check"), (~F.col("passed")).alias("failed"),
+                            F.concat(F.col("null_iso3").cast("string"),
+                                     F.lit(f" dimension rows lack iso3, expected "
+                                           f"{self.expected_null_iso3}")).alias("detail"))
+        raise ValueError(f"unknown check {check!r}")
+
+    def validate(self, checks: Sequence[str] = ("series_alignment", "lookup_coverage",
+                                                 "null_iso3")) -> None:
+        """Run the gating checks not yet passed, in one Spark job.
+
+        Raises ValidationError naming the first failed check.
+        """
+        todo = [c for c in checks if c not in self._checked]
+        if not todo:
             return
-        if not lookup_coverage(self.observed, self.inputs.lookup).isEmpty():
-            raise ValidationError("lookup_coverage",
-                                  "a series location has no lookup row or several")
-        self._checked.add("lookup_coverage")
+        combined = None
+        for c in todo:
+            part = self._findings(c)
+            combined = part if combined is None else combined.unionByName(part)
+        results = {r["check"]: r for r in combined.collect()}
+        for c in todo:
+            if results[c]["failed"]:
+                raise ValidationError(c, results[c]["detail"])
+        self._checked.update(todo)
 
-    def check_null_iso3(self) -> None:
-        if "null_iso3" in self._checked:
-            return
-        row = null_iso3(self.dimension_unchecked, self.expected_null_iso3).first()
-        if not row["passed"]:
-            raise ValidationError(
-                "null_iso3", f"{row['null_iso3']} dimension rows lack iso3, "
-                f"expected {self.expected_null_iso3}")
-        self._checked.add("null_iso3")
-
-    def validate(self) -> None:
-        """Run every gating check; raises ValidationError on the first failure."""
-        self.check_series_alignment()
-        self.check_lookup_coverage()
-        self.check_null_iso3()
+    def check_series_alignment(self) -> None:
+        self.validate(("series_alignment",))
 
     # -- tests -------------------------------------------------------------
     @cached_property
@@ -121,7 +130,7 @@ class DashboardBuild:
     # -- fact and snapshot -------------------------------------------------
     @cached_property
     def fact(self) -> DataFrame:
-        self.check_series_alignment()
+        self.validate()
         return build_fact(self.inputs.series(), self.dimension, self.estimates_by_code,
                           self.collapsed)
 
