@@ -34,20 +34,17 @@ from cumulus.plans.build import DashboardBuild
 CONTEXT_ROWS = RECOVERY_HORIZON_ROWS
 
 
-def _null_safe_equal(left: DataFrame, right: DataFrame, columns) -> F.Column:
-    cond = None
-    for c in columns:
-        e = left[c].eqNullSafe(right[c])
-        cond = e if cond is None else cond & e
-    return cond
-
-
 def change_frontier(previous: DataFrame, new_base: DataFrame) -> DataFrame:
-    """Per lu_id: the first date where a base row was added, changed or removed."""
-    prev_base = previous.select(*BASE_COLUMNS)
-    added = new_base.join(prev_base, _null_safe_equal(new_base, prev_base, BASE_COLUMNS), "left_anti")
-    removed = prev_base.join(new_base, _null_safe_equal(prev_base, new_base, BASE_COLUMNS), "left_anti")
-    return (added.select("lu_id", "date").unionByName(removed.select("lu_id", "date"))
+    """Per lu_id: the first date where a base row was added, changed or removed.
+
+    One full outer join on (lu_id, date), the key of both sides, comparing
+    the remaining base columns as one struct.
+    """
+    values = [c for c in BASE_COLUMNS if c not in ("lu_id", "date")]
+    old = previous.select("lu_id", "date", F.struct(*values).alias("__old"))
+    new = new_base.select("lu_id", "date", F.struct(*values).alias("__new"))
+    both = new.join(old, ["lu_id", "date"], "full_outer")
+    return (both.where(~F.col("__old").eqNullSafe(F.col("__new")))
             .groupBy("lu_id").agg(F.min("date").alias("__frontier")))
 
 

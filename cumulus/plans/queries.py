@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from cumulus.operators import measures as M
 from cumulus.operators import quality as Q
 from cumulus.operators.facts import fact_without_tests, latest_day
-from cumulus.operators.feed import forward_filled_feed, reconcile, unmatched_keys
+from cumulus.operators.feed import (estimates_per_code, estimates_per_location,
+                                    forward_filled_feed, reconcile, unmatched_keys)
 from cumulus.operators.gapfill import geometric_interior, relative_change
 from cumulus.operators.joins import keyed_update
 from cumulus.operators.reshape import (LOCATION_KEY, SERIES_NAMES, source_rows_per_location,
@@ -391,11 +392,15 @@ def join_cardinality_violations(spark: SparkSession, folder: str) -> DataFrame:
         series_keys = d if series_keys is None else series_keys.unionByName(d)
     series_keys = series_keys.groupBy("join_name", "key_value").agg(
         F.sum("rows").cast("long").alias("rows"))
+    # The checks read the dimension and estimates as built, before the gating
+    # checks, since duplicated keys are exactly what they look for.
     dim = b.dimension_unchecked
+    codes = dim.where(F.col("iso3").isNotNull()).select("iso3").distinct()
+    estimates = estimates_per_location(estimates_per_code(b.inputs.test_reports, codes), dim)
     parts = [
         series_keys,
         Q.duplicates(dim, LOCATION_KEY, "dimension_location"),
-        Q.duplicates(b.estimates_by_location(), ["lu_id", "date"], "estimate_day"),
+        Q.duplicates(estimates, ["lu_id", "date"], "estimate_day"),
         Q.duplicates(dim.where(F.col("iso3").isNotNull()), ["iso3"], "feed_code"),
     ]
     out = parts[0]
