@@ -94,11 +94,29 @@ def reconcile(feed: DataFrame, dimension: DataFrame, marker: str = "missing") ->
     Each feed row pairs with every dimension row of its code; unmatched rows
     of either side appear once.  NULL iso_code, iso3, location and
     country_region become ``marker``.  The date stays the feed's text.
+
+    The match is written as an inner join plus the unmatched rows of each
+    side (two anti joins) rather than one full outer join: a country code
+    shared by a large share of all locations makes the join skewed, and
+    adaptive execution splits skewed partitions of inner joins only.
     """
     f = feed.select("iso_code", "location", "date", "total_tests")
     d = dimension.where(F.col("iso3").isNotNull()).select(
         "iso3", "country_region", "province_state", "lu_id")
-    joined = f.join(d, f["iso_code"] == d["iso3"], "full_outer")
+    cols = ["iso_code", "iso3", "location", "country_region", "province_state", "lu_id",
+            "date", "total_tests"]
+    matched = f.join(d, f["iso_code"] == d["iso3"], "inner").select(*cols)
+    feed_only = f.join(d, f["iso_code"] == d["iso3"], "left_anti").select(
+        "iso_code", F.lit(None).cast("string").alias("iso3"), "location",
+        F.lit(None).cast("string").alias("country_region"),
+        F.lit(None).cast("string").alias("province_state"),
+        F.lit(None).cast("long").alias("lu_id"), "date", "total_tests")
+    dim_only = d.join(f, d["iso3"] == f["iso_code"], "left_anti").select(
+        F.lit(None).cast("string").alias("iso_code"), "iso3",
+        F.lit(None).cast("string").alias("location"), "country_region", "province_state",
+        "lu_id", F.lit(None).cast("string").alias("date"),
+        F.lit(None).cast("double").alias("total_tests"))
+    joined = matched.unionByName(feed_only).unionByName(dim_only)
     return joined.select(
         F.coalesce(F.col("iso_code"), F.lit(marker)).alias("iso_code"),
         F.coalesce(F.col("iso3"), F.lit(marker)).alias("iso3"),
