@@ -140,14 +140,10 @@ def observed_locations(df: DataFrame, collapsed: Iterable[str] = ()) -> DataFram
     return keyed(df, collapsed).select(*LOCATION_KEY).distinct()
 
 
-def series_alignment(series: Mapping[str, DataFrame], collapsed: Iterable[str] = ()) -> DataFrame:
-    """Keys (country_region, province_state, date) not present in every series.
+def location_presence(series: Mapping[str, DataFrame], collapsed: Iterable[str] = ()) -> DataFrame:
+    """Distinct location keys of all series with an ``in_<series>`` flag each.
 
-    A normalized key (l, d) exists in a series exactly when location l has a
-    row and d is one of its day columns.  Location presence comes from one
-    union and aggregation of the distinct locations; day presence from the
-    schemas.  Only locations missing somewhere expand to all days; complete
-    locations expand only to the days some series lacks.
+    One union of the distinct keys and one aggregation.
     """
     collapsed = list(collapsed)
     names = list(series)
@@ -161,10 +157,47 @@ def series_alignment(series: Mapping[str, DataFrame], collapsed: Iterable[str] =
     locs = parts[0]
     for part in parts[1:]:
         locs = locs.unionByName(part)
-    locs = locs.groupBy(*LOCATION_KEY).agg(*[F.bool_or(c).alias(c) for c in flag_cols])
-    all_present = F.lit(True)
-    for c in flag_cols:
-        all_present = all_present & F.col(c)
+    return locs.groupBy(*LOCATION_KEY).agg(*[F.bool_or(c).alias(c) for c in flag_cols])
+
+
+def _all_of(columns: Sequence[str]) -> Column:
+    out = F.lit(True)
+    for c in columns:
+        out = out & F.col(c)
+    return out
+
+
+def alignment_failure(series: Mapping[str, DataFrame], collapsed: Iterable[str] = ()) -> DataFrame:
+    """One row with ``failed``: true when the normalized key sets differ.
+
+    The key sets are equal exactly when every location is in every series
+    and, unless there are no locations at all, every series has the same
+    day columns.  Day columns are compared on the driver from the schemas,
+    so the Spark job only aggregates distinct locations.
+    """
+    day_sets = [frozenset(d for _, d in day_columns(df)) for df in series.values()]
+    days_differ = len(set(day_sets)) > 1
+    locs = location_presence(series, collapsed)
+    flags = [f"in_{n}" for n in series]
+    return locs.agg(
+        F.count(F.lit(1)).alias("locations"),
+        F.count_if(~_all_of(flags)).alias("partial")).select(
+        ((F.col("partial") > 0) | ((F.col("locations") > 0) & F.lit(days_differ))).alias("failed"))
+
+
+def series_alignment(series: Mapping[str, DataFrame], collapsed: Iterable[str] = ()) -> DataFrame:
+    """Keys (country_region, province_state, date) not present in every series.
+
+    A normalized key (l, d) exists in a series exactly when location l has a
+    row and d is one of its day columns.  Location presence comes from one
+    union and aggregation of the distinct locations; day presence from the
+    schemas.  Only locations missing somewhere expand to all days; complete
+    locations expand only to the days some series lacks.
+    """
+    names = list(series)
+    flag_cols = [f"in_{n}" for n in names]
+    locs = location_presence(series, collapsed)
+    all_present = _all_of(flag_cols)
 
     day_sets = {n: {d for _, d in day_columns(df)} for n, df in series.items()}
     all_days = sorted(set().union(*day_sets.values()))
@@ -192,10 +225,7 @@ def series_alignment(series: Mapping[str, DataFrame], collapsed: Iterable[str] =
     out = exploded.select(
         *LOCATION_KEY, F.col("d.date").alias("date"),
         *[(F.col(f"in_{n}") & F.col(f"d.d_{n}")).alias(f"in_{n}") for n in names])
-    every = F.lit(True)
-    for c in flag_cols:
-        every = every & F.col(c)
-    return out.where(~every)
+    return out.where(~_all_of(flag_cols))
 
 
 def aligned_counts(series: Mapping[str, DataFrame], collapsed: Iterable[str] = ()) -> DataFrame:

@@ -17,8 +17,8 @@ from cumulus.operators.dimension import ROWS_PER_RANGE, build_dimension
 from cumulus.operators.facts import build_fact, latest_day
 from cumulus.operators.feed import estimates_per_code, estimates_per_location
 from cumulus.operators.quality import (ValidationError, lookup_coverage, null_iso3)
-from cumulus.operators.reshape import (SERIES_NAMES, aligned_counts, normalize_series,
-                                       observed_locations, series_alignment)
+from cumulus.operators.reshape import (SERIES_NAMES, aligned_counts, alignment_failure,
+                                       normalize_series, observed_locations, series_alignment)
 from cumulus.sources.tables import RefreshInputs
 
 # Countries whose provinces are summed into one national row before any
@@ -79,8 +79,8 @@ class DashboardBuild:
     def _findings(self, check: str) -> DataFrame:
         """One row (check, failed, detail) computed by a small aggregation."""
         if check == "series_alignment":
-            n = self.alignment_findings().limit(1).agg(F.count(F.lit(1)).alias("n"))
-            return n.select(F.lit(check).alias("check"), (F.col("n") > 0).alias("failed"),
+            r = alignment_failure(self.inputs.series(), self.collapsed)
+            return r.select(F.lit(check).alias("check"), "failed",
                             F.lit("the normalized series differ in keys").alias("detail"))
         if check == "lookup_coverage":
             n = lookup_coverage(self.observed, self.inputs.lookup).limit(1) \

@@ -115,3 +115,15 @@ def test_odd_inputs_run_through_the_checks(spark, odd):
     assert rep and all(r.copies > 1 for r in rep)
     assert Q.repeated_feed_reports(spark, odd).count() > 0
     assert os.path.isdir(odd)
+
+
+def test_refresh_refuses_series_missing_a_day(spark, sf0001):
+    inputs = RefreshInputs.from_folder(spark, sf0001)
+    broken = RefreshInputs(inputs.confirmed, inputs.recovered.drop("day_2021_06_23"),
+                           inputs.deaths, inputs.lookup, inputs.country_groups,
+                           inputs.display_names, inputs.test_reports)
+    with pytest.raises(ValidationError) as err:
+        DashboardBuild(broken).validate()
+    assert err.value.check == "series_alignment"
+    findings = DashboardBuild(broken).alignment_findings().collect()
+    assert findings and all(r.date == dt.date(2021, 6, 23) and not r.in_recovered for r in findings)
