@@ -28,7 +28,8 @@ def parsed_feed(feed: DataFrame) -> DataFrame:
 def tests_per_code_day(feed: DataFrame) -> DataFrame:
     """One row per (iso_code, date): the sum of total_tests, NULL as 0.
 
-    Repeated reports add up.  Rows whose day does not parse are dropped.
+    Repeated reports add up.  A day that is not ``yyyy-MM-dd`` fails the job
+    under ANSI mode (Spark's default) rather than losing the row silently.
     """
     return (parsed_feed(feed).where(F.col("date").isNotNull())
             .groupBy("iso_code", "date")
