@@ -63,6 +63,7 @@ def spread(df: DataFrame) -> DataFrame:
     rows; a source that already has enough splits is left alone.
     """
     parallelism = df.sparkSession.sparkContext.defaultParallelism
+    # The split count comes from the physical plan; no job runs here.
     if df.rdd.getNumPartitions() < parallelism:
         return df.repartition(parallelism)
     return df

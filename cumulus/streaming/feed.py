@@ -70,14 +70,24 @@ def merge_upsert(table: DataFrame | None, batch: DataFrame) -> DataFrame:
 
 # -- running the streams ---------------------------------------------------
 
+def start_merge_stream(stream: DataFrame, table: str, checkpoint: str, merge,
+                       trigger: dict | None = None):
+    """Start merging each micro-batch of ``stream`` into ``table``.
+
+    ``trigger`` takes the keyword arguments of ``DataStreamWriter.trigger``,
+    for example ``{"processingTime": "10 minutes"}`` for a running service;
+    the default processes what is available and stops.
+    """
+    return (stream.writeStream
+            .foreachBatch(lambda batch, batch_id: merge_batch(batch, batch_id, table, merge))
+            .option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True}))
+            .start())
+
+
 def run_merge_stream(stream: DataFrame, table: str, checkpoint: str, merge) -> None:
     """Process everything available, merging each micro-batch into ``table``."""
-    query = (stream.writeStream
-             .foreachBatch(lambda batch, batch_id: merge_batch(batch, batch_id, table, merge))
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True)
-             .start())
-    query.awaitTermination()
+    start_merge_stream(stream, table, checkpoint, merge).awaitTermination()
 
 
 def latest_tests_stream(spark: SparkSession, source: str, out_dir: str,
