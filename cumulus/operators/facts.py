@@ -77,7 +77,7 @@ def derive_fact(rows: DataFrame) -> DataFrame:
 
     The window is keyed by location; one lu_id per location key in a
     validated dimension makes that the same as keying by lu_id, and it is
-    the partitioning the rows already have.
+    the key a shuffle join with a large dimension already partitions by.
     """
     w = Window.partitionBy(*LOCATION_KEY).orderBy("date")
     rows = rows.withColumn("lag_21_confirmed", lag_filled("confirmed", RECOVERY_HORIZON_ROWS, w))

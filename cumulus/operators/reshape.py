@@ -10,7 +10,7 @@ are passed to Spark as SQL text in one call rather than built column by
 column on the driver.
 
 Scale notes.  The unpivot is a ``stack`` generator over the raw wide rows:
-narrow, whole-stage generated, no shuffle.  The sum then runs on the long
+narrow, no shuffle.  The sum then runs on the long
 rows keyed by (location, date) with partial aggregation before the shuffle,
 so a folded country that holds a large share of all rows costs one row per
 key, day and map partition, and its days spread over many reducers instead of
