@@ -7,8 +7,6 @@ exports (the shape public epidemic feeds are published in); see
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -79,29 +77,50 @@ def read_test_reports(spark: SparkSession, path: str) -> DataFrame:
     return conform(spark.read.parquet(path), TEST_REPORTS_SCHEMA)
 
 
-@dataclass(frozen=True)
+_INPUT_NAMES = ("confirmed", "recovered", "deaths", "lookup", "country_groups",
+                "display_names", "test_reports")
+
+
 class RefreshInputs:
-    """The seven inputs of a refresh."""
+    """The seven inputs of a refresh.
+
+    Each input is a DataFrame, or a function returning one that is called on
+    first use, so a job reads only the tables it needs.
+    """
 
-    confirmed: DataFrame
-    recovered: DataFrame
-    deaths: DataFrame
-    lookup: DataFrame
-    country_groups: DataFrame
-    display_names: DataFrame
-    test_reports: DataFrame
+    def __init__(self, confirmed, recovered, deaths, lookup, country_groups, display_names,
+                 test_reports):
+        self._sources = dict(zip(_INPUT_NAMES, (confirmed, recovered, deaths, lookup,
+                                                country_groups, display_names, test_reports)))
+        self._frames: dict[str, DataFrame] = {}
+
+    def _get(self, name: str) -> DataFrame:
+        if name not in self._frames:
+            source = self._sources[name]
+            self._frames[name] = source() if callable(source) else source
+        return self._frames[name]
+
+    confirmed = property(lambda self: self._get("confirmed"))
+    recovered = property(lambda self: self._get("recovered"))
+    deaths = property(lambda self: self._get("deaths"))
+    lookup = property(lambda self: self._get("lookup"))
+    country_groups = property(lambda self: self._get("country_groups"))
+    display_names = property(lambda self: self._get("display_names"))
+    test_reports = property(lambda self: self._get("test_reports"))
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "RefreshInputs":
-        """Read all inputs from ``folder/<table>.parquet``."""
+        """Inputs read from ``folder/<table>.parquet`` when first used."""
+        def reader(fn, name):
+            return lambda: fn(spark, table_path(folder, name))
         return cls(
-            confirmed=read_wide_series(spark, table_path(folder, "series_confirmed")),
-            recovered=read_wide_series(spark, table_path(folder, "series_recovered")),
-            deaths=read_wide_series(spark, table_path(folder, "series_deaths")),
-            lookup=read_lookup(spark, table_path(folder, "location_lookup")),
-            country_groups=read_country_groups(spark, table_path(folder, "country_groups")),
-            display_names=read_display_names(spark, table_path(folder, "display_names")),
-            test_reports=read_test_reports(spark, table_path(folder, "test_reports")),
+            confirmed=reader(read_wide_series, "series_confirmed"),
+            recovered=reader(read_wide_series, "series_recovered"),
+            deaths=reader(read_wide_series, "series_deaths"),
+            lookup=reader(read_lookup, "location_lookup"),
+            country_groups=reader(read_country_groups, "country_groups"),
+            display_names=reader(read_display_names, "display_names"),
+            test_reports=reader(read_test_reports, "test_reports"),
         )
 
     def series(self) -> dict[str, DataFrame]:
