@@ -12,7 +12,9 @@ row before that point is unchanged.  The update therefore
    frontier);
 3. keeps previous rows before the frontier as they are, and recomputes
    presumed recoveries, active cases and lags for the rows from the
-   frontier on, using the previous 21 rows as context.
+   frontier on, using the previous 21 rows as context (searched within a
+   few weeks of the frontier, falling back to the whole history only for
+   locations with sparse rows).
 
 The result equals a rebuild from scratch row for row.  It is written as a
 new version next to the previous one (see :mod:`cumulus.plans.publish`), so
@@ -32,6 +34,8 @@ from cumulus.operators.reshape import LOCATION_KEY
 from cumulus.plans.build import DashboardBuild
 
 CONTEXT_ROWS = RECOVERY_HORIZON_ROWS
+# Days before a location's frontier searched first for its context rows.
+CONTEXT_DAYS = 60
 
 
 def change_frontier(previous: DataFrame, new_base: DataFrame) -> DataFrame:
@@ -60,10 +64,21 @@ def update_fact(previous: DataFrame, build: DashboardBuild) -> DataFrame:
         .select(*FACT_COLUMNS)
 
     # Context: the last rows before the frontier of every changed location,
-    # with the values they were published with.
+    # with the values they were published with.  Rows within CONTEXT_DAYS
+    # of the frontier usually hold them; a location with fewer rows there
+    # but older ones (a sparse feed) takes its whole earlier history.  One
+    # aggregation finds those locations, so the sort below sees a few weeks
+    # per location instead of the whole history.
     before = prev.where(F.col("__frontier").isNotNull() & (F.col("date") < F.col("__frontier")))
+    near = F.col("date") >= F.date_sub(F.col("__frontier"), CONTEXT_DAYS)
+    sparse = (before.groupBy("lu_id")
+              .agg(F.count_if(near).alias("__near"), F.count_if(~near).alias("__far"))
+              .where((F.col("__near") < CONTEXT_ROWS) & (F.col("__far") > 0))
+              .select("lu_id", F.lit(True).alias("__sparse")))
+    candidates = (before.join(sparse, "lu_id", "left")
+                  .where(near | F.col("__sparse").isNotNull()))
     recent = Window.partitionBy("lu_id").orderBy(F.col("date").desc())
-    context = (before.withColumn("__rn", F.row_number().over(recent))
+    context = (candidates.withColumn("__rn", F.row_number().over(recent))
                .where(F.col("__rn") <= CONTEXT_ROWS)
                .select(*BASE_COLUMNS, "active", F.lit(False).alias("__tail")))
     tail = (new_base.join(frontier, "lu_id", "inner")

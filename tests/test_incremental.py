@@ -36,3 +36,23 @@ def test_no_change_keeps_every_row(spark, sf001, scratch):
     updated = update_fact(previous, DashboardBuild(full))
     assert updated.exceptAll(previous).count() == 0
     assert previous.exceptAll(updated).count() == 0
+
+
+def test_sparse_history_takes_context_from_far_back(spark, sf001, scratch):
+    """Locations whose earlier rows are sparse still get 21 rows of context."""
+    from cumulus.plans import incremental
+    full = RefreshInputs.from_folder(spark, sf001)
+    day = F.to_date("date", "yyyy-MM-dd")
+    earlier = _with_feed(full, full.test_reports.where(day < "2021-06-01"))
+    path = f"{scratch}/previous"
+    DashboardBuild(earlier).fact.write.parquet(path)
+    previous = spark.read.parquet(path)
+    original = incremental.CONTEXT_DAYS
+    incremental.CONTEXT_DAYS = 3
+    try:
+        updated = update_fact(previous, DashboardBuild(full))
+        rebuilt = DashboardBuild(full).fact
+        assert updated.exceptAll(rebuilt).count() == 0
+        assert rebuilt.exceptAll(updated).count() == 0
+    finally:
+        incremental.CONTEXT_DAYS = original
