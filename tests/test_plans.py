@@ -31,3 +31,15 @@ def test_scan_prunes_feed_columns(spark, sf0001):
     plan = _plan(b.estimates_by_code)
     scan = [line for line in plan.splitlines() if "test_reports" in line][0]
     assert "ReadSchema: struct<iso_code:string,date:string,total_tests:double>" in scan
+
+
+def test_location_filter_reaches_the_series_scans(spark, sf0001):
+    from cumulus.plans import queries as Q
+    plan = _plan(Q.location_timeline(spark, sf0001, "Kellandt", ""))
+    # Scans that read day columns carry the filter; the key-only scan behind
+    # the dimension reads two columns of every row.
+    scans = [line for line in plan.splitlines()
+             if "FileScan parquet" in line and "series_" in line and "day_2020_01_22" in line]
+    assert len(scans) >= 3
+    for line in scans:
+        assert "PushedFilters: [IsNotNull(country_region), EqualTo(country_region,Kellandt)]" in line
