@@ -183,11 +183,13 @@ def _fact_with(b: DashboardBuild, table: DataFrame, *columns: str) -> DataFrame:
 
 
 def latest_growth_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily and weekly growth of active, confirmed, deaths and recovered per country on the latest day."""
     b = _build(spark, folder)
     return M.growth(b.snapshot, ["country_region"])
 
 
 def latest_growth_world(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily and weekly growth of the four counts over all locations on the latest day."""
     b = _build(spark, folder)
     return M.growth(b.snapshot, [])
 
@@ -201,47 +203,56 @@ def latest_growth_by_group(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_growth_by_location(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest-day growth for every single location, the finest dashboard slice."""
     b = _build(spark, folder)
     return M.growth(b.snapshot, ["lu_id", "country_region", "province_state"])
 
 
 def growth_history_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily and weekly growth per country for every day of the history."""
     b = _build(spark, folder)
     return M.growth(b.fact, ["country_region", "date"])
 
 
 def growth_history_world(spark: SparkSession, folder: str) -> DataFrame:
+    """Worldwide daily and weekly growth for every day of the history."""
     b = _build(spark, folder)
     return M.growth(b.fact, ["date"])
 
 
 def growth_history_by_group(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily and weekly growth per country group ('' for non-members) for every day."""
     b = _build(spark, folder)
     return M.growth(b.with_dimension(b.fact, "country_group"), ["country_group", "date"])
 
 
 def latest_positivity_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Positive-test rates (overall, last day, last week) per country on the latest day."""
     b = _build(spark, folder)
     return M.positive_rates(b.snapshot, ["country_region"])
 
 
 def latest_positivity_by_group(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest-day positive-test rates per country group of the dimension, '' included."""
     b = _build(spark, folder)
     groups = b.dimension.select("lu_id", "country_group")
     return M.positive_rates(groups.join(b.snapshot, "lu_id", "left"), ["country_group"])
 
 
 def positivity_history_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Positive-test rates per country for every day of the history."""
     b = _build(spark, folder)
     return M.positive_rates(b.fact, ["country_region", "date"])
 
 
 def positivity_history_world(spark: SparkSession, folder: str) -> DataFrame:
+    """Worldwide positive-test rates for every day of the history."""
     b = _build(spark, folder)
     return M.positive_rates(b.fact, ["date"])
 
 
 def positivity_history_by_group(spark: SparkSession, folder: str) -> DataFrame:
+    """Positive-test rates per country group for every day of the history."""
     b = _build(spark, folder)
     return M.positive_rates(b.with_dimension(b.fact, "country_group"), ["country_group", "date"])
 
@@ -272,14 +283,17 @@ def country_latest_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_new_counts_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """New counts per country and day against each location's previous row."""
     return M.new_counts(_build(spark, folder).fact, ["country_region", "date"], 1)
 
 
 def weekly_new_counts_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """New counts per country and day against each location's row seven rows earlier."""
     return M.new_counts(_build(spark, folder).fact, ["country_region", "date"], 7)
 
 
 def group_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows and count totals per country group and day."""
     b = _build(spark, folder)
     rows = b.with_dimension(b.fact, "country_group")
     return rows.groupBy("country_group", "date").agg(
@@ -289,6 +303,7 @@ def group_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def extrapolation_share_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each country's fact rows whose test figure is estimated, not reported."""
     fact = _build(spark, folder).fact
     return fact.groupBy("country_region").agg(
         F.count(F.lit(1)).cast("long").alias("rows"),
@@ -299,16 +314,19 @@ def extrapolation_share_by_country(spark: SparkSession, folder: str) -> DataFram
 # -- tests feed ------------------------------------------------------------
 
 def reconcile_feed_with_locations(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed rows matched to coded locations by country code, unmatched sides marked 'missing'."""
     b = _build(spark, folder)
     return reconcile(b.inputs.test_reports, b.dimension)
 
 
 def unmatched_feed_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed codes and located countries that fail to meet in the reconciliation, with row counts."""
     b = _build(spark, folder)
     return unmatched_keys(reconcile(b.inputs.test_reports, b.dimension))
 
 
 def test_observation_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed days and usable test reports per location, and the estimation method they select."""
     est = _build(spark, folder).estimates_by_location()
     return est.groupBy("lu_id").agg(
         F.count(F.lit(1)).cast("long").alias("feed_days"),
@@ -317,6 +335,7 @@ def test_observation_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def forward_fill_feed_tests(spark: SparkSession, folder: str) -> DataFrame:
+    """Per code and day: reported tests and the last positive report carried forward."""
     b = _build(spark, folder)
     return forward_filled_feed(b.inputs.test_reports)
 
@@ -339,10 +358,12 @@ def _geometric_per_code(b: DashboardBuild) -> DataFrame:
 
 
 def geometric_test_interpolation(spark: SparkSession, folder: str) -> DataFrame:
+    """Interior gaps of each location's reported tests filled assuming steady relative growth."""
     return _geometric(_build(spark, folder))
 
 
 def test_growth_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Relative day-to-day change of each location's geometrically filled test count."""
     from cumulus.operators.feed import coded_locations
     b = _build(spark, folder)
     geo = _geometric_per_code(b)
@@ -354,10 +375,12 @@ def test_growth_rate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feed_coverage_by_code(spark: SparkSession, folder: str) -> DataFrame:
+    """Per feed code: span of days, rows, days reporting tests and zero reports."""
     return Q.feed_coverage(_build(spark, folder).inputs.test_reports)
 
 
 def repeated_feed_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Code-days reported more than once, whether the copies differ, and the sum the estimate uses."""
     return Q.repeated_feed_reports(_build(spark, folder).inputs.test_reports)
 
 
@@ -370,15 +393,18 @@ def check_series_alignment(spark: SparkSession, folder: str,
 
 
 def check_lookup_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Observed locations with no lookup row or several; empty when every location maps once."""
     b = _build(spark, folder)
     return Q.lookup_coverage(b.observed, b.inputs.lookup)
 
 
 def check_missing_iso3(spark: SparkSession, folder: str, expected: int = 2) -> DataFrame:
+    """Dimension rows without a country code against the expected number."""
     return Q.null_iso3(_build(spark, folder).dimension_unchecked, expected)
 
 
 def locations_without_iso3(spark: SparkSession, folder: str) -> DataFrame:
+    """Dimension locations without a country code, which never get test figures."""
     dim = _build(spark, folder).dimension
     return dim.where(F.col("iso3").isNull()).select("lu_id", "country_region", "province_state", "UID")
 
@@ -410,49 +436,59 @@ def join_cardinality_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def key_fanout_max(spark: SparkSession, folder: str) -> DataFrame:
+    """Largest number of locations sharing one country code or one country name."""
     return Q.key_fanout(_build(spark, folder).dimension)
 
 
 def group_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct locations, days and country codes, the sizes checked after each refresh."""
     b = _build(spark, folder)
     return Q.group_counts(b.inputs.confirmed, b.dimension, b.collapsed)
 
 
 def repeated_series_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Locations listed on several rows of a wide series, and whether the copies are identical."""
     b = _build(spark, folder)
     return Q.repeated_series_rows({SERIES_TABLE_NAMES[n]: df for n, df in b.inputs.series().items()})
 
 
 def unreported_series_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """Empty day cells per table and location, and whether the last day is empty."""
     b = _build(spark, folder)
     return Q.unreported_cells({SERIES_TABLE_NAMES[n]: df for n, df in b.inputs.series().items()})
 
 
 def cumulative_decreases(spark: SparkSession, folder: str) -> DataFrame:
+    """Location-days where a cumulative count falls below the previous day."""
     b = _build(spark, folder)
     return Q.cumulative_decreases({n: b.normalized(n) for n in SERIES_NAMES})
 
 
 def stale_series_locations(spark: SparkSession, folder: str, min_days: int = 14) -> DataFrame:
+    """Locations whose confirmed count has not changed for ``min_days`` or more."""
     return Q.stale_locations(_build(spark, folder).normalized("confirmed"), min_days)
 
 
 def lookup_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Location keys on several lookup rows, and whether a series observes them."""
     b = _build(spark, folder)
     return Q.lookup_duplicate_keys(b.inputs.lookup, b.observed)
 
 
 def unused_display_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Display-name overrides whose country matches no lookup row."""
     b = _build(spark, folder)
     return Q.unused_display_names(b.inputs.display_names, b.inputs.lookup)
 
 
 def unmatched_country_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group memberships whose country code matches no lookup row."""
     b = _build(spark, folder)
     return Q.unmatched_country_groups(b.inputs.country_groups, b.inputs.lookup)
 
 
 def locations_stopped_reporting(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact locations whose last day is before the latest day, with the days missed."""
     fact = _build(spark, folder).fact
     per_loc = fact.groupBy("lu_id", "country_region", "province_state").agg(
         F.max("date").alias("last_date"))
