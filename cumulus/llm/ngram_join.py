@@ -95,7 +95,7 @@ def light_keys(sets: np.ndarray, percent: int) -> np.ndarray:
     for k in range(spare(size, percent) + 1):
         without = np.array(list(combinations(range(size), k)), int).reshape(comb(size, k), k)
         rest = total[:, None] - sets[:, without].sum(2, dtype=np.uint64)
-        keys.append(P.mix(rest + _FACTORS[0] * np.uint64(size - k)))
+        keys.append(P.mix(rest + _FACTORS[size - k]))
     return np.concatenate(keys, 1)
 
 
@@ -154,7 +154,7 @@ def _posted(width: int, percent: int, buckets: int) -> Callable:
             keys, ids, a, b = _stars(*(np.concatenate(x) for x in zip(*held)))
             for kind, where, columns in ((_POSTING, keys, (keys, ids)), (_LINK, a, (a, b))):
                 if len(where):
-                    yield P.pack((where.astype(np.uint64) % np.uint64(buckets)).astype(np.int64) * 3 + kind, *columns, np.zeros(len(where), np.int8))
+                    yield P.pack((where.astype(np.uint64) % np.uint64(buckets)).astype(np.int64) * 3 + kind, *columns, np.zeros(len(where), np.uint64))
 
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
@@ -178,7 +178,7 @@ def _posted(width: int, percent: int, buckets: int) -> Callable:
 
 def _met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links between the sets of every inverted list; links and sizes found earlier pass through."""
-    for bucket, a, b, c in P.unpack(batches, np.uint64, np.int64, np.uint8):
+    for bucket, a, b, c in P.unpack(batches, np.uint64, np.int64, np.uint64):
         kind = bucket % 3
         if kind == _POSTING:
             _, _, a, b = _stars(a, b)

@@ -112,13 +112,17 @@ def runs(*sorted_keys: np.ndarray) -> np.ndarray:
 
 
 def pack(bucket: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
-    """One row per bucket with each column's entries as bytes."""
+    """One row per bucket with each column's entries as bytes.
+
+    The first bytes of all entries come first, then the second ones and so
+    on, so that the leading zeros of small numbers compress to nothing.
+    """
     order = np.argsort(bucket, kind="stable")
     at = runs(bucket[order])
     fields = {"bucket": pa.array(bucket[order][at[:-1]].astype(np.int32))}
     for k, column in enumerate(columns):
         column = column[order]
-        fields[f"c{k}"] = pa.array([column[a:b].tobytes() for a, b in zip(at[:-1], at[1:])], pa.binary())
+        fields[f"c{k}"] = pa.array([column[a:b].view(np.uint8).reshape(b - a, -1).tobytes("F") for a, b in zip(at[:-1], at[1:])], pa.binary())
     return pa.RecordBatch.from_pydict(fields)
 
 
@@ -151,4 +155,8 @@ def unpack(batches: Iterator[pa.RecordBatch], *kinds: type) -> Iterator[tuple]:
 
 
 def _joined(parts: list[tuple], kinds: tuple) -> list[np.ndarray]:
-    return [np.frombuffer(b"".join(p[k] for p in parts), kind) for k, kind in enumerate(kinds)]
+    def entries(data: bytes, kind: type) -> np.ndarray:
+        width = np.dtype(kind).itemsize
+        return np.frombuffer(data, np.uint8).reshape(width, -1).T.copy().view(kind).ravel()
+
+    return [np.concatenate([entries(p[k], kind) for p in parts]) for k, kind in enumerate(kinds)]
