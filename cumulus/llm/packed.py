@@ -160,3 +160,15 @@ def _joined(parts: list[tuple], kinds: tuple) -> list[np.ndarray]:
         return np.frombuffer(data, np.uint8).reshape(width, -1).T.copy().view(kind).ravel()
 
     return [np.concatenate([entries(p[k], kind) for p in parts]) for k, kind in enumerate(kinds)]
+
+
+def unite(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Join the classes of each pair of entries; a class is named by its smallest entry."""
+    while len(a):
+        x, y = label[a], label[b]
+        apart = x != y
+        a, b, x, y = a[apart], b[apart], x[apart], y[apart]
+        np.minimum.at(label, np.maximum(x, y), np.minimum(x, y))
+        while (label[label] != label).any():
+            label = label[label]
+    return label
