@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cumulus.llm.language import identify_language
 from cumulus.llm.ngram_join import similar_documents
 from cumulus.llm.packing import pack_documents
+from cumulus.llm.pitman_yor import score_texts
 from cumulus.llm.pivots import nearest
 from cumulus.llm.substrings import remove_repeats
 from cumulus.llm.vector_dedup import similar_vectors
@@ -64,3 +65,10 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def vector_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Embeddings of a label linked by a cosine of 0.98 or more."""
     return similar_vectors(table(spark, folder, "embeddings"))
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document, learnt from nine tenths of them."""
+    held_out = F.coalesce(fold("doc_id", 10) == 0, F.lit(False))
+    return score_texts(table(spark, folder, "documents"), ~held_out).select(
+        "doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

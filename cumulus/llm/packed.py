@@ -111,16 +111,21 @@ def runs(*sorted_keys: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.flatnonzero(new) + 1, [n]])
 
 
-def pack(bucket: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+def pack(bucket: np.ndarray, *columns: np.ndarray | None) -> pa.RecordBatch:
     """One row per bucket with each column's entries as bytes.
 
     The first bytes of all entries come first, then the second ones and so
     on, so that the leading zeros of small numbers compress to nothing.
+    A column that a kind of row does not need is None.
     """
-    order = np.argsort(bucket, kind="stable")
+    # Numpy sorts 16-bit numbers in linear time.
+    order = np.argsort(bucket.astype(np.uint16) if len(bucket) and bucket.max() < 1 << 16 else bucket, kind="stable")
     at = runs(bucket[order])
     fields = {"bucket": pa.array(bucket[order][at[:-1]].astype(np.int32))}
     for k, column in enumerate(columns):
+        if column is None:
+            fields[f"c{k}"] = pa.array([b""] * (len(at) - 1), pa.binary())
+            continue
         column = column[order]
         fields[f"c{k}"] = pa.array([column[a:b].view(np.uint8).reshape(b - a, -1).tobytes("F") for a, b in zip(at[:-1], at[1:])], pa.binary())
     return pa.RecordBatch.from_pydict(fields)
