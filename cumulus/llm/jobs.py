@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 from cumulus.llm.language import identify_language
 from cumulus.llm.ngram_join import similar_documents
 from cumulus.llm.packing import pack_documents
+from cumulus.llm.pieces import decode_pieces, encode_pieces
 from cumulus.llm.pitman_yor import score_texts
 from cumulus.llm.pivots import nearest
 from cumulus.llm.substrings import remove_repeats
+from cumulus.llm.training_order import checksums, read_training_order, write_training_order
 from cumulus.llm.vector_dedup import similar_vectors
+from cumulus.session import fresh_work_dir
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -72,3 +75,18 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.coalesce(fold("doc_id", 10) == 0, F.lit(False))
     return score_texts(table(spark, folder, "documents"), ~held_out).select(
         "doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def training_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents' tokens in training order and list the records as they are read back."""
+    docs, out = table(spark, folder, "documents"), f"{fresh_work_dir(spark, 'training-order')}/shards"
+    write_training_order(docs, out, vocabulary("byte_bpe_50k.tiktoken"))
+    return checksums(read_training_order(spark, out))
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document and decode it again: number and checksum of its ids, and whether it is the same."""
+    docs, model = table(spark, folder, "documents").select("doc_id", "text"), vocabulary("piece_bpe_32k.model")
+    source = docs.select("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("source_sha256"), "text")
+    encoded = encode_pieces(source, model).withColumn("n_ids", F.size("ids").cast("long"))
+    return decode_pieces(encoded, model).select("doc_id", "n_ids", "ids_crc32", (F.sha2("text", 256) == F.col("source_sha256")).alias("same"))
