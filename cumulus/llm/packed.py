@@ -16,9 +16,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 #: Texts are hashed in runs of about so many bytes, which bounds a task's arrays.
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 #: A task sends its packed rows on after so many entries.
-FLUSH_ENTRIES = 4_000_000
+FLUSH_ENTRIES = 800_000
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _SPACE = np.zeros(256, bool)
