@@ -8,6 +8,7 @@ these rows like any others.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -75,6 +76,7 @@ def text_chunks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + CHUNK_BYTES, "right")) - 1)
         yield first, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
         first = last
+    release_memory()
 
 
 def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -149,24 +151,34 @@ def unpack(batches: Iterator[pa.RecordBatch], *kinds: type) -> Iterator[tuple]:
     """(bucket, column arrays) for every bucket of a partition made by ``exchanged``."""
     bucket, parts = None, []
     for batch in batches:
-        for row in zip(*(column.to_pylist() for column in batch.columns)):
-            if row[0] != bucket and parts:
+        for k, own in enumerate(batch.column(0).to_pylist()):
+            if own != bucket and parts:
                 yield bucket, *_joined(parts, kinds)
                 parts = []
-            bucket = row[0]
-            parts.append(row[1:])
+                release_memory()
+            bucket = own
+            parts.append([column[k].as_buffer() for column in batch.columns[1:]])
     if parts:
         yield bucket, *_joined(parts, kinds)
+        parts = []
+    release_memory()
 
 
-def _joined(parts: list[tuple], kinds: tuple) -> list[np.ndarray]:
-    def entries(data: bytes, kind: type) -> np.ndarray:
+def _joined(parts: list[list[pa.Buffer]], kinds: tuple) -> list[np.ndarray]:
+    def entries(data: pa.Buffer, kind: type) -> np.ndarray:
         width = np.dtype(kind).itemsize
         return np.frombuffer(data, np.uint8).reshape(width, -1).T.copy().view(kind).ravel()
 
     return [np.concatenate([entries(p[k], kind) for p in parts]) for k, kind in enumerate(kinds)]
 
 
+def release_memory() -> None:
+    """Give freed arrays back to the system; workers that wait for a task would keep them."""
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def unite(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Join the classes of each pair of entries; a class is named by its smallest entry."""
     while len(a):
