@@ -1,6 +1,6 @@
 """Command line: run the daily refresh or any named job.
 
-    python -m cumulus refresh --inputs DIR --out DIR [--run-ts "2021-06-24 21:00:10"]
+    python -m cumulus refresh --inputs DIR --out DIR [--run-ts "2021-06-25 06:30:00"]
     python -m cumulus job NAME --inputs DIR [--write DIR] [--show N]
     python -m cumulus list
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 
 # Columns of the lookup that pass through to the dimension unchanged.
@@ -20,9 +21,7 @@ LOOKUP_PASSTHROUGH = ["UID", "iso2", "iso3", "code3", "Admin2", "Lat", "Long_",
 DIMENSION_COLUMNS = LOOKUP_PASSTHROUGH + ["province_state", "country_region", "lu_id",
                                           "country_region_map", "country_group"]
 
-# Rows ranked in one window task at most; larger tables are split into
-# ranges of about this size, ranked per range and offset by the sizes of the
-# ranges before.
+# About so many rows are ranked in one window task.
 ROWS_PER_RANGE = 2_000_000
 
 
@@ -30,20 +29,14 @@ def positional_ids(df: DataFrame, order_col: str, id_col: str = "lu_id",
                    rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
     """Add ``id_col``: the 0-based position of each row ordered by ``order_col``.
 
-    ``order_col`` must be unique and non-null.  Small tables are numbered in
-    one window; larger ones are cut into value ranges at approximate
-    quantiles, numbered within each range in parallel, and shifted by the
-    number of rows in earlier ranges.  Both paths give the same ids.
+    ``order_col`` must be unique and non-null.  The table is cut into value
+    ranges at approximate quantiles, numbered within each range in parallel,
+    and shifted by the number of rows in earlier ranges.
     """
-    total = df.count()
-    if total <= rows_per_range:
-        w = Window.orderBy(F.col(order_col))
-        return df.withColumn(id_col, (F.row_number().over(w) - 1).cast("long"))
-
-    n_ranges = -(-total // rows_per_range)
+    n_ranges = -(-df.count() // rows_per_range)
     probs = [i / n_ranges for i in range(1, n_ranges)]
-    cuts = sorted(set(df.approxQuantile(order_col, probs, 0.001)))
-    cut_array = F.array(*[F.lit(c).cast(df.schema[order_col].dataType) for c in cuts])
+    cuts = sorted(set(df.approxQuantile(order_col, probs, 0.001))) if probs else []
+    cut_array = F.array(*[F.lit(c) for c in cuts]).cast(ArrayType(df.schema[order_col].dataType))
     ranged = df.withColumn(
         "__range", F.size(F.filter(cut_array, lambda c: c <= F.col(order_col))))
     sizes = ranged.groupBy("__range").agg(F.count(F.lit(1)).alias("__n"))

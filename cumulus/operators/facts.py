@@ -99,13 +99,14 @@ def build_fact(series: Mapping[str, DataFrame], dimension: DataFrame, per_code:
     return derive_fact(fact_base(series, dimension, per_code, collapsed))
 
 
-def latest_day(fact: DataFrame) -> DataFrame:
+def latest_day(fact: DataFrame, dates: DataFrame | None = None) -> DataFrame:
     """Fact rows on the greatest date of the whole fact.
 
     Locations whose last row is earlier are absent.  The greatest date is a
-    one-row aggregate joined back by broadcast.
+    one-row aggregate joined back by broadcast.  ``dates`` may give the fact's
+    dates where they are known without building it.
     """
-    top = fact.agg(F.max("date").alias("__max_date"))
+    top = (fact if dates is None else dates).agg(F.max("date").alias("__max_date"))
     return (fact.join(F.broadcast(top), F.col("date") == F.col("__max_date"), "left_semi"))
 
 

@@ -55,18 +55,14 @@ def province_key(collapsed: Iterable[str] = ()) -> Column:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a wide table over the cluster when its scan yields too few splits.
+    """Deal the rows of a wide table over the cluster.
 
     Each wide row unpivots into hundreds of long rows, so a source stored as
     one unsplittable file would otherwise unpivot and pre-aggregate in a
-    single task.  Round-robin repartitioning moves only the compact wide
-    rows; a source that already has enough splits is left alone.
+    single task.  Only the compact wide rows move.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    # The split count comes from the physical plan; no job runs here.
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
+    spark = df.sparkSession
+    return df.repartition(max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))))
 
 
 def keyed(df: DataFrame, collapsed: Iterable[str] = ()) -> DataFrame:

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from cumulus.operators.dimension import ROWS_PER_RANGE, build_dimension
 from cumulus.operators.facts import build_fact, latest_day
-from cumulus.operators.feed import estimates_per_code, estimates_per_location
+from cumulus.operators.feed import estimates_per_code, estimates_per_location, tests_per_code_day
 from cumulus.operators.quality import (ValidationError, lookup_coverage, null_iso3)
-from cumulus.operators.reshape import (SERIES_NAMES, aligned_counts, alignment_failure,
+from cumulus.operators.reshape import (SERIES_NAMES, aligned_counts, alignment_failure, day_columns,
                                        normalize_series, observed_locations, series_alignment)
 from cumulus.sources.tables import RefreshInputs
 
@@ -136,7 +136,19 @@ class DashboardBuild:
 
     @cached_property
     def snapshot(self) -> DataFrame:
-        return latest_day(self.fact)
+        return latest_day(self.fact, self.fact_dates)
+
+    @property
+    def fact_dates(self) -> DataFrame:
+        """Dates of the fact, from the feed and the dimension alone.
+
+        Every normalized location has a row for every day column, and the
+        fact keeps those with a feed row of the location's code.
+        """
+        days = [day for _, day in day_columns(self.inputs.confirmed)]
+        codes = self.dimension.select(F.col("iso3").alias("iso_code")).distinct()
+        return tests_per_code_day(self.inputs.test_reports).join(codes, "iso_code", "left_semi").where(
+            F.col("date").isin(days)).select("date")
 
     def with_dimension(self, df: DataFrame, *columns: str) -> DataFrame:
         """Rows of a fact-shaped table with dimension columns attached by lu_id."""

@@ -1,29 +1,25 @@
 """Publishing: tab-separated extracts, the refresh manifest, versioned outputs.
 
-Published outputs live in versions, one folder per run key, below an output
-folder::
-
-    <out>/run=<yyyyMMddHHmmss>/dimension/   parquet
-    <out>/run=<yyyyMMddHHmmss>/fact/        parquet
-    <out>/run=<yyyyMMddHHmmss>/snapshot/    parquet
-    <out>/run=<yyyyMMddHHmmss>/manifest/    parquet, written last
-
-A version counts as published once its manifest exists, so the three tables
-are replaced together: a run that stops before its manifest leaves the
-previous version current, and a rerun with the same run key overwrites its
-own folder with the same rows.
+Every refresh writes its tables to a new folder of its own, then adds a
+manifest that names the folder::
+
+    <out>/attempt=<id>/<table>/   parquet, never written again
+    <out>/manifests/              parquet, one row per table and refresh
+
+The manifest published last decides what is current, so all tables are
+replaced together: a refresh that stops before its manifest, also one that
+repeats an earlier run, leaves the published tables as they were.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-MANIFEST_TIME_FORMAT = "dd/MM/yyyy HH:mm:ss"
-RUN_KEY_FORMAT = "%Y%m%d%H%M%S"
-OUTPUT_TABLES = ("dimension", "fact", "snapshot")
+from cumulus.session import path_exists
 
 
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
@@ -47,10 +43,11 @@ def write_tsv(df: DataFrame, path: str) -> None:
     """Write a folder of UTF-8 tab-separated parts with a header, replacing it.
 
     Strings are written untrimmed; '' and NULL both become an empty field.
+    Fields with tabs, quotes or line breaks are quoted, with quotes doubled.
     """
     (df.write.mode("overwrite")
      .option("sep", "\t").option("header", True).option("encoding", "UTF-8")
-     .option("emptyValue", "").option("nullValue", "")
+     .option("emptyValue", "").option("nullValue", "").option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("dateFormat", "yyyy-MM-dd")
      .csv(path))
@@ -61,33 +58,22 @@ def read_tsv(spark: SparkSession, path: str, schema) -> DataFrame:
     return (spark.read.schema(schema).option("sep", "\t").option("header", True)
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .option("dateFormat", "yyyy-MM-dd").option("mode", "FAILFAST")
+            .option("escape", '"').option("multiLine", True)
             .csv(path))
 
 
 def export_tsv(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
     """Write each table to ``out_dir/<name>`` and count the data rows written."""
-    out = None
+    counts = []
     for name, df in tables.items():
-        path = f"{out_dir.rstrip('/')}/{name}"
-        write_tsv(df, path)
-        written = read_tsv(spark, path, df.schema).agg(
-            F.count(F.lit(1)).cast("long").alias("row_count"))
-        part = written.select(F.lit(name).alias("table_name"), "row_count")
-        out = part if out is None else out.unionByName(part)
-    return out
-
-
-def run_key(run_ts: dt.datetime) -> str:
-    return run_ts.strftime(RUN_KEY_FORMAT)
-
-
-def version_dir(out_dir: str, run_ts: dt.datetime) -> str:
-    return f"{out_dir.rstrip('/')}/run={run_key(run_ts)}"
+        written = Observation()
+        write_tsv(df.observe(written, F.count(F.lit(1)).alias("rows")), f"{out_dir.rstrip('/')}/{name}")
+        counts.append((name, written.get["rows"]))
+    return spark.createDataFrame(counts, "table_name string, row_count long")
 
 
-def publish_version(spark: SparkSession, tables: dict, out_dir: str,
-                    run_ts: dt.datetime) -> DataFrame:
-    """Write the tables of one run, then its manifest; returns the manifest.
+def publish(spark: SparkSession, tables: dict, out_dir: str, run_ts: dt.datetime) -> DataFrame:
+    """Write the tables of one refresh, then its manifest; returns the manifest.
 
     ``tables`` maps names to DataFrames, or to functions that build the
     DataFrame from the tables written before it (so the snapshot can be cut
@@ -95,31 +81,33 @@ def publish_version(spark: SparkSession, tables: dict, out_dir: str,
     back from its folder before the manifest counts it, so the manifest
     describes exactly the published rows.
     """
-    vdir = version_dir(out_dir, run_ts)
+    out, attempt = out_dir.rstrip("/"), uuid.uuid4().hex
     written: dict[str, DataFrame] = {}
     for name, df in tables.items():
         if callable(df):
             df = df(written)
-        df.write.mode("overwrite").parquet(f"{vdir}/{name}")
-        written[name] = spark.read.parquet(f"{vdir}/{name}")
-    man = manifest(written, run_ts).withColumn("run_key", F.lit(run_key(run_ts)))
-    man.write.mode("overwrite").parquet(f"{vdir}/manifest")
-    return spark.read.parquet(f"{vdir}/manifest").select("table_name", "row_count", "refreshed_at")
-
-
-def current_version(spark: SparkSession, out_dir: str) -> str | None:
-    """Run key of the latest version with a manifest, or None."""
-    try:
-        manifests = spark.read.parquet(f"{out_dir.rstrip('/')}/run=*/manifest")
-    except Exception:
+        df.write.parquet(f"{out}/attempt={attempt}/{name}")
+        written[name] = spark.read.parquet(f"{out}/attempt={attempt}/{name}")
+    rows = manifest(written, run_ts).withColumns(
+        {"attempt": F.lit(attempt), "published_at": F.lit(dt.datetime.now(dt.timezone.utc))})
+    # One file, so that readers see all of its rows or none.
+    rows.coalesce(1).write.mode("append").parquet(f"{out}/manifests")
+    return spark.read.parquet(f"{out}/manifests").where(F.col("attempt") == attempt).select(
+        "table_name", "row_count", "refreshed_at")
+
+
+def current_attempt(spark: SparkSession, out_dir: str) -> str | None:
+    """The attempt published last, or None where nothing was published."""
+    manifests = f"{out_dir.rstrip('/')}/manifests"
+    if not path_exists(spark, manifests):
         return None
-    row = manifests.agg(F.max("run_key").alias("k")).first()
-    return row["k"] if row else None
+    row = spark.read.parquet(manifests).agg(F.max_by("attempt", F.struct("published_at", "attempt")).alias("attempt")).first()
+    return row["attempt"]
 
 
 def read_published(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     """The current published version of table ``name``."""
-    key = current_version(spark, out_dir)
-    if key is None:
+    attempt = current_attempt(spark, out_dir)
+    if attempt is None:
         raise FileNotFoundError(f"nothing published below {out_dir}")
-    return spark.read.parquet(f"{out_dir.rstrip('/')}/run={key}/{name}")
+    return spark.read.parquet(f"{out_dir.rstrip('/')}/attempt={attempt}/{name}")

@@ -21,10 +21,10 @@ from cumulus.operators.feed import (estimates_per_code, estimates_per_location,
                                     forward_filled_feed, reconcile, unmatched_keys)
 from cumulus.operators.gapfill import geometric_interior, relative_change
 from cumulus.operators.joins import keyed_update
-from cumulus.operators.reshape import (LOCATION_KEY, SERIES_NAMES, source_rows_per_location,
+from cumulus.operators.reshape import (LOCATION_KEY, SERIES_NAMES, source_rows_per_location, spread,
                                        unpivot_rows)
 from cumulus.plans.build import DashboardBuild
-from cumulus.plans.publish import export_tsv, manifest, publish_version
+from cumulus.plans.publish import export_tsv, manifest, publish
 from cumulus.session import fresh_work_dir
 from cumulus.sources.tables import RefreshInputs
 
@@ -68,13 +68,11 @@ def unpivot_series_keep_provinces(spark: SparkSession, folder: str,
 def country_day_totals(spark: SparkSession, folder: str) -> DataFrame:
     """National totals per country and day of the three normalized series."""
     b = _build(spark, folder)
-    longs = [b.normalized(n) for n in SERIES_NAMES]
-    out = longs[0].select("country_region", "date", "confirmed", F.lit(None).cast("long").alias("recovered"),
-                          F.lit(None).cast("long").alias("deaths"))
-    for n, df in zip(SERIES_NAMES[1:], longs[1:]):
-        part = df.select("country_region", "date", *[
-            (F.col(n) if m == n else F.lit(None).cast("long")).alias(m) for m in SERIES_NAMES])
-        out = out.unionByName(part)
+    out = None
+    for n, df in b.inputs.series().items():
+        cells = unpivot_rows(spread(df), n).select("country_region", "date", *[
+            F.col(m) if m == n else F.lit(None).cast("long").alias(m) for m in SERIES_NAMES])
+        out = cells if out is None else out.unionByName(cells)
     return out.groupBy("country_region", "date").agg(
         *[F.coalesce(F.sum(n), F.lit(0)).cast("long").alias(n) for n in SERIES_NAMES])
 
@@ -90,7 +88,7 @@ def approx_locations_per_country(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct provinces per country (a NULL province is one more value)."""
     b = _build(spark, folder)
     return b.inputs.confirmed.groupBy("country_region").agg(
-        (F.approx_count_distinct("province_state", rsd=0.01)
+        (F.theta_sketch_estimate(F.theta_sketch_agg("province_state", 14))
          + F.max(F.col("province_state").isNull().cast("int"))).cast("long").alias("locations"))
 
 
@@ -154,7 +152,7 @@ def refresh_dashboard_outputs(spark: SparkSession, folder: str, out_dir: str | N
     ts = run_ts or _now()
     b = _build(spark, folder)
     b.validate()
-    return publish_version(spark, {"dimension": b.dimension, "fact": b.fact,
+    return publish(spark, {"dimension": b.dimension, "fact": b.fact,
                                    "snapshot": lambda written: latest_day(written["fact"])},
                            out, ts)
 
@@ -171,7 +169,7 @@ def publish_tsv_extracts(spark: SparkSession, folder: str, out_dir: str | None =
     """Dimension, fact and snapshot as tab-separated folders; rows written per folder."""
     out = out_dir or fresh_work_dir(spark, "extracts")
     b = _build(spark, folder)
-    fact = _written(spark, b.fact, f"{out}/_fact_parquet")
+    fact = _written(spark, b.fact, fresh_work_dir(spark, "extracts-fact"))
     snap = latest_day(fact)
     return export_tsv(spark, {"dimension": b.dimension, "fact": fact, "snapshot": snap}, out)
 

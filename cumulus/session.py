@@ -61,3 +61,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_work_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder below the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists; errors of the storage are raised."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(target)

@@ -4,8 +4,9 @@ Each micro-batch writes a complete new version of the table, computed from
 the previous version and the batch, then records the version in a small log.
 Readers take the highest logged version.  A batch that is replayed after a
 restart (Structured Streaming replays the last uncommitted batch with the
-same id) rebuilds its version from the version before it, so it neither
-loses nor double counts rows.
+same id) is skipped if it is in the log, else it rebuilds its version from the
+version before it, so it neither loses nor double counts rows.  Only a missing
+log means a new table; a log that can't be read is an error.
 
 Layout::
 
@@ -20,6 +21,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cumulus.session import path_exists
+
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
 
@@ -29,10 +32,9 @@ def _log_path(table: str) -> str:
 
 def latest_version(spark: SparkSession, table: str, before: int | None = None) -> int | None:
     """Highest committed version (optionally below ``before``), or None."""
-    try:
-        log = spark.read.parquet(_log_path(table))
-    except Exception:
+    if not path_exists(spark, _log_path(table)):
         return None
+    log = spark.read.parquet(_log_path(table))
     if before is not None:
         log = log.where(F.col("version") < before)
     row = log.agg(F.max("version").alias("v")).first()
@@ -48,8 +50,14 @@ def read_table(spark: SparkSession, table: str) -> DataFrame:
 
 
 def merge_batch(batch: DataFrame, batch_id: int, table: str, merge: Merge) -> None:
-    """Write version ``batch_id`` = merge(previous version, batch), then log it."""
+    """Write version ``batch_id`` = merge(previous version, batch), then log it.
+
+    A batch that is in the log is merged already and stays as it is.
+    """
     spark = batch.sparkSession
+    merged_last = latest_version(spark, table)
+    if merged_last is not None and merged_last >= batch_id:
+        return
     prev_v = latest_version(spark, table, before=batch_id)
     if prev_v is None:
         merged = merge(None, batch)

@@ -19,5 +19,5 @@ def test_job_writes_parquet(spark, sf0001, scratch):
 
 def test_refresh_prints_manifest(spark, sf0001, scratch, capsys):
     out = os.path.join(scratch, "published")
-    assert main(["refresh", "--inputs", sf0001, "--out", out, "--run-ts", "2021-06-24 21:00:10"]) == 0
-    assert "24/06/2021 21:00:10" in capsys.readouterr().out
+    assert main(["refresh", "--inputs", sf0001, "--out", out, "--run-ts", "2021-06-25 06:30:00"]) == 0
+    assert "25/06/2021 06:30:00" in capsys.readouterr().out

@@ -58,13 +58,14 @@ def test_estimate_independent_of_spacing_and_partitioning(spark):
     assert [r.tested for r in a] == [r.tested for r in b]
 
 
-def test_forward_fill_keeps_leading_gaps_and_groups_apart(spark):
-    groups = [1, 1, 1, 3, 3, 2, 2, 2, 2]
-    values = [None, "a", None, "b", None, None, None, "c", None]
-    df = spark.createDataFrame([(g, i, v) for i, (g, v) in enumerate(zip(groups, values))],
-                               "g int, i int, v string")
-    out = df.select("i", forward_fill(F.col("v"), ["g"], "i").alias("f")).orderBy("i").collect()
-    assert [r.f for r in out] == [None, "a", "a", "b", "b", None, None, "c", "c"]
+def test_forward_fill_stays_within_its_group(spark):
+    series = {"north": [7, None, None, 2, None], "south": [None, None], "west": [None, 5], "east": [None, 1, None, None, None, 9, None]}
+    rows = [(g, day, v) for g, values in series.items() for day, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "g string, i int, v int").repartition(4)
+    out = {}
+    for r in df.select("g", "i", forward_fill(F.col("v"), ["g"], "i").alias("f")).orderBy("i").collect():
+        out.setdefault(r.g, []).append(r.f)
+    assert out == {"north": [7, 7, 7, 2, 2], "south": [None, None], "west": [None, 5], "east": [None, 1, 1, 1, 1, 9, 9]}
 
 
 def test_geometric_interior_only(spark):

@@ -11,20 +11,21 @@ from pyspark.sql import functions as F
 from cumulus.operators.quality import ValidationError
 from cumulus.plans import queries as Q
 from cumulus.plans.build import DashboardBuild
-from cumulus.plans.publish import current_version, read_published, read_tsv
+from cumulus.plans.publish import current_attempt, export_tsv, publish, read_published, read_tsv
 from cumulus.sources.tables import RefreshInputs
 from cumulus.streaming.feed import latest_tests_stream, upsert_stream
+from cumulus.streaming.keyed_table import merge_batch, read_table
 
 from compare import rows_of
 
-RUN = dt.datetime(2021, 6, 24, 21, 0, 10)
+RUN = dt.datetime(2021, 6, 25, 6, 30)
 
 
 def test_refresh_publishes_together_and_reruns_the_same(spark, sf0001, scratch):
     out = os.path.join(scratch, "published")
     first = Q.refresh_dashboard_outputs(spark, sf0001, out, RUN).orderBy("table_name").collect()
     assert [r.table_name for r in first] == ["dimension", "fact", "snapshot"]
-    assert all(r.refreshed_at == "24/06/2021 21:00:10" for r in first)
+    assert all(r.refreshed_at == "25/06/2021 06:30:00" for r in first)
     fact1 = rows_of(read_published(spark, out, "fact").toPandas(), ["lu_id", "date", "tested"])
     again = Q.refresh_dashboard_outputs(spark, sf0001, out, RUN).orderBy("table_name").collect()
     assert first == again
@@ -36,7 +37,7 @@ def test_refresh_publishes_together_and_reruns_the_same(spark, sf0001, scratch):
 def test_failed_validation_keeps_previous_outputs(spark, sf0001, scratch, monkeypatch):
     out = os.path.join(scratch, "published")
     Q.refresh_dashboard_outputs(spark, sf0001, out, RUN)
-    before = current_version(spark, out)
+    before = current_attempt(spark, out)
 
     original = RefreshInputs.from_folder
 
@@ -48,8 +49,52 @@ def test_failed_validation_keeps_previous_outputs(spark, sf0001, scratch, monkey
     monkeypatch.setattr(RefreshInputs, "from_folder", staticmethod(broken))
     with pytest.raises(ValidationError):
         Q.refresh_dashboard_outputs(spark, sf0001, out, RUN + dt.timedelta(days=1))
-    assert current_version(spark, out) == before
-    assert not os.path.exists(os.path.join(out, "run=20210625210010"))
+    assert current_attempt(spark, out) == before
+    assert sum(name.startswith("attempt=") for name in os.listdir(out)) == 1
+
+
+@pytest.mark.parametrize("stopped_at", ["dimension", "fact", "snapshot"])
+def test_stopped_rerun_keeps_published_tables(spark, scratch, stopped_at):
+    out, names = os.path.join(scratch, "published"), ("dimension", "fact", "snapshot")
+    tables = {n: spark.range(5).withColumn("name", F.lit(n)) for n in names}
+    first = publish(spark, tables, out, RUN).orderBy("table_name").collect()
+    # The task that writes this table fails, as a stop in the middle would.
+    broken = spark.range(5).withColumn("name", F.when(F.col("id") > 3, F.raise_error(F.lit("stopped"))).otherwise("new"))
+    with pytest.raises(Exception, match="stopped"):
+        publish(spark, tables | {stopped_at: broken}, out, RUN)
+    for name in names:
+        assert [r.name for r in read_published(spark, out, name).collect()] == [name] * 5
+    assert publish(spark, tables, out, RUN).orderBy("table_name").collect() == first
+    earlier = {n: spark.range(2) for n in names}
+    publish(spark, earlier, out, RUN - dt.timedelta(days=9))
+    assert read_published(spark, out, "fact").count() == 2  # published last, though its run time is earlier
+
+
+def test_damaged_log_is_an_error(spark, scratch):
+    table = os.path.join(scratch, "keyed")
+    merge = lambda old, new: new if old is None else old.unionByName(new)
+    merge_batch(spark.range(3), 0, table, merge)
+    merge_batch(spark.range(3), 0, table, merge)  # replayed
+    merge_batch(spark.range(4), 1, table, merge)
+    assert read_table(spark, table).count() == 7
+    log = os.path.join(table, "_log")
+    for name in os.listdir(log):
+        if name.endswith(".parquet"):
+            with open(os.path.join(log, name), "wb") as file:
+                file.write(b"damaged")
+        elif name.endswith(".crc"):
+            os.remove(os.path.join(log, name))
+    with pytest.raises(Exception):
+        merge_batch(spark.range(5), 2, table, merge)
+
+
+def test_extract_keeps_special_characters(spark, scratch):
+    # Made-up values with every character that the format itself uses.
+    values = ["a\nb", "a\tb", 'say "x"', "back\\slash", '\\"', " blank ", "\r\n", "é"]
+    df = spark.createDataFrame(list(enumerate(values)), "id int, name string")
+    counts = export_tsv(spark, {"odd": df}, scratch).collect()
+    assert [tuple(r) for r in counts] == [("odd", len(values))]
+    assert [r.name for r in read_tsv(spark, os.path.join(scratch, "odd"), df.schema).orderBy("id").collect()] == values
 
 
 def test_tsv_extracts_round_trip(spark, sf0001, scratch):
