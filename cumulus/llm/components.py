@@ -25,9 +25,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     logarithm of their length.  Links may repeat or join a node to itself;
     links with a null end are ignored.  An empty table gives an empty one.
     """
-    links = links.where("a is not null and b is not null")
+    # What finds the links may be costly; it runs once.
+    links = cut(links.where("a is not null and b is not null").distinct())
     alone = links.where("a = b").select(F.col("a").alias("node"), F.col("a").alias("component"))
-    pairs = cut(links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct())
+    pairs = links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
     state = None
     for _ in count():
         before, state = state, pairs.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
