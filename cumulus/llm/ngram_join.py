@@ -62,11 +62,15 @@ def spare(size: int, percent: int) -> int:
     return size * (100 - percent) // 100
 
 
-def parts(top: int, percent: int) -> tuple[int, int]:
-    """(parts, parts that are equal at least) for linked sets of at most ``top`` shingles."""
+def differing(size: int | np.ndarray, percent: int) -> int | np.ndarray:
+    """Shingles in which a set of this size differs from a linked one at most."""
+    return (size + size * 100 // percent) * (100 - percent) // (100 + percent)
+
+
+def parts(top: int, percent: int) -> int:
+    """Parts for a class whose larger sets have at most ``top`` shingles: some more than they can differ in."""
     differ = 2 * top * (100 - percent) // (100 + percent)
-    margin = 3 + differ // 25
-    return differ + 1 + margin, margin + 1
+    return differ + 4 + differ // 8
 
 
 @lru_cache
@@ -75,7 +79,7 @@ def light_limit(percent: int) -> int:
     size = 1
     while True:
         top = (size + 1) * 100 // percent
-        if sum(comb(top, k) for k in range(spare(top, percent) + 1)) > 2 * parts(top, percent)[0]:
+        if sum(comb(top, k) for k in range(spare(top, percent) + 1)) > 2 * parts(top, percent):
             return size
         size += 1
 
@@ -102,15 +106,21 @@ def light_keys(sets: np.ndarray, percent: int) -> np.ndarray:
 def heavy_keys(hashes: np.ndarray, values: np.ndarray, sizes: np.ndarray, group: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the parts of every set under its size class ``group``, and the sets they belong to."""
     shape = {int(g): parts(int(classes(percent)[g + 1]) - 1, percent) for g in np.unique(group)}
-    n_parts, equal = (np.array([shape[int(g)][k] for g in group], np.int64) for k in (0, 1))
+    n_parts = np.array([shape[int(g)] for g in group], np.int64)
     own = P.owners(sizes)
     part = ((hashes >> np.uint64(32)) * n_parts.astype(np.uint64)[own]) >> np.uint64(32)
-    at = P.runs(own, part)[:-1]
+    bounds = P.runs(own, part)
+    at, several = bounds[:-1], np.diff(bounds) > 1
     salt = lambda g, p: P.mix((g.astype(np.uint64) << np.uint64(40)) + p.astype(np.uint64) + np.uint64(1))
     keys, owner = P.mix(np.add.reduceat(values, at) ^ salt(group[own[at]], part[at])), own[at]
-    # Sets with so many empty parts that only empty parts may be equal post these as well.
-    more = [(keys, owner)]
-    for k in np.flatnonzero(n_parts - np.bincount(owner, minlength=len(sizes)) >= equal):
+    # Many texts share a shingle or have an empty part, so parts of less than
+    # two shingles say little.  They are left out where a linked set must
+    # agree in another part, too.
+    small = n_parts - np.bincount(owner[several], minlength=len(sizes))
+    every = small >= n_parts - differing(sizes, percent)
+    posted = several | every[owner]
+    more = [(keys[posted], owner[posted])]
+    for k in np.flatnonzero(every):
         empty = np.setdiff1d(np.arange(n_parts[k]), part[at][owner == k].astype(np.int64))
         more.append((salt(np.full(len(empty), group[k]), empty), np.full(len(empty), k)))
     return tuple(np.concatenate(x) for x in zip(*more))
