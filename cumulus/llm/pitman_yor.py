@@ -239,44 +239,55 @@ def _asked(vocabulary, buckets: int) -> Callable:
     return ask
 
 
+def per_text(row: np.ndarray, ids: np.ndarray, learnt: np.ndarray, *sums: np.ndarray) -> list[np.ndarray]:
+    """Add up what is known of each text; its id and use come from the entry that has them."""
+    texts, own = np.unique(row, return_inverse=True)
+    place = np.zeros(len(texts), np.int64)
+    place[own[learnt > 0]] = np.flatnonzero(learnt > 0)
+    return [texts, ids[place], learnt[place], *(np.bincount(own, x, len(texts)).astype(x.dtype) for x in sums)]
+
+
 def _answered(vocabulary, shared, buckets: int) -> Callable:
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Sums per text over a bucket's pairs and words, counted from its training texts."""
+        """Sums per text over a partition's pairs and words, counted from its training texts."""
+        held, n, known = [], 0, vocabulary.value
         for bucket, key, row, learnt, length, n_known, base in P.unpack(
                 batches, np.uint64, np.int64, np.uint8, np.int64, np.int64, np.float64):
-            known, kind = vocabulary.value, bucket % 3
+            kind = bucket % 3
             if kind == _TEXT:
-                yield P.pack(row % buckets, row, key.view(np.int64), learnt + np.uint8(1), length, n_known, base, np.zeros(len(row)))
-                continue
-            distinct, which = np.unique(key, return_inverse=True)
-            count = np.bincount(which, learnt, len(distinct)).astype(np.int64)
-            if kind == _PAIR:
-                pair, some = distinct.astype(np.int64), count > 0
-                chance = np.zeros(len(pair))
-                for before, after in pairwise(shared.value):
-                    tables = np.zeros(len(pair), np.int64)
-                    tables[some] = before.seat(bucket // 3, pair[some], count[some])
-                    chance += after.probability(pair, count, tables) / AVERAGED
-                base, score, seen = np.zeros(len(pair)), np.log10(chance), np.zeros(len(pair))
+                held.append((row, key.view(np.int64), learnt + np.uint8(1), length, n_known, base, np.zeros(len(row))))
             else:
-                base, score, seen = known.base(count), np.log10((count + SMOOTHING) / known.others()), count > 0
-            texts, own = np.unique(row, return_inverse=True)
-            add = lambda values: np.bincount(own, values[which], len(texts))
-            none = np.zeros(len(texts), np.int64)
-            yield P.pack(texts % buckets, texts, none, none.astype(np.uint8), none, add(seen).astype(np.int64), add(base), add(score))
+                distinct, which = np.unique(key, return_inverse=True)
+                count = np.bincount(which, learnt, len(distinct)).astype(np.int64)
+                if kind == _PAIR:
+                    pair, some = distinct.astype(np.int64), count > 0
+                    chance = np.zeros(len(pair))
+                    for before, after in pairwise(shared.value):
+                        tables = np.zeros(len(pair), np.int64)
+                        tables[some] = before.seat(bucket // 3, pair[some], count[some])
+                        chance += after.probability(pair, count, tables) / AVERAGED
+                    base, score, seen = np.zeros(len(pair)), np.log10(chance), np.zeros(len(pair), np.int64)
+                else:
+                    base, score, seen = known.base(count), np.log10((count + SMOOTHING) / known.others()), (count > 0).astype(np.int64)
+                none = np.zeros(len(row), np.int64)
+                held.append(tuple(per_text(row, none, none.astype(np.uint8), none, seen[which], base[which], score[which])))
+            n += len(held[-1][0])
+            if n >= P.FLUSH_ENTRIES:
+                found = per_text(*map(np.concatenate, zip(*held)))
+                yield P.pack(found[0] % buckets, *found)
+                held, n = [], 0
+        if held:
+            found = per_text(*map(np.concatenate, zip(*held)))
+            yield P.pack(found[0] % buckets, *found)
 
     return answer
 
 
 def _collected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, row, ids, learnt, *sums in P.unpack(batches, np.int64, np.int64, np.uint8, np.int64, np.int64, np.float64, np.float64):
-        texts, own = np.unique(row, return_inverse=True)
-        place = np.zeros(len(texts), np.int64)
-        place[own[learnt > 0]] = np.flatnonzero(learnt > 0)
-        columns = [np.bincount(own, x, len(texts)) for x in sums]
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (
-            ids[place], learnt[place] == 2, columns[0].astype(np.int64), columns[1].astype(np.int64), *columns[2:])],
-            ["id", "training", "n_tokens", "n_known", "base_score", "score"])
+    for _, *columns in P.unpack(batches, np.int64, np.int64, np.uint8, np.int64, np.int64, np.float64, np.float64):
+        _, ids, learnt, *sums = per_text(*columns)
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (ids, learnt == 2, *sums)],
+                                         ["id", "training", "n_tokens", "n_known", "base_score", "score"])
 
 
 def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -302,7 +313,7 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     counts = cut(P.exchanged(learnt.mapInArrow(_tallied(n, pair_keys), P.packed_schema(2))).mapInArrow(_totals, P.packed_schema(2)))
     shared = context.broadcast(sample_seatings(counts))
     asked = P.exchanged(rows.mapInArrow(_asked(vocabulary, n), P.packed_schema(6)))
-    answered = P.exchanged(asked.mapInArrow(_answered(vocabulary, shared, n), P.packed_schema(7)))
+    answered = P.exchanged(asked.mapInArrow(_answered(vocabulary, shared, n // 4), P.packed_schema(7)))
     scored = answered.mapInArrow(_collected, "id long, training boolean, n_tokens long, n_known long, base_score double, score double")
     return scored.select(F.when(F.col("id") != -(2**63), F.col("id")).alias(id_col), "training", "n_tokens", "n_known",
                          F.lit(words.total).cast("long").alias("train_tokens"), "base_score", "score")
