@@ -1,6 +1,6 @@
 """Jaccard join of documents over their word shingles.
 
-The join is exact.  It finds candidates by set size:
+Every link is checked on the shingles themselves.  Candidates are found by set size:
 
 - *light* sets are few words long: all their subsets that a partner may share
   are enumerated, and two sets that share one meet under its hash;
@@ -10,8 +10,10 @@ The join is exact.  It finds candidates by set size:
   so linked sets agree in a part.
 
 ``light_limit`` draws the boundary where enumeration begins to cost more keys
-than posting.  Sets that meet form clusters, and within a cluster shared
-shingles are counted until no link between two classes can be left.
+than posting.  Each posting carries a sketch of its set, and sets that meet
+stay together only if their sketches differ no more than those of linked sets.
+They form clusters, and within a cluster shared shingles are counted until no
+link between two classes can be left.
 """
 
 from __future__ import annotations
@@ -33,6 +35,13 @@ from cumulus.llm.components import connected_components, cut
 CLASS_GROWTH = 1.4
 #: Shingles of the sets compared in one task; larger clusters are compared block by block.
 BLOCK_SHINGLES = 4_000_000
+#: Bits in which the sketches of linked sets differ at most.  No linked sets with up to so many
+#: differing shingles exceed it; of larger ones, just at the limit, one pair in some ten million does.
+SKETCH_LIMIT = 46
+#: Differing shingles of larger linked sets that enter their sketches, at most and on average.
+SKETCH_SHARE = 24
+#: Sets that a list compares with all others; a list with still more unlike sets stays together.
+LIST_SCANS = 1000
 _FACTORS = P.mix(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
 _POSTING, _LINK, _SIZE = range(3)
 
@@ -126,15 +135,32 @@ def heavy_keys(hashes: np.ndarray, values: np.ndarray, sizes: np.ndarray, group:
     return tuple(np.concatenate(x) for x in zip(*more))
 
 
-def candidate_keys(hashes: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """(key, set) so that any two linked sets have a key in common."""
+def sketches(values: np.ndarray, sizes: np.ndarray, differ: np.ndarray) -> np.ndarray:
+    """128 bits per set (as two numbers), of which each shingle flips one.
+
+    So two sketches differ in no more bits than the sets do in shingles.
+    Where linked sets may differ in more than ``SKETCH_LIMIT`` shingles
+    (``differ``), only a share of all shingles takes part, chosen by hash.
+    """
+    share = np.where(differ > SKETCH_LIMIT, SKETCH_SHARE / np.maximum(differ, 1), 1.0)
+    spread = P.mix(values + np.uint64(1))
+    taking = (spread >> np.uint64(32)) < np.repeat((share * 2**32).astype(np.uint64), sizes)
+    bit = np.where(taking, np.uint64(1) << (spread & np.uint64(63)), np.uint64(0))
+    high, begin = (spread & np.uint64(64)) > 0, np.cumsum(sizes) - sizes
+    return np.stack([np.bitwise_xor.reduceat(np.where(high == side, bit, np.uint64(0)), begin) for side in (False, True)], 1)
+
+
+def candidate_keys(hashes: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(key, set, sketch) so that any two linked sets have a key in common."""
     values, begin, limit = P.mix(hashes), np.cumsum(sizes) - sizes, light_limit(percent)
-    keys, owner = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    keys, owner, sketch = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros((0, 2), np.uint64)]
     for size in range(1, limit * 100 // percent + 1):
         if len(own := np.flatnonzero(sizes == size)):
-            found = light_keys(values[begin[own][:, None] + np.arange(size)], percent)
+            sets = values[begin[own][:, None] + np.arange(size)]
+            found = light_keys(sets, percent)
             keys.append(found.ravel())
             owner.append(np.repeat(own, found.shape[1]))
+            sketch.append(np.repeat(sketches(sets.ravel(), sizes[own], np.zeros(len(own))), found.shape[1], 0))
     group = np.searchsorted(classes(percent), sizes, "right") - 1
     partner = np.searchsorted(classes(percent), sizes * 100 // percent, "right") - 1
     for own, at in ((np.flatnonzero(group >= 0), group), (np.flatnonzero((group >= 0) & (partner > group)), partner)):
@@ -143,17 +169,52 @@ def candidate_keys(hashes: np.ndarray, sizes: np.ndarray, percent: int) -> tuple
             found, of = heavy_keys(hashes[take], values[take], sizes[own], at[own], percent)
             keys.append(found)
             owner.append(own[of])
-    return np.concatenate(keys), np.concatenate(owner)
+            largest = classes(percent)[at[own] + 1] - 1
+            sketch.append(sketches(values[take], sizes[own], differing(largest, percent))[of])
+    return np.concatenate(keys), np.concatenate(owner), np.concatenate(sketch)
+
 
+def _links(ids: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct pairs of different ids."""
+    pairs = np.stack([ids, others], 1)[ids != others]
+    order = np.lexsort(pairs.T)
+    pairs = pairs[order]
+    return tuple(pairs[P.runs(*pairs.T)[:-1]].T)
 
-def _stars(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct keys with their smallest id, and links from the other ids to it."""
+
+def _stars(keys: np.ndarray, ids: np.ndarray, sketch: np.ndarray) -> tuple[tuple, tuple]:
+    """Postings with the smallest id of each key and sketch, and links from the other ids to it."""
+    same = P.mix(P.mix(keys ^ P.mix(sketch[:, 0])) ^ sketch[:, 1])
+    order = np.lexsort((ids, same))
+    at = P.runs(same[order])
+    first = order[at[:-1]]
+    return (keys[first], ids[first], sketch[first]), _links(ids[order], np.repeat(ids[first], np.diff(at)))
+
+
+def _near(keys: np.ndarray, ids: np.ndarray, sketch: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links that join the sets of each inverted list whose sketches are close.
+
+    One set of every list at a time is compared with the whole list.  Sets
+    close to the first one need no turn: whatever else is close to them finds
+    them on its own turn.
+    """
     order = np.lexsort((ids, keys))
-    keys, ids = keys[order], ids[order]
-    at = P.runs(keys)
-    least = np.repeat(ids[at[:-1]], np.diff(at))
-    links = np.unique(np.stack([ids, least], 1)[ids != least], axis=0)
-    return keys[at[:-1]], ids[at[:-1]], links[:, 0], links[:, 1]
+    length = np.diff(P.runs(keys[order]))
+    order, length = order[np.repeat(length > 1, length)], length[length > 1]
+    ids, sketch = ids[order], sketch[order]
+    begin, own = np.cumsum(length) - length, P.owners(length)
+    label, waiting = np.arange(len(ids)), np.arange(len(ids))
+    for turn in range(LIST_SCANS):
+        if not len(waiting):
+            break
+        leader = waiting[P.runs(own[waiting])[:-1]]
+        lists = own[leader]
+        member, lead = P.ranges(begin[lists], length[lists]), np.repeat(leader, length[lists])
+        close = np.bitwise_count(sketch[member] ^ sketch[lead]).sum(1) <= SKETCH_LIMIT
+        label = P.unite(label, member[close], lead[close])
+        waiting = np.setdiff1d(waiting, leader if turn else member[close], assume_unique=True)
+    label = P.unite(label, waiting, begin[own[waiting]])
+    return _links(ids, ids[label])
 
 
 def _posted(width: int, percent: int, buckets: int) -> Callable:
@@ -161,10 +222,10 @@ def _posted(width: int, percent: int, buckets: int) -> Callable:
         held, n = [], 0
 
         def sent() -> Iterator[pa.RecordBatch]:
-            keys, ids, a, b = _stars(*(np.concatenate(x) for x in zip(*held)))
-            for kind, where, columns in ((_POSTING, keys, (keys, ids)), (_LINK, a, (a, b))):
+            (keys, ids, sketch), (a, b) = _stars(*(np.concatenate(x) for x in zip(*held)))
+            for kind, where, columns in ((_POSTING, keys, (keys, ids, *sketch.T)), (_LINK, a, (a, b, None, None))):
                 if len(where):
-                    yield P.pack((where.astype(np.uint64) % np.uint64(buckets)).astype(np.int64) * 3 + kind, *columns, np.zeros(len(where), np.uint64))
+                    yield P.pack((where.astype(np.uint64) % np.uint64(buckets)).astype(np.int64) * 3 + kind, *columns)
 
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
@@ -173,9 +234,9 @@ def _posted(width: int, percent: int, buckets: int) -> Callable:
                 own = ids[first : first + len(sizes)]
                 whole = np.zeros(len(sizes), np.uint64)
                 whole[sizes > 0] = np.add.reduceat(P.mix(hashes), (np.cumsum(sizes) - sizes)[sizes > 0]) if len(hashes) else 0
-                yield P.pack(own % buckets * 3 + _SIZE, own, sizes.astype(np.int64), whole)
-                keys, owner = candidate_keys(hashes, sizes, percent)
-                held.append((keys, own[owner]))
+                yield P.pack(own % buckets * 3 + _SIZE, own, sizes.astype(np.int64), whole, None)
+                keys, owner, sketch = candidate_keys(hashes, sizes, percent)
+                held.append((keys, own[owner], sketch))
                 n += len(keys)
                 if n >= P.FLUSH_ENTRIES:
                     yield from sent()
@@ -188,10 +249,11 @@ def _posted(width: int, percent: int, buckets: int) -> Callable:
 
 def _met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links between the sets of every inverted list; links and sizes found earlier pass through."""
-    for bucket, a, b, c in P.unpack(batches, np.uint64, np.int64, np.uint64):
+    for bucket, a, b, c, d in P.unpack(batches, np.uint64, np.int64, np.uint64, np.uint64):
         kind = bucket % 3
         if kind == _POSTING:
-            _, _, a, b = _stars(a, b)
+            postings, same = _stars(a, b, np.stack([c, d], 1))
+            a, b = (np.concatenate(x) for x in zip(same, _near(*postings)))
         c = c.view(np.int64) if kind == _SIZE else np.zeros(len(a), np.int64)
         yield pa.RecordBatch.from_pydict({"kind": np.full(len(a), _SIZE if kind == _SIZE else _LINK, np.int32), "a": a.view(np.int64), "b": b, "c": c})
 
@@ -266,7 +328,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     known, n = docs.where("id is not null"), P.buckets(docs)
-    posted = known.mapInArrow(_posted(width, percent, n), P.packed_schema(3))
+    posted = known.mapInArrow(_posted(width, percent, n), P.packed_schema(4))
     met = cut(P.exchanged(posted).mapInArrow(_met, "kind int, a long, b long, c long"))
     sizes = met.where(F.col("kind") == _SIZE).select(F.col("a").alias("id"), F.col("b").alias("n_shingles"), F.col("c").alias("whole"))
 
