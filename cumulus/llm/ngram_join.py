@@ -119,17 +119,19 @@ def heavy_keys(hashes: np.ndarray, values: np.ndarray, sizes: np.ndarray, group:
     own = P.owners(sizes)
     part = ((hashes >> np.uint64(32)) * n_parts.astype(np.uint64)[own]) >> np.uint64(32)
     bounds = P.runs(own, part)
-    at, several = bounds[:-1], np.diff(bounds) > 1
+    at, held = bounds[:-1], np.diff(bounds)
     salt = lambda g, p: P.mix((g.astype(np.uint64) << np.uint64(40)) + p.astype(np.uint64) + np.uint64(1))
     keys, owner = P.mix(np.add.reduceat(values, at) ^ salt(group[own[at]], part[at])), own[at]
-    # Many texts share a shingle or have an empty part, so parts of less than
-    # two shingles say little.  They are left out where a linked set must
-    # agree in another part, too.
-    small = n_parts - np.bincount(owner[several], minlength=len(sizes))
-    every = small >= n_parts - differing(sizes, percent)
-    posted = several | every[owner]
+    # Many texts share a shingle or have an empty part, so small parts say
+    # little.  Linked sets agree in more parts than ``spare_parts``; each set leaves
+    # out so many of its smallest, and the largest part they agree in stays.
+    spare_parts = n_parts - differing(sizes, percent) - 1
+    filled = np.bincount(owner, minlength=len(sizes))
+    order = np.lexsort((keys, held, owner))
+    place = (n_parts - filled - np.cumsum(filled) + filled)[owner] + np.arange(len(order))
+    posted = order[place >= spare_parts[owner]]
     more = [(keys[posted], owner[posted])]
-    for k in np.flatnonzero(every):
+    for k in np.flatnonzero(n_parts - filled > spare_parts):
         empty = np.setdiff1d(np.arange(n_parts[k]), part[at][owner == k].astype(np.int64))
         more.append((salt(np.full(len(empty), group[k]), empty), np.full(len(empty), k)))
     return tuple(np.concatenate(x) for x in zip(*more))
@@ -267,10 +269,12 @@ def classes_of_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     sizes = np.array([len(s) for s in sets])
     every = np.concatenate(sets)
     order = np.argsort(every, kind="stable")
-    owner = P.owners(sizes)[order]
+    owner = P.owners(sizes).astype(np.int32)[order]
     at = P.runs(every[order])
-    slot = np.empty(len(every), np.int64)
+    del every
+    slot = np.empty(len(order), np.int32)
     slot[order] = P.owners(np.diff(at))
+    del order
     begin, length, first = at[:-1], np.diff(at), np.cumsum(sizes) - sizes
     label, waiting = np.arange(len(sets)), np.ones(len(sets), bool)
     while True:
