@@ -114,27 +114,17 @@ def fact_without_tests(series: Mapping[str, DataFrame], dimension: DataFrame,
                        collapsed: Iterable[str] = ()) -> DataFrame:
     """Outer-aligned counts with the dimension, without tests.
 
-    The dimension and the confirmed, recovered and deaths series are
-    combined, in that order, by full outer joins on the location key (the
-    series also on date); rows without a date drop, missing counts are 0 and
-    a missing lu_id is -1.  active = confirmed - deaths - recovered.  Lags of
-    1 and 7 rows per location key; rows where no count is above 0 drop.
+    Every location and day of any series has a row; missing counts are 0.
+    lu_id comes from the dimension where the confirmed series has that
+    location and day, and is -1 elsewhere.  active = confirmed - deaths -
+    recovered.  Lags of 1 and 7 rows per location key; rows where no count is
+    above 0 drop.
     """
-    from cumulus.operators.reshape import normalize_series
-
-    co, re_, de = (normalize_series(series[n], n, collapsed) for n in SERIES_NAMES)
-    # Joined in this order with USING semantics: a dimension row without
-    # confirmed counts has no date, so it meets no recovered or deaths row
-    # and drops; those rows then stand alone with lu_id -1.
-    dim = dimension.select(*LOCATION_KEY, "lu_id")
-    rows = (dim.join(co, LOCATION_KEY, "full_outer")
-            .join(re_, LOCATION_KEY + ["date"], "full_outer")
-            .join(de, LOCATION_KEY + ["date"], "full_outer")
-            .where(F.col("date").isNotNull()))
-    rows = rows.select(
-        F.coalesce(F.col("lu_id"), F.lit(-1)).cast("long").alias("lu_id"),
-        *LOCATION_KEY, "date",
-        *[F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n) for n in SERIES_NAMES])
+    dim = dimension.select(*LOCATION_KEY, "lu_id", F.lit(True).alias("in_confirmed"))
+    rows = aligned_counts({n: series[n] for n in SERIES_NAMES}, collapsed, marked="confirmed").join(
+        dim, LOCATION_KEY + ["in_confirmed"], "left")
+    rows = rows.select(F.coalesce(F.col("lu_id"), F.lit(-1)).cast("long").alias("lu_id"),
+                       *LOCATION_KEY, "date", *SERIES_NAMES)
     rows = rows.withColumn("active", active_cases(F.col("confirmed"), F.col("deaths"),
                                                   F.col("recovered")))
     lagged = ("confirmed", "recovered", "deaths", "active")

@@ -135,6 +135,23 @@ def unmatched_keys(reconciled: DataFrame, marker: str = "missing") -> DataFrame:
     return reconciled.where(any_marker).groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
 
 
+def compare_cases(counts: DataFrame, feed: DataFrame) -> DataFrame:
+    """Cases and deaths of the series next to those of the feed, per code and day.
+
+    ``counts`` has iso3, date, confirmed and deaths per location.  Repeated feed
+    rows count once, by their greatest figure; a difference is NULL where the
+    feed has no figure.  Only codes and days found in both have a row.
+    """
+    ours = counts.where(F.col("iso3").isNotNull()).groupBy("iso3", "date").agg(
+        F.sum("confirmed").alias("confirmed"), F.sum("deaths").alias("deaths"))
+    theirs = parsed_feed(feed).groupBy(F.col("iso_code").alias("iso3"), "date").agg(
+        F.max("total_cases").alias("feed_confirmed"), F.max("total_deaths").alias("feed_deaths"))
+    return ours.join(theirs, ["iso3", "date"]).select(
+        "iso3", "date", "confirmed", "feed_confirmed",
+        (F.col("confirmed") - F.col("feed_confirmed")).alias("confirmed_difference"),
+        "deaths", "feed_deaths", (F.col("deaths") - F.col("feed_deaths")).alias("deaths_difference"))
+
+
 def forward_filled_feed(feed: DataFrame) -> DataFrame:
     """Per (iso_code, date): reported total and the last total above 0 so far."""
     per_day = tests_per_code_day(feed)

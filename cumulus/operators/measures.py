@@ -74,6 +74,32 @@ def all_measures(df: DataFrame, slice_cols: Sequence[str]) -> DataFrame:
     return _aggregate(df, slice_cols, _sums(inputs), _growth_exprs() + _positivity_exprs())
 
 
+def measures_at_all_levels(fact: DataFrame, dimension: DataFrame) -> DataFrame:
+    """All measures per day for the world, every group, every country and every location.
+
+    ``member`` names the slice within its ``level``: '' for the world, the
+    group, the country, or the location's lu_id in digits.
+    """
+    levels = {"world": F.lit(""), "group": F.col("country_group"), "country": F.col("country_region"),
+              "location": F.col("lu_id").cast("string")}
+    rows = fact.join(dimension.select("lu_id", "country_group"), "lu_id").select("*", F.explode(F.array(*[
+        F.struct(F.lit(level).alias("level"), member.alias("member")) for level, member in levels.items()])).alias("slice"))
+    return all_measures(rows.select("*", "slice.level", "slice.member"), ["level", "member", "date"])
+
+
+def weekly_incidence(fact: DataFrame, dimension: DataFrame, slice_cols: Sequence[str]) -> DataFrame:
+    """New cases over seven rows per 100,000 residents of each slice.
+
+    Only locations with a population above 0 count, in both figures; a slice
+    without any has NULL figures.
+    """
+    rows = fact.join(dimension.where(F.col("Population") > 0).select("lu_id", "Population"), "lu_id", "left")
+    new = F.when(F.col("Population").isNotNull(), F.col("confirmed") - F.col("lag_7_confirmed"))
+    return rows.groupBy(*slice_cols).agg(
+        F.sum("Population").alias("population"), F.sum(new).alias("new_confirmed")).withColumn(
+        "incidence", 100000 * F.col("new_confirmed") / F.col("population"))
+
+
 def new_counts(fact: DataFrame, slice_cols: Sequence[str], period: int) -> DataFrame:
     """Sum of each count minus the sum of its lag ``period`` rows earlier."""
     counts = ("confirmed", "recovered", "deaths", "tested", "active")

@@ -225,13 +225,15 @@ def series_alignment(series: Mapping[str, DataFrame], collapsed: Iterable[str] =
     return out.where(~_all_of(flag_cols))
 
 
-def aligned_counts(series: Mapping[str, DataFrame], collapsed: Iterable[str] = ()) -> DataFrame:
+def aligned_counts(series: Mapping[str, DataFrame], collapsed: Iterable[str] = (),
+                   marked: str | None = None) -> DataFrame:
     """Several series in one long table keyed by (country_region, province_state, date).
 
     The unpivoted cells of all series are unioned, each in its own column,
     and summed in a single aggregation: one shuffle instead of one per series
     plus joins.  A key missing from a series gets 0 there, so callers check
-    :func:`series_alignment` first when the key sets must agree.
+    :func:`series_alignment` first when the key sets must agree, or name a
+    series in ``marked`` to get ``in_<series>``, true where it has the key.
     """
     names = list(series)
     parts = []
@@ -240,9 +242,11 @@ def aligned_counts(series: Mapping[str, DataFrame], collapsed: Iterable[str] = (
         cells = stack_days(keyed(spread(df), collapsed), LOCATION_KEY, [d for _, d in days],
                            {n: [c for c, _ in days]})
         parts.append(cells.select(*DAY_KEY, *[
-            (F.col(n) if m == n else F.lit(None).cast("long")).alias(m) for m in names]))
+            (F.col(n) if m == n else F.lit(None).cast("long")).alias(m) for m in names],
+            *([F.lit(n == marked).alias(f"in_{marked}")] if marked else [])))
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)
     return union.groupBy(*DAY_KEY).agg(
-        *[F.coalesce(F.sum(n), F.lit(0)).cast("long").alias(n) for n in names])
+        *[F.coalesce(F.sum(n), F.lit(0)).cast("long").alias(n) for n in names],
+        *([F.bool_or(f"in_{marked}").alias(f"in_{marked}")] if marked else []))

@@ -12,9 +12,7 @@ row before that point is unchanged.  The update therefore
    frontier);
 3. keeps previous rows before the frontier as they are, and recomputes
    presumed recoveries, active cases and lags for the rows from the
-   frontier on, using the previous 21 rows as context (searched within a
-   few weeks of the frontier, falling back to the whole history only for
-   locations with sparse rows).
+   frontier on, using the previous 21 rows as context.
 
 The result equals a rebuild from scratch row for row.  It is written as a
 new version next to the previous one (see :mod:`cumulus.plans.publish`), so
@@ -32,10 +30,9 @@ from cumulus.operators.facts import (BASE_COLUMNS, FACT_COLUMNS, LAG_PERIODS, LA
                                      RECOVERY_HORIZON_ROWS, fact_base, lag_filled)
 from cumulus.operators.reshape import LOCATION_KEY
 from cumulus.plans.build import DashboardBuild
+from cumulus.session import checkpoint_root
 
 CONTEXT_ROWS = RECOVERY_HORIZON_ROWS
-# Days before a location's frontier searched first for its context rows.
-CONTEXT_DAYS = 60
 
 
 def change_frontier(previous: DataFrame, new_base: DataFrame) -> DataFrame:
@@ -52,11 +49,30 @@ def change_frontier(previous: DataFrame, new_base: DataFrame) -> DataFrame:
             .groupBy("lu_id").agg(F.min("date").alias("__frontier")))
 
 
+def fact_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Per location: fact rows added, removed and changed, and the first and last such day.
+
+    Locations without a difference have no row.
+    """
+    values = [c for c in FACT_COLUMNS if c not in ("lu_id", "date")]
+    both = new.select("lu_id", "date", F.struct(*values).alias("new")).join(
+        old.select("lu_id", "date", F.struct(*values).alias("old")), ["lu_id", "date"], "full_outer")
+    added, removed = F.col("old").isNull(), F.col("new").isNull()
+    return both.where(~F.col("old").eqNullSafe(F.col("new"))).groupBy("lu_id").agg(
+        *[F.max(F.coalesce(f"new.{c}", f"old.{c}")).alias(c) for c in LOCATION_KEY],
+        F.count_if(added).alias("rows_added"), F.count_if(removed).alias("rows_removed"),
+        F.count_if(~added & ~removed).alias("rows_changed"),
+        F.min("date").alias("first_date"), F.max("date").alias("last_date"))
+
+
 def update_fact(previous: DataFrame, build: DashboardBuild) -> DataFrame:
     """The fact after applying new inputs (held by ``build``) to ``previous``."""
     build.validate()
     new_base = fact_base(build.inputs.series(), build.dimension, build.estimates_by_code,
                          build.collapsed)
+    # Read twice below, so it is written once.
+    checkpoint_root(previous.sparkSession)
+    new_base = new_base.checkpoint()
     frontier = change_frontier(previous, new_base)
 
     prev = previous.join(frontier, "lu_id", "left")
@@ -64,21 +80,11 @@ def update_fact(previous: DataFrame, build: DashboardBuild) -> DataFrame:
         .select(*FACT_COLUMNS)
 
     # Context: the last rows before the frontier of every changed location,
-    # with the values they were published with.  Rows within CONTEXT_DAYS
-    # of the frontier usually hold them; a location with fewer rows there
-    # but older ones (a sparse feed) takes its whole earlier history.  One
-    # aggregation finds those locations, so the sort below sees a few weeks
-    # per location instead of the whole history.
-    before = prev.where(F.col("__frontier").isNotNull() & (F.col("date") < F.col("__frontier")))
-    near = F.col("date") >= F.date_sub(F.col("__frontier"), CONTEXT_DAYS)
-    sparse = (before.groupBy("lu_id")
-              .agg(F.count_if(near).alias("__near"), F.count_if(~near).alias("__far"))
-              .where((F.col("__near") < CONTEXT_ROWS) & (F.col("__far") > 0))
-              .select("lu_id", F.lit(True).alias("__sparse")))
-    candidates = (before.join(sparse, "lu_id", "left")
-                  .where(near | F.col("__sparse").isNotNull()))
+    # with the values they were published with.  Spark keeps no more rows
+    # than these per location before it shuffles.
+    before = prev.where(F.col("date") < F.col("__frontier"))
     recent = Window.partitionBy("lu_id").orderBy(F.col("date").desc())
-    context = (candidates.withColumn("__rn", F.row_number().over(recent))
+    context = (before.withColumn("__rn", F.row_number().over(recent))
                .where(F.col("__rn") <= CONTEXT_ROWS)
                .select(*BASE_COLUMNS, "active", F.lit(False).alias("__tail")))
     tail = (new_base.join(frontier, "lu_id", "inner")

@@ -32,11 +32,15 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def stamp(run_ts: dt.datetime) -> str:
+    """The time of a run as dd/MM/yyyy HH:mm:ss."""
+    return run_ts.strftime("%d/%m/%Y %H:%M:%S")
+
+
 def manifest(tables: dict[str, DataFrame], run_ts: dt.datetime) -> DataFrame:
-    """One row per output: its name, its rows and run_ts as dd/MM/yyyy HH:mm:ss."""
-    stamp = run_ts.strftime("%d/%m/%Y %H:%M:%S")
+    """One row per output: its name, its rows and the time of the run."""
     return row_counts(tables).select("table_name", "row_count",
-                                     F.lit(stamp).alias("refreshed_at"))
+                                     F.lit(stamp(run_ts)).alias("refreshed_at"))
 
 
 def write_tsv(df: DataFrame, path: str) -> None:
@@ -72,6 +76,28 @@ def export_tsv(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str)
     return spark.createDataFrame(counts, "table_name string, row_count long")
 
 
+def _record(rows: DataFrame, out: str, attempt: str) -> DataFrame:
+    """Add the manifest rows of an attempt, which makes it current, and read them back."""
+    # One file, so that readers see all of its rows or none.
+    rows.withColumns({"attempt": F.lit(attempt), "published_at": F.lit(dt.datetime.now(dt.timezone.utc))}).coalesce(
+        1).write.mode("append").parquet(f"{out}/manifests")
+    return rows.sparkSession.read.parquet(f"{out}/manifests").where(F.col("attempt") == attempt).select(rows.columns)
+
+
+def publish_extracts(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str, run_ts: dt.datetime) -> DataFrame:
+    """Write text extracts to a new folder, then the manifest that lists them.
+
+    A row per table: its folder, its data rows and the time of the run.
+    Readers that follow the last manifest get all folders of one run.
+    """
+    out, attempt = out_dir.rstrip("/"), uuid.uuid4().hex
+    folder = f"{out}/attempt={attempt}"
+    rows = export_tsv(spark, tables, folder).select(
+        "table_name", F.concat(F.lit(f"{folder}/"), "table_name").alias("folder"), "row_count",
+        F.lit(stamp(run_ts)).alias("refreshed_at"))
+    return _record(rows, out, attempt)
+
+
 def publish(spark: SparkSession, tables: dict, out_dir: str, run_ts: dt.datetime) -> DataFrame:
     """Write the tables of one refresh, then its manifest; returns the manifest.
 
@@ -88,12 +114,7 @@ def publish(spark: SparkSession, tables: dict, out_dir: str, run_ts: dt.datetime
             df = df(written)
         df.write.parquet(f"{out}/attempt={attempt}/{name}")
         written[name] = spark.read.parquet(f"{out}/attempt={attempt}/{name}")
-    rows = manifest(written, run_ts).withColumns(
-        {"attempt": F.lit(attempt), "published_at": F.lit(dt.datetime.now(dt.timezone.utc))})
-    # One file, so that readers see all of its rows or none.
-    rows.coalesce(1).write.mode("append").parquet(f"{out}/manifests")
-    return spark.read.parquet(f"{out}/manifests").where(F.col("attempt") == attempt).select(
-        "table_name", "row_count", "refreshed_at")
+    return _record(manifest(written, run_ts), out, attempt)
 
 
 def current_attempt(spark: SparkSession, out_dir: str) -> str | None:

@@ -16,15 +16,15 @@ from pyspark.sql import functions as F
 
 from cumulus.operators import measures as M
 from cumulus.operators import quality as Q
-from cumulus.operators.facts import fact_without_tests, latest_day
-from cumulus.operators.feed import (estimates_per_code, estimates_per_location,
+from cumulus.operators.facts import build_fact, fact_without_tests, latest_day
+from cumulus.operators.feed import (coded_locations, compare_cases, estimates_per_code, estimates_per_location,
                                     forward_filled_feed, reconcile, unmatched_keys)
 from cumulus.operators.gapfill import geometric_interior, relative_change
 from cumulus.operators.joins import keyed_update
 from cumulus.operators.reshape import (LOCATION_KEY, SERIES_NAMES, source_rows_per_location, spread,
                                        unpivot_rows)
 from cumulus.plans.build import DashboardBuild
-from cumulus.plans.publish import export_tsv, manifest, publish
+from cumulus.plans.publish import export_tsv, manifest, publish, publish_extracts, read_published
 from cumulus.session import fresh_work_dir
 from cumulus.sources.tables import RefreshInputs
 
@@ -135,10 +135,11 @@ def location_timeline(spark: SparkSession, folder: str, country_region: str = "K
 def update_fact_tested_from_estimates(spark: SparkSession, folder: str) -> DataFrame:
     """The fact's tested replaced by the rounded geometric estimate where one exists."""
     b = _build(spark, folder)
-    geo = _geometric(b).select("lu_id", "date",
-                               F.bround("tested_geometric", 0).cast("long").alias("tested_geo"))
-    rows = b.fact.select("lu_id", "date", "tested")
-    return keyed_update(rows, geo, ["lu_id", "date"], "tested", "tested_geo",
+    # The estimate is one per code and day, so locations meet it by their code.
+    geo = _geometric_per_code(b).select(F.col("iso_code").alias("iso3"), "date",
+                                        F.bround("tested_geometric", 0).cast("long").alias("tested_geo"))
+    rows = b.with_dimension(b.fact.select("lu_id", "date", "tested"), "iso3")
+    return keyed_update(rows, geo, ["iso3", "date"], "tested", "tested_geo",
                         before_name="tested_before", flag_name="updated") \
         .select("lu_id", "date", "tested_before", "tested", "updated")
 
@@ -149,12 +150,23 @@ def refresh_dashboard_outputs(spark: SparkSession, folder: str, out_dir: str | N
                               run_ts: dt.datetime | None = None) -> DataFrame:
     """Validate, publish dimension, fact and snapshot together, return the manifest."""
     out = out_dir or fresh_work_dir(spark, "published")
-    ts = run_ts or _now()
-    b = _build(spark, folder)
+    return publish_refresh(spark, _build(spark, folder), out, run_ts or _now())
+
+
+def publish_refresh(spark: SparkSession, b: DashboardBuild, out_dir: str, run_ts: dt.datetime, **more) -> DataFrame:
+    """Validate a refresh and publish its tables together; ``more`` maps names to functions of the written tables."""
     b.validate()
     return publish(spark, {"dimension": b.dimension, "fact": b.fact,
-                                   "snapshot": lambda written: latest_day(written["fact"])},
-                           out, ts)
+                           "snapshot": lambda written: latest_day(written["fact"])} | more, out_dir, run_ts)
+
+
+def publish_dashboard_measures(spark: SparkSession, folder: str, out_dir: str | None = None,
+                               run_ts: dt.datetime | None = None) -> DataFrame:
+    """Refresh, and publish every measure at all levels and days, taken from the published tables."""
+    out = out_dir or fresh_work_dir(spark, "measures")
+    publish_refresh(spark, _build(spark, folder), out, run_ts or _now(),
+                    measures=lambda written: M.measures_at_all_levels(written["fact"], written["dimension"]))
+    return read_published(spark, out, "measures")
 
 
 def refresh_manifest(spark: SparkSession, folder: str,
@@ -168,10 +180,19 @@ def refresh_manifest(spark: SparkSession, folder: str,
 def publish_tsv_extracts(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Dimension, fact and snapshot as tab-separated folders; rows written per folder."""
     out = out_dir or fresh_work_dir(spark, "extracts")
+    return export_tsv(spark, _extracts(spark, folder), out)
+
+
+def _extracts(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     b = _build(spark, folder)
     fact = _written(spark, b.fact, fresh_work_dir(spark, "extracts-fact"))
-    snap = latest_day(fact)
-    return export_tsv(spark, {"dimension": b.dimension, "fact": fact, "snapshot": snap}, out)
+    return {"dimension": b.dimension, "fact": fact, "snapshot": latest_day(fact)}
+
+
+def tsv_extract_manifest(spark: SparkSession, folder: str, out_dir: str | None = None,
+                         run_ts: dt.datetime | None = None) -> DataFrame:
+    """Publish the text extracts and list each one's folder, rows and time of the run."""
+    return publish_extracts(spark, _extracts(spark, folder), out_dir or fresh_work_dir(spark, "extracts"), run_ts or _now())
 
 
 # -- measures --------------------------------------------------------------
@@ -260,13 +281,15 @@ def dashboard_measures_for_selection(spark: SparkSession, folder: str,
                                      countries: Sequence[str] = ()) -> DataFrame:
     """Every growth and positivity measure per day for one selection."""
     b = _build(spark, folder)
-    rows = b.with_dimension(b.fact, "country_group")
+    b.validate()
     selected = F.lit(False)
     if country_group is not None:
         selected = selected | (F.col("country_group") == country_group)
     if countries:
         selected = selected | F.col("country_region").isin(list(countries))
-    return M.all_measures(rows.where(selected), ["date"])
+    # Lags stay within a location, so only the selected ones need a fact.
+    fact = build_fact(b.inputs.series(), b.dimension.where(selected), b.estimates_by_code, b.collapsed)
+    return M.all_measures(fact, ["date"])
 
 
 def country_latest_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -280,6 +303,28 @@ def country_latest_totals(spark: SparkSession, folder: str) -> DataFrame:
           ("confirmed", "recovered", "deaths", "probably_recovered", "active", "tested")])
 
 
+def country_latest_totals_by_group(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest-day totals per country group, '' for countries outside every group."""
+    b = _build(spark, folder)
+    return b.with_dimension(b.snapshot, "country_group").groupBy("country_group").agg(
+        F.count_distinct("country_region").alias("countries"), F.count("*").alias("locations"),
+        *[F.sum(c).alias(c) for c in
+          ("confirmed", "recovered", "deaths", "probably_recovered", "active", "tested")])
+
+
+def weekly_incidence_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """New cases of the last seven rows per 100,000 residents, per country and day."""
+    b = _build(spark, folder)
+    return M.weekly_incidence(b.fact, b.dimension, ["country_region", "date"])
+
+
+def compare_case_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Cases and deaths of the series against those the testing feed carries, per code and day."""
+    b = _build(spark, folder)
+    counts = b.aligned().join(b.dimension.select(*LOCATION_KEY, "iso3"), LOCATION_KEY)
+    return compare_cases(counts, b.inputs.test_reports)
+
+
 def daily_new_counts_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """New counts per country and day against each location's previous row."""
     return M.new_counts(_build(spark, folder).fact, ["country_region", "date"], 1)
@@ -325,11 +370,13 @@ def unmatched_feed_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def test_observation_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Feed days and usable test reports per location, and the estimation method they select."""
-    est = _build(spark, folder).estimates_by_location()
-    return est.groupBy("lu_id").agg(
+    b = _build(spark, folder)
+    per_code = b.estimates_by_code.groupBy(F.col("iso_code").alias("iso3")).agg(
         F.count(F.lit(1)).cast("long").alias("feed_days"),
-        F.count_if(F.col("tested_reported") > 0).cast("long").alias("observations")) \
-        .withColumn("method", F.when(F.col("observations") >= 2, "line").otherwise("carry"))
+        F.count_if(F.col("tested_reported") > 0).cast("long").alias("observations"))
+    return coded_locations(b.dimension).join(per_code, "iso3").select(
+        "lu_id", "feed_days", "observations",
+        F.when(F.col("observations") >= 2, "line").otherwise("carry").alias("method"))
 
 
 def forward_fill_feed_tests(spark: SparkSession, folder: str) -> DataFrame:
@@ -340,10 +387,7 @@ def forward_fill_feed_tests(spark: SparkSession, folder: str) -> DataFrame:
 
 def _geometric(b: DashboardBuild) -> DataFrame:
     """Geometric interior estimate per code, attached to its locations."""
-    from cumulus.operators.feed import coded_locations
-    per_code = b.estimates_by_code.select("iso_code", "date", "tested_reported")
-    geo = geometric_interior(per_code, ["iso_code"], "date", "tested_reported",
-                             out="tested_geometric")
+    geo = _geometric_per_code(b)
     locs = coded_locations(b.dimension)
     return geo.join(locs, geo["iso_code"] == locs["iso3"], "inner") \
         .select("lu_id", "date", "tested_geometric")
@@ -362,7 +406,6 @@ def geometric_test_interpolation(spark: SparkSession, folder: str) -> DataFrame:
 
 def test_growth_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Relative day-to-day change of each location's geometrically filled test count."""
-    from cumulus.operators.feed import coded_locations
     b = _build(spark, folder)
     geo = _geometric_per_code(b)
     change = geo.select("iso_code", "date", relative_change(
