@@ -22,14 +22,17 @@ recomputes the same rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cumulus.functions.measures import active_cases, presumed_recovered
 from cumulus.operators.facts import (BASE_COLUMNS, FACT_COLUMNS, LAG_PERIODS, LAGGED_COLUMNS,
-                                     RECOVERY_HORIZON_ROWS, fact_base, lag_filled)
+                                     RECOVERY_HORIZON_ROWS, fact_base, lag_filled, latest_day)
 from cumulus.operators.reshape import LOCATION_KEY
 from cumulus.plans.build import DashboardBuild
+from cumulus.plans.publish import publish, read_published
 from cumulus.session import checkpoint_root
 
 CONTEXT_ROWS = RECOVERY_HORIZON_ROWS
@@ -106,3 +109,12 @@ def update_fact(previous: DataFrame, build: DashboardBuild) -> DataFrame:
     return kept.unionByName(recomputed)
 
 
+def update_published(spark: SparkSession, build: DashboardBuild, out_dir: str, run_ts: dt.datetime) -> DataFrame:
+    """Update the published fact with new inputs and publish it with its dimension and snapshot.
+
+    The published tables are only read, so an update that stops can run again.
+    Returns the manifest.
+    """
+    fact = update_fact(read_published(spark, out_dir, "fact"), build)
+    return publish(spark, {"dimension": build.dimension, "fact": fact,
+                           "snapshot": lambda written: latest_day(written["fact"])}, out_dir, run_ts)

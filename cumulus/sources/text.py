@@ -16,21 +16,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cumulus.functions.days import day_column_name, parse_slash_date
-from cumulus.sources.schemas import (COUNTRY_GROUPS_SCHEMA, DISPLAY_NAMES_SCHEMA,
+from cumulus.sources.schemas import (COUNTRY_GROUPS_SCHEMA, DISPLAY_NAMES_SCHEMA, LOOKUP_SCHEMA,
                                      TEST_REPORTS_SCHEMA)
-from cumulus.sources.tables import conform, conform_wide
+from cumulus.sources.tables import SERIES_TABLES, RefreshInputs, conform, conform_wide
 
 # Id columns of the published wide CSV and their names here.
 CSV_ID_COLUMNS = {"Province/State": "province_state", "Country/Region": "country_region",
                   "Lat": "lat", "Long": "long"}
 
 
-def _csv(spark: SparkSession, path: str, sep: str = ",", schema: StructType | None = None) -> DataFrame:
-    reader = (spark.read.option("header", True).option("sep", sep).option("escape", '"')
-              .option("nullValue", "").option("mode", "FAILFAST"))
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.csv(path)
+def _csv(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
+    """All fields as text; quoted fields may hold line breaks."""
+    return (spark.read.option("header", True).option("sep", sep).option("escape", '"').option("multiLine", True)
+            .option("nullValue", "").option("mode", "FAILFAST").csv(path))
+
+
+def _table(spark: SparkSession, path: str, schema: StructType, required: list[str], sep: str = ",") -> DataFrame:
+    """Columns by their header, typed as declared; an empty field of a ``required`` text column is ''."""
+    return conform(_csv(spark, path, sep), schema).fillna("", required)
 
 
 def read_series_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -47,18 +50,38 @@ def read_series_csv(spark: SparkSession, path: str) -> DataFrame:
             exprs.append(f"`{c}` AS `{CSV_ID_COLUMNS[c]}`")
         else:
             exprs.append(f"`{c}` AS `{day_column_name(parse_slash_date(c))}`")
-    return conform_wide(raw.selectExpr(*exprs))
+    return conform_wide(raw.selectExpr(*exprs)).fillna("", ["country_region"])
+
+
+def read_lookup_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The location lookup as CSV."""
+    return _table(spark, path, LOOKUP_SCHEMA, ["Country_Region", "Combined_Key"])
+
+
+def read_display_names_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Display-name overrides as CSV."""
+    return _table(spark, path, DISPLAY_NAMES_SCHEMA, DISPLAY_NAMES_SCHEMA.names)
 
 
 def read_country_groups_tsv(spark: SparkSession, path: str) -> DataFrame:
     """The country-group list as tab-separated text with a header."""
-    return conform(_csv(spark, path, sep="\t", schema=COUNTRY_GROUPS_SCHEMA), COUNTRY_GROUPS_SCHEMA)
+    return _table(spark, path, COUNTRY_GROUPS_SCHEMA, COUNTRY_GROUPS_SCHEMA.names, sep="\t")
 
 
 def read_test_reports_csv(spark: SparkSession, path: str) -> DataFrame:
     """The testing feed as CSV, read with its declared schema."""
-    raw = _csv(spark, path)
-    return conform(raw, TEST_REPORTS_SCHEMA)
+    return _table(spark, path, TEST_REPORTS_SCHEMA, ["location", "date"])
+
+
+def text_inputs(spark: SparkSession, folder: str) -> RefreshInputs:
+    """The inputs of a refresh as text: ``country_groups.tsv``, and ``<table>.csv`` for the other tables."""
+    folder = folder.rstrip("/")
+    return RefreshInputs(
+        **{n: (lambda t=t: read_series_csv(spark, f"{folder}/{t}.csv")) for n, t in SERIES_TABLES.items()},
+        lookup=lambda: read_lookup_csv(spark, f"{folder}/location_lookup.csv"),
+        country_groups=lambda: read_country_groups_tsv(spark, f"{folder}/country_groups.tsv"),
+        display_names=lambda: read_display_names_csv(spark, f"{folder}/display_names.csv"),
+        test_reports=lambda: read_test_reports_csv(spark, f"{folder}/test_reports.csv"))
 
 
 def display_names_table(spark: SparkSession, names: Mapping[str, str]) -> DataFrame:
