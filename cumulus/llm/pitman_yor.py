@@ -2,292 +2,185 @@
 
 Every word is a context with a restaurant of its own, where the words that
 follow it are customers.  The first customer at each table is also a customer
-of the parent restaurant that all contexts share.  Seating is sampled by Gibbs
+of the parent restaurant that all contexts share, whose base is uniform over
+the words of training and one more for all others.  Seating is sampled by Gibbs
 sweeps: given the parent's word probabilities all contexts are seated in
 parallel, then the parent is seated.  A text's score uses predictive
 probabilities averaged over the last sweeps.
 
-Contexts and customers are the ``COMMON`` most frequent words and one class for
-all others; within that class a word has its smoothed share of occurrences.
-This bounds the parent and each context's totals, which tasks get as arrays.
-Counts of word pairs stay distributed.
+Words are known by their hashes.  Pair counts, each context's totals and the
+parent's probabilities are tables, so no part of the vocabulary has to fit in
+one place.  Draws depend on the word or pair and the sweep alone: a seating is
+the same whenever and wherever it is computed, and need not be kept.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-from itertools import pairwise
+from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from cumulus.llm import packed as P
 from cumulus.llm.components import cut
+from cumulus.session import fresh_work_dir
 
-COMMON = (1 << 15) - 1
 DISCOUNT, STRENGTH = 0.75, 1.0
 SWEEPS, AVERAGED = 5, 3
-#: Added to every count in the unigram base and within the class of other words.
+#: Added to every count in the unigram base.
 SMOOTHING = 0.1
+#: Most customers that arrive at once; keeps the binomial's first term in range.
+ARRIVING = 500
 _END = np.uint64(0x5E17E2CE)
+_STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
-def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words and of an end after each text, and the number per text."""
+def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all words and of an end after each text, what precedes each, and the number per text."""
     word, n = P.words(data, offsets)
-    return np.insert(word, np.cumsum(n), _END), n + 1
+    word, n = np.insert(word, np.cumsum(n), _END), n + 1
+    context = np.roll(word, 1)  # texts begin after an end
+    return context, word, n
 
 
-@dataclass
-class Vocabulary:
-    """Common words by hash, with their counts, and totals over all training tokens."""
+def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of a context and a word, with how often training texts have them."""
+    held, n = [], 0
 
-    keys: np.ndarray
-    counts: np.ndarray
-    total: int
-    distinct: int
+    def sent() -> pa.RecordBatch:
+        context, word, learnt = (np.concatenate(x) for x in zip(*held))
+        key = P.mix(context * _STEP + word)
+        order = np.argsort(key)
+        at = P.runs(key[order])[:-1]
+        return pa.RecordBatch.from_pydict({"context": context[order[at]].view(np.int64), "word": word[order[at]].view(np.int64),
+                                           "n": np.add.reduceat(learnt[order], at, dtype=np.int64)})
 
-    def classes(self, word: np.ndarray) -> np.ndarray:
-        """1, 2, ... for common words, 0 for all others."""
-        at = np.minimum(np.searchsorted(self.keys, word), len(self.keys) - 1)
-        return np.where(self.keys[at] == word, at + 1, 0) if len(self.keys) else np.zeros(len(word), np.int64)
-
-    def others(self) -> float:
-        """Smoothed occurrences of all other words, with one for words never seen."""
-        return self.total - int(self.counts.sum()) + SMOOTHING * (self.distinct - len(self.keys) + 1)
-
-    def base(self, counts: np.ndarray) -> np.ndarray:
-        return np.log10((counts + SMOOTHING) / (self.total + SMOOTHING * (self.distinct + 1)))
-
-
-def pairs(kinds: np.ndarray, n: np.ndarray, end: int) -> np.ndarray:
-    """Each token's context and class as one number; texts begin after an end."""
-    context = np.empty_like(kinds)
-    context[1:] = kinds[:-1]
-    context[np.cumsum(n) - n] = end
-    return context * (COMMON + 1) + kinds
-
-
-def _tallied(buckets: int, of_text: Callable) -> Callable:
-    """Counts of whatever ``of_text`` finds, in packed rows."""
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, n = [], 0
-
-        def sent() -> pa.RecordBatch:
-            keys, counts = np.unique(np.concatenate(held), return_counts=True)
-            return P.pack((P.mix(keys) % np.uint64(buckets)).astype(np.int64), keys, counts)
-
-        for batch in batches:
-            for _, data, offsets in P.text_chunks(batch.column(0)):
-                held.append(of_text(*tokens(data, offsets)))
-                n += len(held[-1])
-                if n >= P.FLUSH_ENTRIES:
-                    yield sent()
-                    held, n = [], 0
-        if held:
-            yield sent()
-
-    return tally
-
-
-def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(keys, kind="stable")
-    at = P.runs(keys[order])[:-1]
-    return keys[order][at], np.add.reduceat(counts[order], at) if len(at) else counts
-
-
-def _totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for bucket, keys, counts in P.unpack(batches, np.uint64, np.int64):
-        keys, counts = summed(keys, counts)
-        yield P.pack(np.full(len(keys), bucket), keys, counts)
-
-
-def _frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each partition's most frequent words, and its totals in a row without a word."""
-    best, total, distinct = (np.zeros(0, np.uint64), np.zeros(0, np.int64)), 0, 0
-    for _, keys, counts in P.unpack(batches, np.uint64, np.int64):
-        total, distinct = total + int(counts.sum()), distinct + len(keys)
-        keys, counts = (np.concatenate(x) for x in zip(best, (keys, counts)))
-        top = np.lexsort((keys, -counts))[:COMMON]
-        best = keys[top], counts[top]
-    yield pa.RecordBatch.from_pydict({"word": pa.array([*best[0].view(np.int64).tolist(), None], pa.int64()),
-                                      "n": np.append(best[1], total), "distinct": np.append(np.zeros(len(best[0]), np.int64), distinct)})
-
-
-def learn_vocabulary(texts: DataFrame) -> Vocabulary:
-    n = P.buckets(texts)
-    counted = P.exchanged(texts.mapInArrow(_tallied(n, lambda word, _: word), P.packed_schema(2))).mapInArrow(_totals, P.packed_schema(2))
-    found = cut(counted.mapInArrow(_frequent, "word long, n long, distinct long"))
-    total = found.where("word is null").agg(F.sum("n").alias("n"), F.sum("distinct").alias("distinct")).first()
-    common = found.where("word is not null").orderBy(F.desc("n"), "word").limit(COMMON).toPandas()
-    keys, counts = common["word"].to_numpy(np.int64).view(np.uint64), common["n"].to_numpy(np.int64)
-    order = np.argsort(keys)
-    return Vocabulary(keys[order], counts[order], total.n or 0, total.distinct or 0)
+    for batch in batches:
+        training = batch.column(1).to_numpy(zero_copy_only=False)
+        for first, data, offsets in P.text_chunks(batch.column(0)):
+            context, word, length = tokens(data, offsets)
+            held.append((context, word, np.repeat(training[first : first + len(length)], length)))
+            n += len(word)
+            if n >= P.FLUSH_ENTRIES:
+                yield sent()
+                held, n = [], 0
+    if held:
+        yield sent()
 
 
-def seat(customers: np.ndarray, opening: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's pairs; the one with the end has the text's id and use."""
+    for batch in batches:
+        rows, training = (batch.column(k).to_numpy(zero_copy_only=False) for k in (1, 3))
+        for first, data, offsets in P.text_chunks(batch.column(0)):
+            context, word, length = tokens(data, offsets)
+            own, at, n = P.owners(length), np.arange(len(word)), np.ones(len(word))
+            text, inner = first + own[at], word[at] != _END
+            ids = batch.column(2).take(pa.array(np.where(inner, 0, text), mask=inner))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(rows[text]), ids, pa.array(training[text], mask=inner), pa.array(context[at].view(np.int64)),
+                 pa.array(word[at].view(np.int64)), pa.array(n.astype(np.int32))], ["row", "id", "training", "context", "word", "n"])
+
+
+def binomial(n: np.ndarray, chance: np.ndarray, uniform: np.ndarray) -> np.ndarray:
+    """The binomial quantile at ``uniform``, for ``n`` up to ``ARRIVING``."""
+    flipped = chance > 0.5
+    p = np.where(flipped, 1 - chance, chance)
+    found, term = np.zeros(len(n), np.int64), (1 - p) ** n
+    left, odds = uniform - term, p / (1 - p)
+    at = np.flatnonzero((left > 0) & (n > 0))
+    while len(at):
+        term[at] *= odds[at] * (n[at] - found[at]) / (found[at] + 1)
+        found[at] += 1
+        left[at] -= term[at]
+        at = at[(left[at] > 0) & (found[at] < n[at])]
+    return np.where(flipped, n - found, found)
+
+
+def seat(customers: np.ndarray, opening: np.ndarray, seed: np.ndarray) -> np.ndarray:
     """Tables taken by each dish's customers, who arrive in turn.
 
     ``opening`` is the weight of a new table; seated customers weigh one each,
     less the discount per table.  Beyond 16 seated customers a sixteenth of
-    their number arrives at once.
+    their number arrives at once, up to ``ARRIVING``.  Equal seeds give equal draws.
     """
     tables, seated = np.minimum(customers, 1), 1
     waiting = np.flatnonzero(customers > 1)
     while len(waiting):
-        arriving = np.minimum(max(1, seated // 16), customers[waiting] - seated)
+        together = min(max(1, seated // 16), ARRIVING)
         weight = opening[waiting]
         chance = weight / (weight + seated - DISCOUNT * tables[waiting])
-        tables[waiting] += rng.random(len(waiting)) < chance if seated < 32 else rng.binomial(arriving, chance)
-        seated += max(1, seated // 16)
+        uniform = P.mix(seed[waiting] + np.array([seated], np.uint64) * _STEP) / 2.0**64
+        tables[waiting] += uniform < chance if together == 1 else binomial(np.minimum(together, customers[waiting] - seated), chance, uniform)
+        seated += together
         waiting = waiting[customers[waiting] > seated]
     return tables
 
 
-@dataclass
-class Seating:
-    """What all contexts share after a sweep: the parent's probabilities and each context's totals."""
+@F.arrow_udf(LongType())
+def _seated(customers: pa.Array, opening: pa.Array, seed: pa.Array) -> pa.Array:
+    return pa.array(seat(customers.to_numpy(), opening.to_numpy(), seed.to_numpy().view(np.uint64)))
 
-    sweep: int
-    parent: np.ndarray
-    customers: np.ndarray
-    tables: np.ndarray
 
-    def opening(self, key: np.ndarray) -> np.ndarray:
-        return (STRENGTH + DISCOUNT * self.tables[key // (COMMON + 1)]) * self.parent[key % (COMMON + 1)]
+def _opening(sweep: int) -> Column:
+    """Weight of a new table for a pair, after a sweep."""
+    return (STRENGTH + DISCOUNT * F.col(f"tables{sweep}")) * F.col(f"parent{sweep}")
 
-    def seat(self, bucket: int, key: np.ndarray, count: np.ndarray) -> np.ndarray:
-        """The tables of a bucket's pairs in the next sweep; the same whenever it is computed."""
-        return seat(count, self.opening(key), np.random.default_rng([self.sweep, bucket]))
 
-    def probability(self, key: np.ndarray, count: np.ndarray, tables: np.ndarray) -> np.ndarray:
-        return (count - DISCOUNT * tables + self.opening(key)) / (STRENGTH + self.customers[key // (COMMON + 1)])
+def _tables(sweep: int) -> Column:
+    """A pair's tables in a sweep, which follow from the state after the one before."""
+    return _seated("n", _opening(sweep - 1), F.xxhash64("context", "word", F.lit(sweep))) if sweep else F.least("n", F.lit(1))
 
 
-def _swept(shared) -> Callable:
-    def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seating, total = shared.value, np.zeros((3, COMMON + 1), np.int64)
-        for bucket, key, count in P.unpack(batches, np.uint64, np.int64):
-            key = key.astype(np.int64)
-            tables = seating.seat(bucket, key, count) if seating else np.minimum(count, 1)
-            for k, (of, what) in enumerate(((key // (COMMON + 1), count), (key // (COMMON + 1), tables), (key % (COMMON + 1), tables))):
-                total[k] += np.bincount(of, what, COMMON + 1).astype(np.int64)
-        yield pa.RecordBatch.from_pydict({"part": np.arange(3, dtype=np.int32), "totals": pa.array([x.tobytes() for x in total], pa.binary())})
+def _by_word(pairs: DataFrame, *amounts: str) -> DataFrame:
+    """Sums of a pair's amounts for every word, as a context (``of_``) and as what follows (``in_``)."""
+    sides = [F.struct(F.col(side).alias("word"), *(F.when(F.lit(side == own), F.col(x)).otherwise(0).alias(name + x)
+                                                   for own, name in (("context", "of_"), ("word", "in_")) for x in amounts))
+             for side in ("context", "word")]
+    return pairs.select(F.inline(F.array(*sides))).groupBy("word").agg(*(F.sum(name + x).alias(name + x) for name in ("of_", "in_") for x in amounts))
 
-    return sweep
 
+def _with_state(pairs: DataFrame, words: DataFrame, sweeps: range, *others: str) -> DataFrame:
+    """Join the context's tables and the word's parent probabilities after some sweeps to each pair."""
+    before = words.select(F.col("word").alias("context"), "customers", *(f"tables{s}" for s in sweeps))
+    return pairs.join(before, "context").join(words.select("word", *others, *(f"parent{s}" for s in sweeps)), "word")
 
-def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for part, data in zip(*(c.to_pylist() for c in batch.columns)):
-            total[part] = total.get(part, 0) + np.frombuffer(data, np.int64)
-    yield pa.RecordBatch.from_pydict({"part": pa.array(total, pa.int32()), "totals": pa.array([x.tobytes() for x in total.values()], pa.binary())})
 
+def pair_scores(pairs: DataFrame) -> tuple[DataFrame, int, int]:
+    """Learn from pair counts (``context``, ``word``, ``n``) and score every pair, those with a count of 0 as well.
 
-def sample_seatings(counts: DataFrame) -> list[Seating]:
-    """Gibbs sweeps over the pair counts; returns the states around the averaged sweeps, the last ones."""
-    context, schema, states = counts.sparkSession.sparkContext, "part int, totals binary", [None]
-    rng = np.random.default_rng(0)
-    parent = np.full(COMMON + 1, 1 / (COMMON + 1))
+    Returns (context, word, ``seen``: the word's count, ``score``: log10 of its
+    probability after the context), the number of tokens and of distinct words.
+    """
+    first = _by_word(pairs.withColumn("tables", _tables(0)), "n", "tables")
+    words = cut(first.select("word", F.col("in_n").alias("seen"), F.col("of_n").alias("customers"),
+                             F.col("of_tables").alias("least_tables"), F.col("in_tables").alias("least_dishes")))
+    total, distinct = (x or 0 for x in words.agg(F.sum("seen"), F.count_if(F.col("seen") > 0)).first())
+    own = distinct
     for sweep in range(SWEEPS):
-        swept = counts.mapInArrow(_swept(context.broadcast(states[-1])), schema)
-        total = {r.part: np.frombuffer(r.totals, np.int64) for r in swept.repartition(3, "part").mapInArrow(_added, schema).collect()}
-        customers, tables, dishes = (total.get(k, np.zeros(COMMON + 1, np.int64)) for k in range(3))
-        own = seat(dishes, (STRENGTH + DISCOUNT * np.minimum(dishes, 1).sum()) * parent, rng)
-        parent = (dishes - DISCOUNT * own + (STRENGTH + DISCOUNT * own.sum()) / (COMMON + 1)) / (STRENGTH + dishes.sum())
-        states.append(Seating(sweep, parent, customers, tables))
-    return states[-AVERAGED - 1 :]
-
-
-_PAIR, _OTHER, _TEXT = range(3)
-
-
-def _asked(vocabulary, buckets: int) -> Callable:
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, held, n = vocabulary.value, [], 0
-        end = int(known.classes(np.array([_END]))[0])
-
-        def sent() -> Iterator[pa.RecordBatch]:
-            key, word, row, learnt = (np.concatenate(x) for x in zip(*held))
-            yield P.pack((P.mix(key) % np.uint64(buckets)).astype(np.int64) * 3 + _PAIR, key, row, learnt, None, None, None)
-            other = key % np.uint64(COMMON + 1) == 0
-            if other.any():
-                yield P.pack((word[other] % np.uint64(buckets)).astype(np.int64) * 3 + _OTHER, word[other], row[other], learnt[other], None, None, None)
-
-        for batch in batches:
-            rows, ids, training = (batch.column(k).to_numpy(zero_copy_only=False) for k in (1, 2, 3))
-            for first, data, offsets in P.text_chunks(batch.column(0)):
-                word, length = tokens(data, offsets)
-                kinds, own = known.classes(word), P.owners(length)
-                common = kinds > 0
-                base = np.bincount(own[common], known.base(known.counts)[kinds[common] - 1], len(length)) if len(known.keys) else np.zeros(len(length))
-                row, learnt = rows[first : first + len(length)], training[first : first + len(length)].astype(np.uint8)
-                yield P.pack(row % buckets * 3 + _TEXT, ids[first : first + len(length)].view(np.uint64), row, learnt,
-                             length, np.bincount(own[common], minlength=len(length)), base)
-                held.append((pairs(kinds, length, end).astype(np.uint64), word, row[own], learnt[own]))
-                n += len(word)
-                if n >= P.FLUSH_ENTRIES:
-                    yield from sent()
-                    held, n = [], 0
-        if held:
-            yield from sent()
-
-    return ask
-
-
-def per_text(row: np.ndarray, ids: np.ndarray, learnt: np.ndarray, *sums: np.ndarray) -> list[np.ndarray]:
-    """Add up what is known of each text; its id and use come from the entry that has them."""
-    texts, own = np.unique(row, return_inverse=True)
-    place = np.zeros(len(texts), np.int64)
-    place[own[learnt > 0]] = np.flatnonzero(learnt > 0)
-    return [texts, ids[place], learnt[place], *(np.bincount(own, x, len(texts)).astype(x.dtype) for x in sums)]
-
-
-def _answered(vocabulary, shared, buckets: int) -> Callable:
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Sums per text over a partition's pairs and words, counted from its training texts."""
-        held, n, known = [], 0, vocabulary.value
-        for bucket, key, row, learnt, length, n_known, base in P.unpack(
-                batches, np.uint64, np.int64, np.uint8, np.int64, np.int64, np.float64):
-            kind = bucket % 3
-            if kind == _TEXT:
-                held.append((row, key.view(np.int64), learnt + np.uint8(1), length, n_known, base, np.zeros(len(row))))
-            else:
-                distinct, which = np.unique(key, return_inverse=True)
-                count = np.bincount(which, learnt, len(distinct)).astype(np.int64)
-                if kind == _PAIR:
-                    pair, some = distinct.astype(np.int64), count > 0
-                    chance = np.zeros(len(pair))
-                    for before, after in pairwise(shared.value):
-                        tables = np.zeros(len(pair), np.int64)
-                        tables[some] = before.seat(bucket // 3, pair[some], count[some])
-                        chance += after.probability(pair, count, tables) / AVERAGED
-                    base, score, seen = np.zeros(len(pair)), np.log10(chance), np.zeros(len(pair), np.int64)
-                else:
-                    base, score, seen = known.base(count), np.log10((count + SMOOTHING) / known.others()), (count > 0).astype(np.int64)
-                none = np.zeros(len(row), np.int64)
-                held.append(tuple(per_text(row, none, none.astype(np.uint8), none, seen[which], base[which], score[which])))
-            n += len(held[-1][0])
-            if n >= P.FLUSH_ENTRIES:
-                found = per_text(*map(np.concatenate, zip(*held)))
-                yield P.pack(found[0] % buckets, *found)
-                held, n = [], 0
-        if held:
-            found = per_text(*map(np.concatenate, zip(*held)))
-            yield P.pack(found[0] % buckets, *found)
-
-    return answer
-
-
-def _collected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, *columns in P.unpack(batches, np.int64, np.int64, np.uint8, np.int64, np.int64, np.float64, np.float64):
-        _, ids, learnt, *sums = per_text(*columns)
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (ids, learnt == 2, *sums)],
-                                         ["id", "training", "n_tokens", "n_known", "base_score", "score"])
+        tables, dishes = F.col("least_tables"), F.col("least_dishes")
+        if sweep:
+            # A pair's first table is in the least numbers; a pair that occurs once has no other.
+            repeated = _with_state(pairs.where("n > 1"), words, range(sweep - 1, sweep))
+            more = _by_word(repeated.select("context", "word", (_tables(sweep) - 1).alias("more")), "more")
+            words = words.join(more, "word", "left")
+            tables, dishes = tables + F.coalesce("of_more", F.lit(0)), dishes + F.coalesce("in_more", F.lit(0))
+        opening = F.lit((STRENGTH + DISCOUNT * own) / (distinct + 1))
+        words = words.withColumn(f"tables{sweep}", tables).withColumn("dishes", dishes)
+        words = cut(words.withColumn("own", _seated("dishes", opening, F.xxhash64("word", F.lit(sweep)))).drop("of_more", "in_more"))
+        served, own = (x or 0 for x in words.agg(F.sum("dishes"), F.sum("own")).first())
+        parent = (F.col("dishes") - DISCOUNT * F.col("own") + (STRENGTH + DISCOUNT * own) / (distinct + 1)) / (STRENGTH + served)
+        kept = [f"{x}{s}" for s in range(max(0, SWEEPS - AVERAGED - 1), sweep) for x in ("tables", "parent")]
+        words = words.select("word", "seen", "customers", "least_tables", "least_dishes", *kept, f"tables{sweep}", parent.alias(f"parent{sweep}"))
+    last = range(SWEEPS - AVERAGED, SWEEPS)
+    chances = [(F.col("n") - DISCOUNT * _tables(s) + _opening(s)) / (STRENGTH + F.col("customers")) for s in last]
+    scored = _with_state(pairs, words, range(last[0] - 1, SWEEPS), "seen")
+    return scored.select("context", "word", "seen", F.log10(reduce(add, chances) / AVERAGED).alias("score")), total, distinct
 
 
 def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -301,19 +194,16 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     others.  Repeated rows are scored, and learnt from, each.
     """
     rows = docs.select(F.col(text_col).alias("text"), F.monotonically_increasing_id().alias("row"),
-                       F.coalesce(F.col(id_col).cast("long"), F.lit(-(2**63))).alias("id"), F.coalesce(training, F.lit(False)).alias("training"))
-    learnt, context, n = rows.where("training").select("text"), docs.sparkSession.sparkContext, P.buckets(docs)
-    words = learn_vocabulary(learnt)
-    vocabulary = context.broadcast(words)
-
-    def pair_keys(word: np.ndarray, length: np.ndarray) -> np.ndarray:
-        known = vocabulary.value
-        return pairs(known.classes(word), length, int(known.classes(np.array([_END]))[0])).astype(np.uint64)
-
-    counts = cut(P.exchanged(learnt.mapInArrow(_tallied(n, pair_keys), P.packed_schema(2))).mapInArrow(_totals, P.packed_schema(2)))
-    shared = context.broadcast(sample_seatings(counts))
-    asked = P.exchanged(rows.mapInArrow(_asked(vocabulary, n), P.packed_schema(6)))
-    answered = P.exchanged(asked.mapInArrow(_answered(vocabulary, shared, n // 4), P.packed_schema(7)))
-    scored = answered.mapInArrow(_collected, "id long, training boolean, n_tokens long, n_known long, base_score double, score double")
-    return scored.select(F.when(F.col("id") != -(2**63), F.col("id")).alias(id_col), "training", "n_tokens", "n_known",
-                         F.lit(words.total).cast("long").alias("train_tokens"), "base_score", "score")
+                       F.col(id_col).cast("long").alias("id"), F.coalesce(training, F.lit(False)).alias("training"))
+    found = rows.select("text", "training").mapInArrow(_pairs, "context long, word long, n long")
+    counts = f"{fresh_work_dir(docs.sparkSession, 'word-pairs')}/counts"
+    found.groupBy("context", "word").agg(F.sum("n").alias("n")).write.parquet(counts)
+    scores, total, distinct = pair_scores(docs.sparkSession.read.schema("context long, word long, n long").parquet(counts))
+    # One number for a pair keeps the exchange of all texts' pairs small.
+    pair = F.xxhash64("context", "word").alias("pair")
+    asked = rows.mapInArrow(_entries, "row long, id long, training boolean, context long, word long, n int").select("row", "id", "training", "n", pair)
+    base = F.log10((F.col("seen") + SMOOTHING) / (total + SMOOTHING * (distinct + 1)))
+    return asked.join(scores.select(pair, "seen", "score"), "pair").groupBy("row").agg(
+        F.max("id").alias(id_col), F.max("training").alias("training"), F.sum("n").alias("n_tokens"),
+        F.sum(F.when(F.col("seen") > 0, F.col("n")).otherwise(0)).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
+        F.sum(F.col("n") * base).alias("base_score"), F.sum(F.col("n") * F.col("score")).alias("score")).drop("row")

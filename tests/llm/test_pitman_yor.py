@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from cumulus.llm.pitman_yor import COMMON, Seating, score_texts, seat
+from cumulus.llm.pitman_yor import binomial, pair_scores, score_texts, seat
 
 
 def test_scores(spark):
@@ -37,23 +37,41 @@ def test_scores(spark):
     assert score_texts(docs.limit(0), F.lit(True)).count() == 0
 
 
+def test_every_word_is_a_context_of_its_own(spark):
+    """What follows a rare word is learnt however many words are more frequent."""
+    frequent = " ".join(f"f{k}" for k in range(40_000))
+    rows = [(i, frequent) for i in range(3)] + [(10 + i, f"rare{i % 50} partner{i % 50}") for i in range(100)]
+    rows += [(1000 + i, f"rare{i} partner{i}") for i in range(50)] + [(2000 + i, f"rare{i} partner{(i + 1) % 50}") for i in range(50)]
+    got = {r.doc_id: r.score for r in score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 1000).collect()}
+    assert all(got[1000 + i] > got[2000 + i] + 1 for i in range(50))
+
+
 def test_seating_follows_the_restaurant_process():
     rng = np.random.default_rng(0)
     customers, opening = np.full(20000, 12), np.full(20000, 2.0)
     tables = [1] * 20000
     for seated in range(1, 12):
         tables = [t + (rng.random() < 2 / (2 + seated - 0.75 * t)) for t in tables]
-    assert abs(seat(customers, opening, rng).mean() - np.mean(tables)) < 0.05
+    seeds = rng.integers(0, 2**63, 20000).astype(np.uint64)
+    assert abs(seat(customers, opening, seeds).mean() - np.mean(tables)) < 0.05
+
+
+def test_binomial_draws():
+    rng = np.random.default_rng(3)
+    for n, p in ((2, 0.1), (60, 0.4), (500, 0.97), (500, 0.5)):
+        got = binomial(np.full(40000, n), np.full(40000, p), rng.random(40000))
+        assert got.min() >= 0 and got.max() <= n
+        assert abs(got.mean() - n * p) < 5 * math.sqrt(n * p * (1 - p) / 40000)
+        assert abs(got.var() / (n * p * (1 - p)) - 1) < 0.05
 
 
-def test_probabilities_after_a_context_add_up_to_one():
+def test_probabilities_after_a_context_add_up_to_one(spark):
     rng = np.random.default_rng(1)
-    parent = rng.random(COMMON + 1)
-    parent /= parent.sum()
-    pair = 5 * (COMMON + 1) + np.arange(COMMON + 1)
-    count = rng.integers(0, 2, COMMON + 1) * rng.integers(0, 90, COMMON + 1)
-    totals = np.zeros((2, COMMON + 1), np.int64)
-    tables = Seating(0, parent, *totals).seat(3, pair, count)
-    assert ((tables > 0) == (count > 0)).all() and (tables <= count).all()
-    totals[:, 5] = count.sum(), tables.sum()
-    assert abs(Seating(1, parent, *totals).probability(pair, count, tables).sum() - 1) < 1e-9
+    count = rng.integers(0, 2, (30, 30)) * rng.integers(0, 90, (30, 30))
+    count[np.arange(30), np.arange(30)] += 1
+    # Word 30 is never seen; it stands for all others.
+    pairs = [(c, w, int(count[c, w]) if w < 30 else 0) for c in range(30) for w in range(31)]
+    scores, total, distinct = pair_scores(spark.createDataFrame(pairs, "context long, word long, n long"))
+    sums = scores.groupBy("context").agg(F.sum(F.pow(F.lit(10.0), "score")).alias("p")).collect()
+    assert (total, distinct, len(sums)) == (count.sum(), 30, 30)
+    assert all(abs(r.p - 1) < 1e-9 for r in sums)
