@@ -74,12 +74,15 @@ def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's pairs; the one with the end has the text's id and use."""
+    """Each text's distinct pairs with their number; the one with the end has the text's id and use."""
     for batch in batches:
         rows, training = (batch.column(k).to_numpy(zero_copy_only=False) for k in (1, 3))
         for first, data, offsets in P.text_chunks(batch.column(0)):
             context, word, length = tokens(data, offsets)
-            own, at, n = P.owners(length), np.arange(len(word)), np.ones(len(word))
+            own = P.owners(length)
+            _, at, n = np.unique(P.mix(P.mix(context * _STEP + word) + own.astype(np.uint64)), return_index=True, return_counts=True)
+            order = np.argsort(at)  # entries of a text stay together, which compresses well
+            at, n = at[order], n[order]
             text, inner = first + own[at], word[at] != _END
             ids = batch.column(2).take(pa.array(np.where(inner, 0, text), mask=inner))
             yield pa.RecordBatch.from_arrays(

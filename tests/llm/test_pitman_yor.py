@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from cumulus.llm.pitman_yor import binomial, pair_scores, score_texts, seat
+from cumulus.llm.pitman_yor import _entries, binomial, pair_scores, score_texts, seat
 
 
 def test_scores(spark):
@@ -46,6 +46,15 @@ def test_every_word_is_a_context_of_its_own(spark):
     assert all(got[1000 + i] > got[2000 + i] + 1 for i in range(50))
 
 
+def test_a_pair_that_most_texts_repeat_is_added_up(spark):
+    rows = [(i, "same words " * 500) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    entries = docs.selectExpr("text", "doc_id as row", "doc_id as id", "true as training").mapInArrow(
+        _entries, "row long, id long, training boolean, context long, word long, n int")
+    assert entries.count() == 40 * 4
+    assert {r.n_tokens for r in score_texts(docs, F.lit(True)).collect()} == {1001}
+
+
 def test_seating_follows_the_restaurant_process():
     rng = np.random.default_rng(0)
     customers, opening = np.full(20000, 12), np.full(20000, 2.0)
