@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cumulus.llm.vectors import matrix, usable
 
-#: Vectors drawn as pivots, by a hash of the vector, and how many of the nearest are kept in order.
+#: Distinct vectors drawn as pivots, by a hash of the vector, and how many of the nearest are kept in order.
 PIVOTS, ORDERED = 256, 32
 #: Share of a block that is ranked by true distance, and the least number of vectors.
 RERANKED, RERANKED_LEAST = 0.2, 500
@@ -81,7 +81,7 @@ def nearest(vectors: DataFrame, asked: Column, k: int = 10, id_col: str = "vec_i
     """
     rows, length = usable(vectors.withColumn("__asked", F.coalesce(asked, F.lit(False))), id_col, vector_col, "__asked")
     rows = rows.dropDuplicates(["id", "vector"])
-    drawn = rows.select("vector").orderBy(F.xxhash64("vector"), "vector").limit(PIVOTS).collect()
+    drawn = rows.select("vector").distinct().orderBy(F.xxhash64("vector"), "vector").limit(PIVOTS).collect()
     pivots = np.array([r.vector for r in drawn], float).reshape(-1, length)
     total = rows.agg(F.count("*"), F.count_if("__asked")).first()
     blocks, parts = 1 + total[0] // BLOCK_VECTORS, 1 + total[1] // BLOCK_QUERIES

@@ -42,6 +42,25 @@ def test_search_finds_most_of_the_nearest(spark):
     assert nearest(table.limit(0), F.lit(True)).count() == 0
 
 
+def recall(spark, data, asked):
+    """Share of the 10 nearest rows, ties by id, that the search finds for some rows."""
+    table = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(data)], "vec_id long, embedding array<double>")
+    found = {(r.query_id, r.vec_id) for r in nearest(table, F.col("vec_id").isin(asked)).collect()}
+    true = set()
+    for q in asked:
+        distance = np.sqrt(((data - data[q]) ** 2).sum(1))
+        distance[q] = np.inf
+        true |= {(q, int(i)) for i in np.lexsort((np.arange(len(data)), distance))[:10]}
+    return len(found & true) / len(true)
+
+
+def test_pivots_differ_when_one_vector_has_many_copies(spark):
+    data = np.random.default_rng(4).standard_normal((3000, 8))
+    table = spark.createDataFrame([(x.tolist(),) for x in data], "vector array<double>")
+    lowest = np.array(table.orderBy(F.xxhash64("vector")).first().vector)
+    assert recall(spark, np.concatenate([data, np.tile(lowest, (300, 1))]), list(range(0, 3000, 100))) > 0.9
+
+
 def test_classes_equal_comparing_all_pairs(spark):
     rows, table = made(spark, np.random.default_rng(2), 1200)
     data = np.array([r[1] for r in rows], float)
