@@ -4,7 +4,8 @@ A vector is represented by the order of its nearest *pivots*.  Every block of
 vectors keeps an inverted file per pivot: the pivot's place in each vector's
 order.  A query adds up how far places differ from its own (the footrule
 distance), and the vectors with the smallest sums are ranked by their true
-distance.
+distance.  Copies of a vector are indexed once, with their smallest ids, so that
+they can't crowd out others.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cumulus.llm import packed as P
 from cumulus.llm.vectors import matrix, usable
 
 #: Distinct vectors drawn as pivots, by a hash of the vector, and how many of the nearest are kept in order.
@@ -36,11 +38,13 @@ def places(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
 
 def _searched(pivots: np.ndarray, k: int) -> Callable:
     def search(vectors: pa.Table, queries: pa.Table) -> pa.RecordBatch:
-        ids, data = vectors.column("id").to_numpy(), matrix(vectors.column("vector").combine_chunks(), pivots.shape[1])
-        wanted, points = queries.column("id").to_numpy(), matrix(queries.column("vector").combine_chunks(), pivots.shape[1])
+        lists, data = vectors.column("ids").combine_chunks(), matrix(vectors.column("vector").combine_chunks(), pivots.shape[1])
+        ids, at = lists.flatten().to_numpy(), np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
+        second = at[:-1] + (np.diff(at) > 1)
+        wanted, points = queries.column("ids").combine_chunks().flatten().to_numpy(), matrix(queries.column("vector").combine_chunks(), pivots.shape[1])
         files, kept = places(data, pivots), min(ORDERED, len(pivots))
         missing = (kept - files).sum(0, dtype=np.int32)
-        n = min(len(ids), max(RERANKED_LEAST, int(RERANKED * len(ids))))
+        n = min(len(data), max(RERANKED_LEAST, int(RERANKED * len(data))))
         found = []
         for query, point, own in zip(wanted, points, places(points, pivots).T):
             footrule = missing.copy()
@@ -48,10 +52,16 @@ def _searched(pivots: np.ndarray, k: int) -> Callable:
                 file = files[pivot]
                 footrule += np.abs(file - own[pivot]) - (kept - file)
             near = np.argpartition(footrule, n - 1)[:n]
-            near = near[ids[near] != query]
+            least = np.where(ids[at[near]] == query, ids[second[near]], ids[at[near]])
+            near, least = near[least != query], least[least != query]
             distance = np.sqrt(((data[near] - point) ** 2).sum(1))
-            best = np.lexsort((ids[near], distance))[:k]
-            found.append((np.full(len(best), query), ids[near[best]], distance[best]))
+            # The k nearest rows are copies of the k nearest vectors, each placed by its smallest id.
+            best = np.lexsort((least, distance))[:k]
+            copies = at[near[best] + 1] - at[near[best]]
+            others, distance = ids[P.ranges(at[near[best]], copies)], np.repeat(distance[best], copies)
+            others, distance = others[others != query], distance[others != query]
+            best = np.lexsort((others, distance))[:k]
+            found.append((np.full(len(best), query), others[best], distance[best]))
         columns = [np.concatenate(x) for x in zip(*found)]
         return pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["query_id", "vec_id", "score"])
 
@@ -80,18 +90,24 @@ def nearest(vectors: DataFrame, asked: Column, k: int = 10, id_col: str = "vec_i
     queries neither.  Rows that repeat an id and vector count once.
     """
     rows, length = usable(vectors.withColumn("__asked", F.coalesce(asked, F.lit(False))), id_col, vector_col, "__asked")
-    rows = rows.dropDuplicates(["id", "vector"])
-    drawn = rows.select("vector").distinct().orderBy(F.xxhash64("vector"), "vector").limit(PIVOTS).collect()
+    rows, repeated = rows.dropDuplicates(["id", "vector"]), rows
+    copies = Window.partitionBy("vector").orderBy("id")
+    # A query's own id may be among a vector's copies, so one more than k are kept.
+    points = rows.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1).groupBy("vector").agg(
+        F.sort_array(F.collect_list("id")).alias("ids"))
+    mark = F.xxhash64("vector")
+    marks = repeated.select(mark.alias("mark")).distinct()
+    lowest = [r.mark for r in marks.orderBy("mark").limit(PIVOTS).collect()]
+    drawn = repeated.where(mark.isin(lowest)).select("vector").distinct().orderBy(mark, "vector").limit(PIVOTS).collect()
     pivots = np.array([r.vector for r in drawn], float).reshape(-1, length)
-    total = rows.agg(F.count("*"), F.count_if("__asked")).first()
-    blocks, parts = 1 + total[0] // BLOCK_VECTORS, 1 + total[1] // BLOCK_QUERIES
-    own = F.pmod(F.xxhash64("id"), F.lit(blocks))
+    blocks, parts = 1 + marks.count() // BLOCK_VECTORS, 1 + repeated.where("__asked").count() // BLOCK_QUERIES
+    own = F.pmod(F.xxhash64("vector", F.lit(1)), F.lit(blocks))
     part = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(parts))
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("other")
-    data = rows.select("id", "vector", F.lit(False).alias("asked"), own.alias("own"), every(parts)).select(
-        "id", "vector", "asked", (F.col("own") * parts + F.col("other")).alias("block"))
-    queries = rows.where("__asked").select("id", "vector", F.lit(True).alias("asked"), part.alias("own"), every(blocks)).select(
-        "id", "vector", "asked", (F.col("other") * parts + F.col("own")).alias("block"))
+    data = points.select("ids", "vector", F.lit(False).alias("asked"), own.alias("own"), every(parts)).select(
+        "ids", "vector", "asked", (F.col("own") * parts + F.col("other")).alias("block"))
+    queries = rows.where("__asked").select(F.array("id").alias("ids"), "vector", F.lit(True).alias("asked"), part.alias("own"), every(blocks)).select(
+        "ids", "vector", "asked", (F.col("other") * parts + F.col("own")).alias("block"))
     found = data.unionByName(queries).repartition("block").mapInArrow(_searched(pivots, k), "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

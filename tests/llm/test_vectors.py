@@ -61,6 +61,17 @@ def test_pivots_differ_when_one_vector_has_many_copies(spark):
     assert recall(spark, np.concatenate([data, np.tile(lowest, (300, 1))]), list(range(0, 3000, 100))) > 0.9
 
 
+def test_copies_of_one_vector_are_found_and_crowd_out_none(spark):
+    rng = np.random.default_rng(5)
+    others = rng.standard_normal((3000, 8))
+    near = others[0] + 0.05 * rng.standard_normal((60, 8))
+    data = rng.permutation(np.concatenate([others, near, np.tile(others[0], (1500, 1))]))
+    copies = np.flatnonzero((data == others[0]).all(1))
+    beside = np.flatnonzero((np.abs(data - others[0]) < 0.3).all(1) & (data != others[0]).any(1))
+    assert recall(spark, data, copies[::100].tolist()) == 1
+    assert recall(spark, data, beside.tolist()) > 0.95
+
+
 def test_classes_equal_comparing_all_pairs(spark):
     rows, table = made(spark, np.random.default_rng(2), 1200)
     data = np.array([r[1] for r in rows], float)
