@@ -1,9 +1,10 @@
 """Near-duplicate embeddings by sorted projection passes.
 
-In every pass vectors are put in lexicographic order of their signs under
-random projections, and each is compared with its next neighbours.  Passes use
-other projections, and their verified pairs are united.  Links are then
-counted within each class.
+In every pass distinct vectors are put in lexicographic order of their signs
+under random projections, and each is compared with its next neighbours.
+Projections start from the mean of a label's vectors, and larger or denser
+labels get more passes.  Passes use other projections, and their verified pairs
+are united, as are copies of a vector.  Links are then counted within each class.
 """
 
 from __future__ import annotations
@@ -19,19 +20,58 @@ from cumulus.llm import packed as P
 from cumulus.llm.components import connected_components, cut
 from cumulus.llm.vectors import matrix, usable
 
+#: Least number of passes, and the neighbours compared in each.
 PASSES, WINDOW = 12, 48
+#: Share of pairs at the limit that all passes may miss, as estimated for evenly spread vectors.
+MISSED = 1e-3
+#: Pairs are taken to be at this cosine from the label's mean at least; in denser labels most links have others beside them.
+CENTRED = 0.9
 #: Vectors compared in one task when links are counted; larger classes are compared block by block.
 BLOCK_VECTORS = 8_000
 
 
-def _hashed(length: int) -> Callable:
+def passes(n: np.ndarray, spread: np.ndarray, least: float) -> np.ndarray:
+    """Passes for labels with ``n`` distinct vectors whose mean squared distance from their mean is ``spread``."""
+    differ = np.arccos(np.clip(1 - (1 - least) / np.maximum(spread, 1e-9), CENTRED, 1)) / np.pi
+    # Two vectors come within a window when they agree in the signs that tell windows apart.
+    together = (1 - differ) ** (1 + np.log2(np.maximum(n / WINDOW, 1)))
+    return np.maximum(PASSES, np.ceil(np.log(MISSED) / np.log1p(-np.minimum(together, 0.999)))).astype(np.int64)
+
+
+def _summed(length: int) -> Callable:
+    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            label, own = np.unique(batch.column("label").to_numpy(), return_inverse=True)
+            sums = np.zeros((len(label), length))
+            np.add.at(sums, own, unit(matrix(batch.column("vector"), length)))
+            yield pa.RecordBatch.from_arrays([pa.array(label), pa.array(np.bincount(own, minlength=len(label))), pa.array(list(sums), pa.list_(pa.float64()))],
+                                             ["label", "n", "total"])
+
+    return total
+
+
+def label_means(points: DataFrame, length: int) -> DataFrame:
+    """(label, n, centre): the number of vectors and the mean of their directions."""
+    sums = points.select("label", "vector").mapInArrow(_summed(length), "label long, n long, total array<double>")
+    means = sums.select("label", "n", F.posexplode("total")).groupBy("label", "pos").agg(
+        F.sum("n").alias("n"), (F.sum("col") / F.sum("n")).alias("mean"))
+    return means.groupBy("label").agg(F.max("n").alias("n"), F.sort_array(F.collect_list(F.struct("pos", "mean"))).getField("mean").alias("centre"))
+
+
+def _hashed(length: int, least: float) -> Callable:
     def signs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        planes = np.random.default_rng(17).standard_normal((length, PASSES * 63))
         weights = 1 << np.arange(62, -1, -1, dtype=np.int64)
         for batch in batches:
-            above = (matrix(batch.column(1), length) @ planes > 0).reshape(-1, PASSES, 63)
-            for k in range(PASSES):
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.full(len(batch), k, np.int32)), pa.array(above[:, k] @ weights)],
+            if not len(batch):
+                continue
+            centre = matrix(batch.column("centre"), length)
+            data = unit(matrix(batch.column("vector"), length)) - centre
+            turns = passes(batch.column("n").to_numpy(), 1 - (centre**2).sum(1), least)
+            for k in range(turns.max()):
+                own = np.flatnonzero(turns > k)
+                above = data[own] @ np.random.default_rng([17, k]).standard_normal((length, 63)) > 0
+                some = batch.select(["id", "vector", "label"]).take(pa.array(own))
+                yield pa.RecordBatch.from_arrays([*some.columns, pa.array(np.full(len(own), k, np.int32)), pa.array(above @ weights)],
                                                  ["id", "vector", "label", "pass", "place"])
 
     return signs
@@ -97,10 +137,14 @@ def similar_vectors(vectors: DataFrame, least: float = 0.98, id_col: str = "vec_
     """
     rows, length = usable(vectors.withColumn("__label", F.xxhash64(label_col)).where(F.col(label_col).isNotNull()), id_col, vector_col, "__label")
     rows = rows.withColumnRenamed("__label", "label").dropDuplicates(["id", "vector", "label"])
-    dealt = rows.mapInArrow(_hashed(length), "id long, vector array<double>, label long, pass int, place long")
+    points = rows.groupBy("label", "vector").agg(F.min("id").alias("id"))
+    placed = points.join(label_means(points, length), "label").select("id", "vector", "label", "n", "centre")
+    dealt = placed.mapInArrow(_hashed(length, least), "id long, vector array<double>, label long, pass int, place long")
     order = ["pass", "label", "place", "id"]
     links = dealt.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_neighbours(length, least), "a long, b long")
-    classes = cut(connected_components(links))
+    copies = rows.join(points.withColumnRenamed("id", "first"), ["label", "vector"]).where("id <> first").select(
+        F.col("id").alias("a"), F.col("first").alias("b"))
+    classes = cut(connected_components(links.unionByName(copies)))
 
     blocks = classes.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_VECTORS).cast("int").alias("blocks"))
     members = rows.join(classes.join(blocks, "component"), F.col("id") == F.col("node")).withColumn(

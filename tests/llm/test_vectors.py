@@ -86,3 +86,13 @@ def test_classes_equal_comparing_all_pairs(spark):
     expected += [(i, 0, i, True) for i in (9000, 9001, 9002, 9003, 9004, 9100)]
     assert sorted(map(tuple, similar_vectors(table).collect())) == expected
     assert similar_vectors(table.limit(0)).count() == 0
+
+
+def test_copies_do_not_keep_near_vectors_apart(spark):
+    """Pairs just above the limit are found although each vector has as many copies as neighbours are compared."""
+    rng = np.random.default_rng(6)
+    x, y = np.linalg.qr(rng.standard_normal((3000, 64, 2)))[0].transpose(2, 0, 1)
+    data = np.concatenate([x, 0.981 * x + np.sqrt(1 - 0.981**2) * y])
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(data)], "i long, embedding array<double>")
+    table = table.selectExpr("explode(transform(sequence(0, 47), c -> c * 6000 + i)) as vec_id", "embedding", "1 as label")
+    assert similar_vectors(table).where("kept").count() == 3000
