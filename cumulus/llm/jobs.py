@@ -5,11 +5,13 @@ Each takes (spark, input folder) and applies one operator to its whole table.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cumulus.llm.infilling import fill_in_middle, restored
 from cumulus.llm.language import identify_language
 from cumulus.llm.ngram_join import similar_documents
 from cumulus.llm.packing import pack_documents
@@ -19,6 +21,7 @@ from cumulus.llm.pivots import nearest
 from cumulus.llm.substrings import remove_repeats
 from cumulus.llm.training_order import checksums, read_training_order, write_training_order
 from cumulus.llm.vector_dedup import similar_vectors
+from cumulus.llm.warc import base32_sha1, read_archive, resolved, write_archive
 from cumulus.session import fresh_work_dir
 
 
@@ -90,3 +93,20 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     source = docs.select("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("source_sha256"), "text")
     encoded = encode_pieces(source, model).withColumn("n_ids", F.size("ids").cast("long"))
     return decode_pieces(encoded, model).select("doc_id", "n_ids", "ids_crc32", (F.sha2("text", 256) == F.col("source_sha256")).alias("same"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to a deduplicated archive and list its records with size and digest of their payloads, as read back."""
+    out = f"{fresh_work_dir(spark, 'archive')}/warc"
+    archive = write_archive(table(spark, folder, "pages"), out, dt.datetime.now(dt.timezone.utc))
+    records = read_archive(spark, out, archive).withColumns({"payload_bytes": F.octet_length("payload"), "payload_digest": base32_sha1(F.col("payload"))})
+    return resolved(records.drop("payload"), "payload_bytes", "payload_digest").select(
+        F.col("id").cast("long").alias("page_id"), F.col("payload_bytes").cast("long").alias("payload_bytes"), "payload_digest",
+        F.col("type").alias("record_type"), F.col("refers_to").cast("long").alias("refers_to"))
+
+
+def infilling_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Rearrange every document for infilling: its units, form and part lengths, and hashes of the output and of the text rebuilt from it."""
+    docs = fill_in_middle(table(spark, folder, "documents").select("doc_id", "text"))
+    return docs.select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
