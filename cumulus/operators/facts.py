@@ -16,6 +16,7 @@ Lags count rows, not days, and fill both absent and NULL predecessors with 0.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -27,6 +28,9 @@ from cumulus.operators.reshape import LOCATION_KEY, SERIES_NAMES, aligned_counts
 # Horizon after which a case not recorded as resolved is presumed recovered.
 RECOVERY_HORIZON_ROWS = 21
 LAG_PERIODS = (1, 7)
+# Rows of a location that one fact row depends on: itself, the longest lag,
+# and the horizon behind the row that lag reaches.
+ROWS_BEHIND = 1 + max(LAG_PERIODS) + RECOVERY_HORIZON_ROWS
 LAGGED_COLUMNS = ("confirmed", "recovered", "deaths", "tested", "active",
                   "tested_is_extrapolated")
 
@@ -99,17 +103,32 @@ def build_fact(series: Mapping[str, DataFrame], dimension: DataFrame, per_code:
     return derive_fact(fact_base(series, dimension, per_code, collapsed))
 
 
-def latest_day(fact: DataFrame, dates: DataFrame | None = None) -> DataFrame:
-    """Fact rows on the greatest date of the whole fact.
+def latest_day(fact: DataFrame) -> DataFrame:
+    """Rows on the greatest date of a whole written fact.
 
     Locations whose last row is earlier are absent.  The greatest date is a
-    one-row aggregate joined back by broadcast.  ``dates`` may give the fact's
-    dates where they are known without building it.
+    one-row aggregate joined back by broadcast.
     """
-    top = (fact if dates is None else dates).agg(F.max("date").alias("__max_date"))
+    top = fact.agg(F.max("date").alias("__max_date"))
     return (fact.join(F.broadcast(top), F.col("date") == F.col("__max_date"), "left_semi"))
 
 
+def days_behind_latest(code_days: DataFrame, rows: int = ROWS_BEHIND) -> list[dt.date]:
+    """The days that fact rows on the latest day depend on, in order; the last one is that day.
+
+    ``code_days`` has one row per (iso_code, date) of the fact.  A location has
+    a row on each day of its code, so these are the last ``rows`` days of every
+    code that reaches the latest day.  At most as many days as the series have
+    come back.
+    """
+    newest_first = Window.partitionBy("iso_code").orderBy(F.col("date").desc())
+    recent = code_days.select("date", F.row_number().over(newest_first).alias("back"),
+                              F.first("date").over(newest_first).alias("last_day")).where(F.col("back") <= rows)
+    found = recent.groupBy("last_day").agg(F.sort_array(F.collect_set("date")).alias("days")).orderBy(
+        F.col("last_day").desc()).first()
+    return found["days"] if found else []
+
+
 def fact_without_tests(series: Mapping[str, DataFrame], dimension: DataFrame,
                        collapsed: Iterable[str] = ()) -> DataFrame:
     """Outer-aligned counts with the dimension, without tests.

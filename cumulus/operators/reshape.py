@@ -23,7 +23,7 @@ series are aligned by one union and one aggregation rather than two joins.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,6 +45,11 @@ def day_columns(df: DataFrame) -> list[tuple[str, dt.date]]:
     return [(c, parse_day_column(c)) for c in df.columns if c not in WIDE_ID_COLUMNS]
 
 
+def only_days(df: DataFrame, days: Collection[dt.date]) -> DataFrame:
+    """The wide table without the columns of other days, which are then never read."""
+    return df.select(*[c for c in df.columns if c in WIDE_ID_COLUMNS], *[c for c, d in day_columns(df) if d in days])
+
+
 def province_key(collapsed: Iterable[str] = ()) -> Column:
     """province_state with NULL as '', and '' for the collapsed countries."""
     collapsed = list(collapsed)

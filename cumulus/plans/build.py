@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cumulus.operators.dimension import ROWS_PER_RANGE, build_dimension
-from cumulus.operators.facts import build_fact, latest_day
+from cumulus.operators.facts import build_fact, days_behind_latest
 from cumulus.operators.feed import estimates_per_code, estimates_per_location, tests_per_code_day
 from cumulus.operators.quality import (ValidationError, lookup_coverage, null_iso3)
 from cumulus.operators.reshape import (SERIES_NAMES, aligned_counts, alignment_failure, day_columns,
-                                       normalize_series, observed_locations, series_alignment)
+                                       normalize_series, observed_locations, only_days, series_alignment)
 from cumulus.sources.tables import RefreshInputs
 
 # Countries whose provinces are summed into one national row before any
@@ -136,11 +136,19 @@ class DashboardBuild:
 
     @cached_property
     def snapshot(self) -> DataFrame:
-        return latest_day(self.fact, self.fact_dates)
+        """Fact rows of the latest day, built from the few day columns they depend on.
+
+        A first small job finds those days from the feed and the dimension.
+        """
+        self.validate()
+        days = days_behind_latest(self.fact_days)
+        recent = {name: only_days(df, set(days)) for name, df in self.inputs.series().items()}
+        fact = build_fact(recent, self.dimension, self.estimates_by_code, self.collapsed)
+        return fact.where(F.col("date") == F.lit(days[-1] if days else None))
 
     @property
-    def fact_dates(self) -> DataFrame:
-        """Dates of the fact, from the feed and the dimension alone.
+    def fact_days(self) -> DataFrame:
+        """(iso_code, date) of the fact, from the feed and the dimension alone.
 
         Every normalized location has a row for every day column, and the
         fact keeps those with a feed row of the location's code.
@@ -148,7 +156,7 @@ class DashboardBuild:
         days = [day for _, day in day_columns(self.inputs.confirmed)]
         codes = self.dimension.select(F.col("iso3").alias("iso_code")).distinct()
         return tests_per_code_day(self.inputs.test_reports).join(codes, "iso_code", "left_semi").where(
-            F.col("date").isin(days)).select("date")
+            F.col("date").isin(days)).select("iso_code", "date")
 
     def with_dimension(self, df: DataFrame, *columns: str) -> DataFrame:
         """Rows of a fact-shaped table with dimension columns attached by lu_id."""

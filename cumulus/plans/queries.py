@@ -113,9 +113,7 @@ def build_daily_fact(spark: SparkSession, folder: str, out_dir: str | None = Non
 def latest_day_snapshot(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Fact rows of the latest day, written as their own table."""
     out = out_dir or fresh_work_dir(spark, "snapshot")
-    b = _build(spark, folder)
-    fact = _written(spark, b.fact, f"{out}/fact")
-    return _written(spark, latest_day(fact), f"{out}/snapshot")
+    return _written(spark, _build(spark, folder).snapshot, f"{out}/snapshot")
 
 
 def build_fact_without_tests(spark: SparkSession, folder: str) -> DataFrame:
