@@ -39,6 +39,8 @@ FACT_COLUMNS = [
     "tested", "tested_reported", "tested_announced", "tested_extrapolated",
     "tested_is_extrapolated", "lag_21_confirmed", "probably_recovered", "active",
 ] + [f"lag_{n}_{c}" for n in LAG_PERIODS for c in LAGGED_COLUMNS]
+FACT_SCHEMA = ", ".join(c + " " + ("string" if c in LOCATION_KEY else "date" if c == "date" else
+                                   "int" if c.endswith("is_extrapolated") else "long") for c in FACT_COLUMNS)
 
 
 def lag_filled(column: str, n: int, window) -> Column:
@@ -129,6 +131,14 @@ def days_behind_latest(code_days: DataFrame, rows: int = ROWS_BEHIND) -> list[dt
     return found["days"] if found else []
 
 
+def days_behind(code_days: DataFrame, first: dt.date) -> set[dt.date]:
+    """The days that fact rows from ``first`` on depend on; at most as many as the series have."""
+    newest_first = Window.partitionBy("iso_code").orderBy(F.col("date").desc())
+    before = code_days.where(F.col("date") < first).withColumn("back", F.row_number().over(newest_first)).where(F.col("back") < ROWS_BEHIND)
+    found = before.select("date").unionByName(code_days.where(F.col("date") >= first).select("date")).distinct()
+    return {r["date"] for r in found.collect()}
+
+
 def fact_without_tests(series: Mapping[str, DataFrame], dimension: DataFrame,
                        collapsed: Iterable[str] = ()) -> DataFrame:
     """Outer-aligned counts with the dimension, without tests.
