@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
+from cumulus.session import checkpoint_root
 
 # Columns of the lookup that pass through to the dimension unchanged.
 LOOKUP_PASSTHROUGH = ["UID", "iso2", "iso3", "code3", "Admin2", "Lat", "Long_",
@@ -21,34 +21,23 @@ LOOKUP_PASSTHROUGH = ["UID", "iso2", "iso3", "code3", "Admin2", "Lat", "Long_",
 DIMENSION_COLUMNS = LOOKUP_PASSTHROUGH + ["province_state", "country_region", "lu_id",
                                           "country_region_map", "country_group"]
 
-# About so many rows are ranked in one window task.
-ROWS_PER_RANGE = 2_000_000
+def positional_ids(df: DataFrame, *order: str, id_col: str = "lu_id") -> DataFrame:
+    """Add ``id_col``: the 0-based position of each row in the order of some columns, nulls first.
 
-
-def positional_ids(df: DataFrame, order_col: str, id_col: str = "lu_id",
-                   rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
-    """Add ``id_col``: the 0-based position of each row ordered by ``order_col``.
-
-    ``order_col`` must be unique and non-null.  The table is cut into value
-    ranges at approximate quantiles, numbered within each range in parallel,
-    and shifted by the number of rows in earlier ranges.
+    The columns together should be unique.  Rows are sorted by ranges of their values, numbered within
+    each range in parallel, and shifted by the number of rows in earlier ranges.
     """
-    n_ranges = -(-df.count() // rows_per_range)
-    probs = [i / n_ranges for i in range(1, n_ranges)]
-    cuts = sorted(set(df.approxQuantile(order_col, probs, 0.001))) if probs else []
-    cut_array = F.array(*[F.lit(c) for c in cuts]).cast(ArrayType(df.schema[order_col].dataType))
-    ranged = df.withColumn(
-        "__range", F.size(F.filter(cut_array, lambda c: c <= F.col(order_col))))
-    sizes = ranged.groupBy("__range").agg(F.count(F.lit(1)).alias("__n"))
-    offsets = sizes.select(
-        "__range",
-        F.coalesce(F.sum("__n").over(Window.orderBy("__range").rowsBetween(
-            Window.unboundedPreceding, -1)), F.lit(0)).alias("__offset"))
-    # At most len(cuts) + 1 rows: a bounded broadcast.
-    w = Window.partitionBy("__range").orderBy(F.col(order_col))
-    return (ranged.join(F.broadcast(offsets), "__range")
-            .withColumn(id_col, (F.row_number().over(w) - 1 + F.col("__offset")).cast("long"))
-            .drop("__range", "__offset"))
+    # The sorted rows are written once: ranges are drawn anew each time they are computed.
+    checkpoint_root(df.sparkSession)
+    rows = df.orderBy(*order).withColumn("__at", F.monotonically_increasing_id()).checkpoint()
+    # Such an id has the number of its range above 33 bits that count the rows in it.
+    ranges = rows.groupBy(F.shiftright("__at", 33).alias("__range")).agg(F.count("*").alias("__n"))
+    before = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranges.select("__range", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
+    # One row per range.
+    return (rows.join(F.broadcast(offsets), F.shiftright("__at", 33) == F.col("__range"))
+            .withColumn(id_col, F.col("__at").bitwiseAND(F.lit((1 << 33) - 1)) + F.col("__offset"))
+            .drop("__at", "__range", "__offset"))
 
 
 def keyed_lookup(lookup: DataFrame) -> DataFrame:
@@ -60,7 +49,7 @@ def keyed_lookup(lookup: DataFrame) -> DataFrame:
 
 
 def build_dimension(lookup: DataFrame, display_names: DataFrame, country_groups: DataFrame,
-                    observed: DataFrame, rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+                    observed: DataFrame) -> DataFrame:
     """Lookup rows whose (country_region, province_state) is observed.
 
     ``observed`` holds the distinct location keys of the normalized series.
@@ -68,7 +57,7 @@ def build_dimension(lookup: DataFrame, display_names: DataFrame, country_groups:
     countries outside every group (and for a NULL iso2).  Display names and
     groups that match nothing add nothing.
     """
-    ids = positional_ids(keyed_lookup(lookup), "UID", rows_per_range=rows_per_range)
+    ids = positional_ids(keyed_lookup(lookup), "UID")
     # Display names and groups are small reference tables; Spark broadcasts
     # them when its size estimate is under the broadcast threshold and falls
     # back to a shuffle join otherwise.
@@ -81,3 +70,15 @@ def build_dimension(lookup: DataFrame, display_names: DataFrame, country_groups:
         *LOOKUP_PASSTHROUGH, "province_state", "country_region", "lu_id",
         F.coalesce(F.col("country_region_map"), F.col("country_region")).alias("country_region_map"),
         F.coalesce(F.col("country_group"), F.lit("")).alias("country_group"))
+
+
+def with_published_ids(dimension: DataFrame, published: DataFrame) -> DataFrame:
+    """The dimension under ids published before, so that facts with those ids stay valid.
+
+    A UID that ``published`` has keeps its lu_id.  New ones get the numbers that
+    follow the greatest published one, in the order of UID.
+    """
+    kept = dimension.drop("lu_id").join(published.select("UID", "lu_id"), "UID", "left")
+    next_id = published.agg(F.coalesce(F.max("lu_id") + 1, F.lit(0)).alias("__next"))
+    new = positional_ids(kept.where("lu_id is null"), "UID").join(F.broadcast(next_id)).withColumn("lu_id", F.col("lu_id") + F.col("__next"))
+    return kept.where("lu_id is not null").select(*DIMENSION_COLUMNS).unionByName(new.select(*DIMENSION_COLUMNS))

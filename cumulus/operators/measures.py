@@ -78,13 +78,19 @@ def measures_at_all_levels(fact: DataFrame, dimension: DataFrame) -> DataFrame:
     """All measures per day for the world, every group, every country and every location.
 
     ``member`` names the slice within its ``level``: '' for the world, the
-    group, the country, or the location's lu_id in digits.
+    group, the country, or the location's lu_id in digits.  A location's sums are its
+    fact row; all wider slices add up the sums of countries, which are far fewer rows.
     """
-    levels = {"world": F.lit(""), "group": F.col("country_group"), "country": F.col("country_region"),
-              "location": F.col("lu_id").cast("string")}
-    rows = fact.join(dimension.select("lu_id", "country_group"), "lu_id").select("*", F.explode(F.array(*[
-        F.struct(F.lit(level).alias("level"), member.alias("member")) for level, member in levels.items()])).alias("slice"))
-    return all_measures(rows.select("*", "slice.level", "slice.member"), ["level", "member", "date"])
+    inputs = list(dict.fromkeys(GROWTH_INPUTS + POSITIVITY_INPUTS))
+    rows = fact.join(dimension.select("lu_id", "country_group"), "lu_id")
+    countries = rows.groupBy("country_group", "country_region", "date").agg(*_sums(inputs))
+    levels = {"world": F.lit(""), "group": F.col("country_group"), "country": F.col("country_region")}
+    slices = F.explode(F.array(*[F.struct(F.lit(level).alias("level"), member.alias("member")) for level, member in levels.items()]))
+    wider = countries.select("*", slices.alias("slice")).groupBy("slice.level", "slice.member", "date").agg(
+        *[F.sum(f"s_{c}").alias(f"s_{c}") for c in inputs])
+    single = rows.select(F.lit("location").alias("level"), F.col("lu_id").cast("string").alias("member"), "date",
+                         *[F.col(c).alias(f"s_{c}") for c in inputs])
+    return wider.unionByName(single).select("level", "member", "date", *_growth_exprs(), *_positivity_exprs())
 
 
 def weekly_incidence(fact: DataFrame, dimension: DataFrame, slice_cols: Sequence[str]) -> DataFrame:

@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cumulus.operators.dimension import ROWS_PER_RANGE, build_dimension
+from cumulus.operators.dimension import build_dimension, with_published_ids
 from cumulus.operators.facts import build_fact, days_behind_latest
 from cumulus.operators.feed import estimates_per_code, estimates_per_location, tests_per_code_day
 from cumulus.operators.quality import (ValidationError, lookup_coverage, null_iso3)
@@ -36,11 +36,12 @@ class DashboardBuild:
 
     def __init__(self, inputs: RefreshInputs, collapsed: Sequence[str] = COLLAPSED_COUNTRIES,
                  expected_null_iso3: int = EXPECTED_NULL_ISO3,
-                 rows_per_range: int = ROWS_PER_RANGE):
+                 published_dimension: DataFrame | None = None):
+        """``published_dimension`` gives known locations the ids they have there."""
         self.inputs = inputs
         self.collapsed = tuple(collapsed)
         self.expected_null_iso3 = expected_null_iso3
-        self.rows_per_range = rows_per_range
+        self.published_dimension = published_dimension
         self._checked: set[str] = set()
 
     # -- normalized series -------------------------------------------------
@@ -66,9 +67,9 @@ class DashboardBuild:
     # -- dimension ---------------------------------------------------------
     @cached_property
     def dimension_unchecked(self) -> DataFrame:
-        return build_dimension(self.inputs.lookup, self.inputs.display_names,
-                               self.inputs.country_groups, self.observed,
-                               rows_per_range=self.rows_per_range)
+        built = build_dimension(self.inputs.lookup, self.inputs.display_names,
+                                self.inputs.country_groups, self.observed)
+        return built if self.published_dimension is None else with_published_ids(built, self.published_dimension)
 
     @property
     def dimension(self) -> DataFrame:

@@ -1,19 +1,21 @@
 """Streaming jobs over the national testing feed.
 
 The feed is read as a file stream with a declared schema, in any order and
-batching.  Each micro-batch is aggregated on its own and merged into a keyed
-table (see :mod:`cumulus.streaming.keyed_table`); the merge is associative,
-so late rows simply update their key.  No state store is needed: the table
-is the state, and the streaming checkpoint records which files were read.
+batching.  Spark keeps each key's running sums in its state store, so a
+micro-batch reads and writes only the keys it touches.  It appends their new
+values to a table (see :mod:`cumulus.streaming.keyed_table`).  Late rows
+update their key like any others; the state has a row per key for good, which
+codes and days bound.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from cumulus.sources.schemas import TEST_REPORTS_SCHEMA
-from cumulus.streaming.keyed_table import merge_batch, read_table
+from cumulus.streaming.keyed_table import append_batch, read_table
 
 
 def feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -24,83 +26,45 @@ def feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | N
     return reader.parquet(source)
 
 
-# -- latest reported total per code --------------------------------------
+def latest_tests(feed: DataFrame) -> DataFrame:
+    """Per iso_code: latest date with tests above 0, greatest total that day, rows with tests."""
+    rows = feed.where(F.col("iso_code").isNotNull() & (F.col("total_tests") > 0))
+    latest = F.max(F.struct(F.to_date("date", "yyyy-MM-dd").alias("day"), "total_tests"))
+    return rows.groupBy("iso_code").agg(latest.alias("latest"), F.count("*").alias("reports")).select(
+        "iso_code", F.col("latest.day").alias("last_report_date"), "latest.total_tests", "reports")
 
-def latest_tests_of(batch: DataFrame) -> DataFrame:
-    """Per iso_code: latest date with tests above 0, greatest total that day, rows."""
-    rows = (batch.where(F.col("iso_code").isNotNull() & (F.col("total_tests") > 0))
-            .withColumn("day", F.to_date("date", "yyyy-MM-dd")))
-    return rows.groupBy("iso_code").agg(
-        F.max(F.struct("day", "total_tests")).alias("latest"),
-        F.count(F.lit(1)).cast("long").alias("reports"))
 
+def tests_by_day(feed: DataFrame) -> DataFrame:
+    """Per iso_code and date: the sum of total_tests, null as 0, and the number of rows."""
+    return feed.where(F.col("iso_code").isNotNull()).groupBy("iso_code", F.to_date("date", "yyyy-MM-dd").alias("date")).agg(
+        F.sum(F.coalesce("total_tests", F.lit(0.0))).alias("tested_reported"), F.count("*").alias("reports"))
 
-def merge_latest(table: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Combine two partial results: the greater (date, total) and summed rows."""
-    part = latest_tests_of(batch)
-    if table is not None:
-        part = table.select("iso_code", F.struct(F.col("last_report_date").alias("day"),
-                                                 "total_tests").alias("latest"),
-                            "reports").unionByName(part)
-    return part.groupBy("iso_code").agg(
-        F.max("latest").alias("latest"), F.sum("reports").cast("long").alias("reports")) \
-        .select("iso_code", F.col("latest.day").alias("last_report_date"),
-                F.col("latest.total_tests").alias("total_tests"), "reports")
 
-
-# -- keyed upsert per code and day ---------------------------------------
-
-def upsert_rows_of(batch: DataFrame) -> DataFrame:
-    rows = (batch.where(F.col("iso_code").isNotNull())
-            .withColumn("day", F.to_date("date", "yyyy-MM-dd")))
-    return rows.groupBy("iso_code", F.col("day").alias("date")).agg(
-        F.sum(F.coalesce(F.col("total_tests"), F.lit(0.0))).alias("tested_reported"),
-        F.count(F.lit(1)).cast("long").alias("reports"))
-
-
-def merge_upsert(table: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Add the batch's sums and counts to the rows of their keys, new keys inserted."""
-    part = upsert_rows_of(batch)
-    if table is not None:
-        part = table.unionByName(part)
-    return part.groupBy("iso_code", "date").agg(
-        F.sum("tested_reported").alias("tested_reported"),
-        F.sum("reports").cast("long").alias("reports"))
-
-
-# -- running the streams ---------------------------------------------------
-
-def start_merge_stream(stream: DataFrame, table: str, checkpoint: str, merge,
-                       trigger: dict | None = None):
-    """Start merging each micro-batch of ``stream`` into ``table``.
+def start_stream(sums: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Start to append the changed rows of a streaming aggregation to ``table``.
 
     ``trigger`` takes the keyword arguments of ``DataStreamWriter.trigger``,
     for example ``{"processingTime": "10 minutes"}`` for a running service;
     the default processes what is available and stops.
     """
-    return (stream.writeStream
-            .foreachBatch(lambda batch, batch_id: merge_batch(batch, batch_id, table, merge))
+    return (sums.writeStream.outputMode("update")
+            .foreachBatch(lambda batch, batch_id: append_batch(batch, batch_id, table))
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True}))
             .start())
 
 
-def run_merge_stream(stream: DataFrame, table: str, checkpoint: str, merge) -> None:
-    """Process everything available, merging each micro-batch into ``table``."""
-    start_merge_stream(stream, table, checkpoint, merge).awaitTermination()
-
-
 def latest_tests_stream(spark: SparkSession, source: str, out_dir: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Each code's latest reported cumulative test count; returns the table."""
-    run_merge_stream(feed_stream(spark, source, max_files_per_trigger),
-                     f"{out_dir}/table", f"{out_dir}/checkpoint", merge_latest)
-    return read_table(spark, f"{out_dir}/table")
+    start_stream(latest_tests(feed_stream(spark, source, max_files_per_trigger)),
+                 f"{out_dir}/table", f"{out_dir}/checkpoint").awaitTermination()
+    return read_table(spark, f"{out_dir}/table", "iso_code")
 
 
 def upsert_stream(spark: SparkSession, source: str, out_dir: str,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """The feed merged into a table keyed by (iso_code, date); returns the table."""
-    run_merge_stream(feed_stream(spark, source, max_files_per_trigger),
-                     f"{out_dir}/table", f"{out_dir}/checkpoint", merge_upsert)
-    return read_table(spark, f"{out_dir}/table")
+    start_stream(tests_by_day(feed_stream(spark, source, max_files_per_trigger)),
+                 f"{out_dir}/table", f"{out_dir}/checkpoint").awaitTermination()
+    return read_table(spark, f"{out_dir}/table", "iso_code", "date")

@@ -1,68 +1,24 @@
-"""A keyed table that streaming micro-batches merge into, surviving restarts.
+"""A keyed table that streaming micro-batches append to, surviving restarts.
 
-Each micro-batch writes a complete new version of the table, computed from
-the previous version and the batch, then records the version in a small log.
-Readers take the highest logged version.  A batch that is replayed after a
-restart (Structured Streaming replays the last uncommitted batch with the
-same id) is skipped if it is in the log, else it rebuilds its version from the
-version before it, so it neither loses nor double counts rows.  Only a missing
-log means a new table; a log that can't be read is an error.
-
-Layout::
-
-    <table>/version=<batch id>/   parquet, one complete version
-    <table>/_log/                 parquet rows (version), appended after each write
+Each micro-batch appends the full new values of the keys it touched, with its
+number.  The last batch of a key has its current values.  After a restart
+Structured Streaming repeats the last unfinished batch under the same number
+and from the same state, so rows appended twice are the same and count once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cumulus.session import path_exists
-
-Merge = Callable[[DataFrame, DataFrame], DataFrame]
-
-
-def _log_path(table: str) -> str:
-    return f"{table.rstrip('/')}/_log"
-
-
-def latest_version(spark: SparkSession, table: str, before: int | None = None) -> int | None:
-    """Highest committed version (optionally below ``before``), or None."""
-    if not path_exists(spark, _log_path(table)):
-        return None
-    log = spark.read.parquet(_log_path(table))
-    if before is not None:
-        log = log.where(F.col("version") < before)
-    row = log.agg(F.max("version").alias("v")).first()
-    return None if row is None or row["v"] is None else int(row["v"])
-
-
-def read_table(spark: SparkSession, table: str) -> DataFrame:
-    """The current version of the table."""
-    v = latest_version(spark, table)
-    if v is None:
-        raise FileNotFoundError(f"no committed version of {table}")
-    return spark.read.parquet(f"{table.rstrip('/')}/version={v}")
 
+def append_batch(batch: DataFrame, batch_id: int, table: str) -> None:
+    """Append the new values of a batch's keys."""
+    batch.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("append").parquet(table)
 
-def merge_batch(batch: DataFrame, batch_id: int, table: str, merge: Merge) -> None:
-    """Write version ``batch_id`` = merge(previous version, batch), then log it.
 
-    A batch that is in the log is merged already and stays as it is.
-    """
-    spark = batch.sparkSession
-    merged_last = latest_version(spark, table)
-    if merged_last is not None and merged_last >= batch_id:
-        return
-    prev_v = latest_version(spark, table, before=batch_id)
-    if prev_v is None:
-        merged = merge(None, batch)
-    else:
-        merged = merge(spark.read.parquet(f"{table.rstrip('/')}/version={prev_v}"), batch)
-    merged.write.mode("overwrite").parquet(f"{table.rstrip('/')}/version={batch_id}")
-    spark.createDataFrame([(int(batch_id),)], "version long") \
-        .write.mode("append").parquet(_log_path(table))
+def read_table(spark: SparkSession, table: str, *keys: str) -> DataFrame:
+    """The current values of every key."""
+    rows = spark.read.parquet(table)
+    values = [c for c in rows.columns if c not in (*keys, "batch")]
+    return rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("current")).select(*keys, "current.*")

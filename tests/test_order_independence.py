@@ -17,6 +17,6 @@ def test_fact_independent_of_input_order(spark, sf0001):
                               inputs.country_groups, inputs.display_names,
                               scramble(inputs.test_reports, 5))
     a = DashboardBuild(inputs).fact
-    b = DashboardBuild(scrambled, rows_per_range=7).fact
+    b = DashboardBuild(scrambled).fact
     assert a.exceptAll(b).count() == 0
     assert b.exceptAll(a).count() == 0

@@ -14,7 +14,7 @@ from cumulus.plans.build import DashboardBuild
 from cumulus.plans.publish import current_attempt, export_tsv, publish, read_published, read_tsv
 from cumulus.sources.tables import RefreshInputs
 from cumulus.streaming.feed import latest_tests_stream, upsert_stream
-from cumulus.streaming.keyed_table import merge_batch, read_table
+from cumulus.streaming.keyed_table import append_batch, read_table
 
 from compare import rows_of
 
@@ -70,22 +70,12 @@ def test_stopped_rerun_keeps_published_tables(spark, scratch, stopped_at):
     assert read_published(spark, out, "fact").count() == 2  # published last, though its run time is earlier
 
 
-def test_damaged_log_is_an_error(spark, scratch):
+def test_repeated_batch_counts_once(spark, scratch):
     table = os.path.join(scratch, "keyed")
-    merge = lambda old, new: new if old is None else old.unionByName(new)
-    merge_batch(spark.range(3), 0, table, merge)
-    merge_batch(spark.range(3), 0, table, merge)  # replayed
-    merge_batch(spark.range(4), 1, table, merge)
-    assert read_table(spark, table).count() == 7
-    log = os.path.join(table, "_log")
-    for name in os.listdir(log):
-        if name.endswith(".parquet"):
-            with open(os.path.join(log, name), "wb") as file:
-                file.write(b"damaged")
-        elif name.endswith(".crc"):
-            os.remove(os.path.join(log, name))
-    with pytest.raises(Exception):
-        merge_batch(spark.range(5), 2, table, merge)
+    append_batch(spark.range(3).withColumn("n", F.lit(1)), 0, table)
+    for _ in range(2):  # the second time as after a stop
+        append_batch(spark.range(2, 5).withColumn("n", F.lit(2)), 1, table)
+    assert sorted(map(tuple, read_table(spark, table, "id").collect())) == [(0, 1), (1, 1), (2, 2), (3, 2), (4, 2)]
 
 
 def test_extract_keeps_special_characters(spark, scratch):
@@ -146,6 +136,9 @@ def test_stream_upsert_survives_restart(spark, sf0001, scratch):
             .groupBy("iso_code", F.to_date("date").alias("date"))
             .agg(F.sum(F.coalesce("total_tests", F.lit(0.0))).alias("tested_reported"),
                  F.count(F.lit(1)).alias("reports")))
+    # Batches after the first wrote only the keys that their files hold.
+    written = spark.read.parquet(os.path.join(out, "table")).groupBy("batch").count().collect()
+    assert len(written) == 6 and sum(r["count"] for r in written) < 2 * got.count()
     cols = ["iso_code", "date", "tested_reported", "reports"]
     assert rows_of(got.toPandas(), cols) == rows_of(want.toPandas(), cols)
 

@@ -4,9 +4,10 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from cumulus.operators.dimension import positional_ids
+from cumulus.operators.dimension import DIMENSION_COLUMNS, positional_ids, with_published_ids
 from cumulus.operators.quality import ValidationError
 from cumulus.operators.reshape import normalize_series, series_alignment, unpivot_rows
 from cumulus.plans import queries as Q
@@ -60,12 +61,22 @@ def test_alignment_reports_missing_locations_and_days(spark):
     }
 
 
-def test_positional_ids_split_into_ranges_match_one_window(spark):
-    df = spark.range(0, 5000).select((F.col("id") * 7919 % 100003).alias("UID"))
-    one = {r.UID: r.lu_id for r in positional_ids(df, "UID").collect()}
-    split = {r.UID: r.lu_id for r in positional_ids(df, "UID", rows_per_range=600).collect()}
-    assert one == split
-    assert sorted(one.values()) == list(range(5000))
+def test_ids_follow_several_columns_of_any_type(spark):
+    """Ids equal those of one window, with ties in the first column and nulls."""
+    df = spark.range(0, 3000, numPartitions=7).select(
+        F.when(F.col("id") % 50 > 0, F.format_string("n%d", F.col("id") * 7919 % 13)).alias("name"), (F.col("id") * 31 % 3001).alias("UID"))
+    expected = df.withColumn("lu_id", (F.row_number().over(Window.orderBy("name", "UID")) - 1).cast("long"))
+    assert sorted(positional_ids(df, "name", "UID").collect(), key=str) == sorted(expected.collect(), key=str)
+    assert positional_ids(df.where("false"), "UID").count() == 0
+
+
+def test_published_ids_stay(spark):
+    dim = spark.createDataFrame([(u, i) for i, u in enumerate([3, 5, 8, 9])], "UID long, lu_id long").select(
+        *[F.col(c) if c in ("UID", "lu_id") else F.lit(None).cast("string").alias(c) for c in DIMENSION_COLUMNS])
+    published = spark.createDataFrame([(5, 0), (9, 4), (10, 6)], "UID long, lu_id long")
+    extended = with_published_ids(dim, published)
+    assert {r.UID: r.lu_id for r in extended.collect()} == {5: 0, 9: 4, 3: 7, 8: 8}
+    assert {r.UID: r.lu_id for r in with_published_ids(dim, extended).collect()} == {5: 0, 9: 4, 3: 7, 8: 8}
 
 
 def test_dimension_ids_survive_repartitioning(spark, sf001):
@@ -75,7 +86,7 @@ def test_dimension_ids_survive_repartitioning(spark, sf001):
     shuffled = RefreshInputs(inputs.confirmed.repartition(5), inputs.recovered, inputs.deaths,
                              inputs.lookup.repartition(7), inputs.country_groups,
                              inputs.display_names, inputs.test_reports)
-    c = {r.UID: r.lu_id for r in DashboardBuild(shuffled, rows_per_range=50).dimension.collect()}
+    c = {r.UID: r.lu_id for r in DashboardBuild(shuffled).dimension.collect()}
     assert a == c
 
 
