@@ -35,14 +35,17 @@ class DashboardBuild:
     """Lazily built tables of one refresh over a set of inputs."""
 
     def __init__(self, inputs: RefreshInputs, collapsed: Sequence[str] = COLLAPSED_COUNTRIES,
-                 expected_null_iso3: int = EXPECTED_NULL_ISO3,
+                 expected_null_iso3: int | None = EXPECTED_NULL_ISO3,
                  published_dimension: DataFrame | None = None):
-        """``published_dimension`` gives known locations the ids they have there."""
+        """``published_dimension`` gives known locations the ids they have there.
+
+        With ``expected_null_iso3`` None any number of locations may lack a code.
+        """
         self.inputs = inputs
         self.collapsed = tuple(collapsed)
         self.expected_null_iso3 = expected_null_iso3
         self.published_dimension = published_dimension
-        self._checked: set[str] = set()
+        self._checked: set[str] = {"null_iso3"} if expected_null_iso3 is None else set()
 
     # -- normalized series -------------------------------------------------
     def normalized(self, name: str, collapsed: Sequence[str] | None = None) -> DataFrame:

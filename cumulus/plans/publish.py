@@ -19,7 +19,10 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from cumulus.session import path_exists
+from cumulus.session import path_exists, remove_folder
+
+#: Attempts that this process wrote; it removes no others.
+_written_here: set[str] = set()
 
 
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
@@ -108,6 +111,7 @@ def publish(spark: SparkSession, tables: dict, out_dir: str, run_ts: dt.datetime
     describes exactly the published rows.
     """
     out, attempt = out_dir.rstrip("/"), uuid.uuid4().hex
+    _written_here.add(attempt)
     written: dict[str, DataFrame] = {}
     for name, df in tables.items():
         if callable(df):
@@ -132,3 +136,36 @@ def read_published(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     if attempt is None:
         raise FileNotFoundError(f"nothing published below {out_dir}")
     return spark.read.parquet(f"{out_dir.rstrip('/')}/attempt={attempt}/{name}")
+
+
+def versions(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Published versions that are still there, one row per table: manifest rows, ``attempt``, ``first_published`` and ``is_current``."""
+    out, current = out_dir.rstrip("/"), current_attempt(spark, out_dir)
+    rows = spark.read.parquet(f"{out}/manifests")
+    there = [r["attempt"] for r in rows.select("attempt").distinct().collect() if path_exists(spark, f"{out}/attempt={r['attempt']}")]
+    return rows.where(F.col("attempt").isin(there)).groupBy("attempt", "table_name", "row_count", "refreshed_at").agg(
+        F.min("published_at").alias("first_published")).withColumn("is_current", F.col("attempt") == current)
+
+
+def make_current(spark: SparkSession, out_dir: str, attempt: str) -> None:
+    """Put readers back on an earlier version, with all its tables at once."""
+    rows = versions(spark, out_dir).where(F.col("attempt") == attempt)
+    if rows.isEmpty():
+        raise ValueError(f"no version {attempt} below {out_dir}")
+    _record(rows.select("table_name", "row_count", "refreshed_at"), out_dir.rstrip("/"), attempt)
+
+
+def keep_newest(spark: SparkSession, out_dir: str, keep: int = 2) -> list[str]:
+    """Remove all versions but the ``keep`` newest and the current one.
+
+    Only folders that this process wrote are removed; those of earlier runs are
+    returned for their owner to remove.
+    """
+    if keep < 2:
+        raise ValueError("keep at least two versions, or there is none to return to")
+    found = versions(spark, out_dir).select("attempt", "first_published", "is_current").distinct().orderBy(F.col("first_published").desc()).collect()
+    old = [r["attempt"] for r in found[keep:] if not r["is_current"]]
+    for attempt in old:
+        if attempt in _written_here:
+            remove_folder(spark, f"{out_dir.rstrip('/')}/attempt={attempt}")
+    return [f"{out_dir.rstrip('/')}/attempt={a}" for a in old if a not in _written_here]

@@ -16,14 +16,16 @@ from pyspark.sql import functions as F
 
 from cumulus.operators import measures as M
 from cumulus.operators import quality as Q
+from cumulus.operators import review as R
 from cumulus.operators.facts import build_fact, fact_without_tests, latest_day
 from cumulus.operators.feed import (coded_locations, compare_cases, estimates_per_code, estimates_per_location,
-                                    forward_filled_feed, reconcile, unmatched_keys)
+                                    forward_filled_feed, reconcile, tests_per_code_day, unmatched_keys)
 from cumulus.operators.gapfill import geometric_interior, relative_change
 from cumulus.operators.joins import keyed_update
 from cumulus.operators.reshape import (LOCATION_KEY, SERIES_NAMES, source_rows_per_location, spread,
-                                       unpivot_rows)
+                                       day_columns, unpivot_rows)
 from cumulus.plans.build import DashboardBuild
+from cumulus.plans.quarantine import location_faults, sound_build, with_reasons
 from cumulus.plans.publish import export_tsv, manifest, publish, publish_extracts, read_published
 from cumulus.session import fresh_work_dir
 from cumulus.sources.tables import RefreshInputs
@@ -158,6 +160,53 @@ def publish_refresh(spark: SparkSession, b: DashboardBuild, out_dir: str, run_ts
                            "snapshot": lambda written: latest_day(written["fact"])} | more, out_dir, run_ts)
 
 
+def refresh_with_quarantine(spark: SparkSession, folder: str, out_dir: str | None = None,
+                            run_ts: dt.datetime | None = None) -> DataFrame:
+    """Publish the sound locations and set faulty ones aside, with reasons; lists every location and its fact rows."""
+    out, b = out_dir or fresh_work_dir(spark, "quarantine"), _build(spark, folder)
+    faults = location_faults(b.inputs, b.collapsed).checkpoint()
+    publish_refresh(spark, sound_build(b, faults), out, run_ts or _now(), set_aside=lambda written: with_reasons(faults))
+    rows = read_published(spark, out, "fact").groupBy(*LOCATION_KEY).agg(F.count("*").alias("fact_rows"))
+    return faults.join(rows, LOCATION_KEY, "left").fillna(0, ["fact_rows"])
+
+
+def backfill_month_end_snapshots(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The snapshot of each month's end from what was known by then, written as one table.
+
+    A later run writes its months anew; readers take the newest run of each month.
+    """
+    out, b = out_dir or fresh_work_dir(spark, "month-ends"), _build(spark, folder)
+    days = [day for _, day in day_columns(b.inputs.confirmed)]
+    codes = b.dimension.select(F.col("iso3").alias("iso_code")).distinct()
+    per_day = tests_per_code_day(b.inputs.test_reports).join(codes, "iso_code", "left_semi")
+    fact = _written(spark, b.with_dimension(b.fact, "iso3"), f"{fresh_work_dir(spark, 'month-ends-fact')}/fact")
+    found = R.snapshots_as_of(fact, per_day, R.month_ends(min(days), max(days)))
+    found.write.partitionBy("as_of").parquet(f"{out}/run=at-{dt.datetime.now():%Y%m%d%H%M%S%f}")
+    rows = spark.read.parquet(out)
+    newest = rows.groupBy("as_of").agg(F.max("run").alias("run"))
+    return rows.join(F.broadcast(newest), ["as_of", "run"], "left_semi").select(found.columns)
+
+
+def backtest_test_estimates(spark: SparkSession, folder: str, first: dt.date = dt.date(2020, 3, 31),
+                            last: dt.date = dt.date(2021, 5, 31)) -> DataFrame:
+    """How far test estimates made at each month's end were from what was reported in the four weeks after."""
+    b = _build(spark, folder)
+    codes = b.dimension.select(F.col("iso3").alias("iso_code")).distinct()
+    per_day = tests_per_code_day(b.inputs.test_reports).join(codes, "iso_code", "left_semi")
+    return R.backtest_estimates(per_day, R.month_ends(first, last))
+
+
+def allocate_national_tests(spark: SparkSession, folder: str) -> DataFrame:
+    """Each country's tests shared among its locations by residents, and positivity on that share."""
+    b = _build(spark, folder)
+    return R.allocate_tests(b.with_dimension(b.fact, "iso3", "Population"))
+
+
+def calibrate_recovery_horizon(spark: SparkSession, folder: str) -> DataFrame:
+    """Per country, the number of rows after which counting cases as over matches its reported recoveries best."""
+    return R.calibrate_horizon(_build(spark, folder).fact)
+
+
 def publish_dashboard_measures(spark: SparkSession, folder: str, out_dir: str | None = None,
                                run_ts: dt.datetime | None = None) -> DataFrame:
     """Refresh, and publish every measure at all levels and days, taken from the published tables."""
