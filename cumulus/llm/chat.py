@@ -13,19 +13,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 OPEN, END = "### ", "\n</turn>\n"
-#: The template's marks inside a text: these strings, after any number of backslashes.
-MARKS = r"(\\*)(###|</turn>)"
+#: The template's marks inside a text: these strings, after a whole run of backslashes, which is tried once.
+MARKS = r"(\\*+)(###|</turn>)"
 _TURNS = "array<struct<role:string,text:string>>"
 
 
 def escaped(text: Column) -> Column:
     """One more backslash before every mark."""
-    return F.regexp_replace(text, MARKS, r"\\$1$2")
+    return F.regexp_replace(text, r"(?<!\\)" + MARKS, r"\\$1$2")
 
 
 def unescaped(text: Column) -> Column:
     """One backslash less before every mark that has one."""
-    return F.regexp_replace(text, r"\\" + MARKS, "$1$2")
+    return F.regexp_replace(text, r"(?<!\\)\\" + MARKS, "$1$2")
 
 
 def header(role: Column) -> Column:

@@ -3,7 +3,9 @@
 import hashlib
 import random
 
-from cumulus.llm.chat import digests, format_conversations
+from pyspark.sql import functions as F
+
+from cumulus.llm.chat import digests, escaped, format_conversations, unescaped
 
 PARTS = ["###", "### assistant: ", "</turn>", "\n</turn>\n", "\\", "\\\\", "#", "</turn", ">", "\n", "$1", "%3A", "%", ":", "é🙂", "ok", " "]
 
@@ -28,3 +30,11 @@ def test_round_trip(spark):
     assert format_conversations(table.limit(0)).count() == 0
     plain = formatted.where("conv_id is null").first()
     assert plain.formatted == "### assistant: no id\n</turn>\n" and [tuple(s) for s in plain.loss_spans] == [(15, 5)]
+
+
+def test_long_runs_of_backslashes_take_no_longer(spark):
+    """Made-up texts of a million backslashes, with and without a mark behind them."""
+    texts = ["\\" * 1_000_000, "\\" * 1_000_000 + "###", "a\\###\\\\</turn>###"]
+    row = spark.createDataFrame([(t,) for t in texts], "text string").select(F.col("text"), escaped(F.col("text")).alias("safe"))
+    assert [len(r.safe) - len(r.text) for r in row.collect()] == [0, 1, 3]
+    assert row.where(unescaped(F.col("safe")) == F.col("text")).count() == 3
