@@ -8,6 +8,7 @@ looks the others up.
 from __future__ import annotations
 
 import base64
+import re
 import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
@@ -21,6 +22,8 @@ from cumulus.llm import packed as P
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: White space as the pattern's ``\s`` has it.
 WHITE_SPACE = (*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
+#: Stands for the end of a text; its id follows all ranks.  Like the tokenizer, the encoder takes it for that id in texts, too.
+END = "<|endoftext|>"
 SUFFIXES = ("s", "t", "re", "ve", "m", "ll", "d")
 #: Distinct pre-tokens that a worker remembers before it starts afresh.
 REMEMBERED = 400_000
@@ -64,7 +67,7 @@ def starts(chars: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 class TokenIds:
-    """Encoder for the ranks in a ``.tiktoken`` file; special tokens' strings are ordinary text."""
+    """Encoder for the ranks in a ``.tiktoken`` file."""
 
     def __init__(self, ranks: bytes):
         import tiktoken
@@ -72,8 +75,19 @@ class TokenIds:
         pairs = (line.split() for line in ranks.splitlines() if line)
         self.encoding = tiktoken.Encoding("byte-pair", pat_str=PATTERN, special_tokens={},
                                           mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
+        self.end = self.encoding.n_vocab
         self.known: dict[int, bytes] = {}
 
+    def _begins(self, text: str, chars: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Where the pre-tokens begin; an end token is one, and parts its text in two."""
+        at = np.array([m.start() for m in re.finditer(re.escape(END), text)], np.int64)
+        at = at[np.searchsorted(offsets, at, "right") == np.searchsorted(offsets, at + len(END), "left")]
+        if not len(at):
+            return starts(chars, offsets)
+        begin = starts(chars, np.unique(np.concatenate([offsets, at, at + len(END)])))
+        last = np.searchsorted(at, begin, "right") - 1
+        return begin[(last < 0) | (begin == at[last]) | (begin >= at[last] + len(END))]
+
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, laid end to end, and the number of ids of each text."""
         text = data.tobytes().decode()
@@ -82,7 +96,7 @@ class TokenIds:
             return np.zeros(0, np.uint32), np.zeros(len(offsets) - 1, np.int64)
         before = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
         offsets = before[offsets]
-        begin = starts(chars, offsets)
+        begin = self._begins(text, chars, offsets)
         end = np.append(begin[1:], len(chars))
         sums = np.zeros(len(chars) + 1, np.uint64)
         np.cumsum((chars.astype(np.uint64) + np.uint64(1)) * P.powers(len(chars))[0][: len(chars)], out=sums[1:])
@@ -93,7 +107,8 @@ class TokenIds:
         for key, a, b in zip(keys, begin[first].tolist(), end[first].tolist()):
             ids = self.known.get(key)
             if ids is None:
-                ids = self.known[key] = np.array(self.encoding.encode_ordinary(text[a:b]), np.uint32).tobytes()
+                own = [self.end] if text[a:b] == END else self.encoding.encode_ordinary(text[a:b])
+                ids = self.known[key] = np.array(own, np.uint32).tobytes()
             found.append(ids)
         length = np.fromiter(map(len, found), np.int64, len(found)) // 4
         ids = np.frombuffer(b"".join(found), np.uint32)
