@@ -8,8 +8,8 @@ reader finds any slot by arithmetic and can resume there.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cumulus.llm import packed as P
-from cumulus.llm.token_ids import documents_with_end, read_ranks
+from cumulus.llm.token_ids import documents_with_end, encoder, read_ranks
 
 LENGTH, SHARD_RECORDS = 2048, 4096
 ROUNDS = 4
@@ -46,16 +46,18 @@ def slots(numbers: np.ndarray, total: int, key: int) -> np.ndarray:
 
 
 def _sequences(batches: Iterator[pa.RecordBatch], ranks: bytes, length: int) -> Iterator[np.ndarray]:
-    """A task's documents end to end, cut into records; the last one is filled up with the end id 0."""
-    rest = np.zeros(0, KIND)
+    """A task's documents end to end, cut into records; the last one is filled up with the end token."""
+    rest, end = np.zeros(0, KIND), encoder(ranks).end
+    if end > np.iinfo(KIND).max:
+        raise ValueError(f"ids up to {end} don't fit in 16 bits")
     for batch in batches:
-        for _, ids, _ in documents_with_end(batch.column(0), ranks):
+        for _, ids, _ in documents_with_end(batch.column(0), ranks, end):
             rest = np.concatenate([rest, ids.astype(KIND)])
             whole = len(rest) // length * length
             yield rest[:whole].reshape(-1, length)
             rest = rest[whole:]
     if len(rest):
-        yield np.append(rest, np.zeros(length - len(rest), KIND)).reshape(1, length)
+        yield np.append(rest, np.full(length - len(rest), end, KIND)).reshape(1, length)
 
 
 def _counted(ranks: bytes, length: int) -> Callable:
@@ -66,60 +68,66 @@ def _counted(ranks: bytes, length: int) -> Callable:
     return count
 
 
-def _placed(ranks: bytes, length: int, first: dict[int, int], total: int, key: int) -> Callable:
+def _placed(ranks: bytes, length: int, numbers: dict[int, range], total: int, key: int) -> Callable:
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = first.get(TaskContext.get().partitionId(), 0)
+        own = numbers.get(TaskContext.get().partitionId(), range(0))
+        number = own.start
         for found in _sequences(batches, ranks, length):
             slot = slots(np.arange(number, number + len(found)), total, key)
             number += len(found)
             yield pa.RecordBatch.from_arrays([pa.array(slot), pa.array([x.tobytes() for x in found], pa.binary())], ["slot", "record"])
+        if number != own.stop:
+            raise ValueError("a task holds other documents than when its records were numbered")
 
     return place
 
 
+@contextmanager
+def _same_splits(spark: SparkSession) -> Iterator[None]:
+    """Split files alike however many cores there are at the moment."""
+    setting = "spark.sql.files.minPartitionNum"
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, before or str(spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(setting)
+
+
 def write_training_order(docs: DataFrame, folder: str, ranks_path: str, key: int = 0, text_col: str = "text",
                          length: int = LENGTH) -> int:
     """Write the ids of all documents to ``folder``; returns the number of records.
 
-    Each document's ids are followed by the end id 0.  ``docs`` must come from
-    files: its tasks are read twice, first to number their records, and must
-    hold the same rows both times.  A null or empty text is an end id; an
+    Each document's ids are followed by the vocabulary's end token.  ``docs`` must come from
+    files: its tasks are read twice, first to number their records.  A task that then holds
+    other documents fails, and nothing is written.  A null or empty text is an end token; an
     empty table writes no record.  The vocabulary must have at most 65,536 ids.
     """
     ranks, texts = read_ranks(ranks_path), docs.select(text_col)
-    counts = sorted((r.task, r.n) for r in texts.mapInArrow(_counted(ranks, length), "task long, n long").collect())
-    ends = np.cumsum([0, *(n for _, n in counts)]).tolist()
-    first, total = {task: at for (task, _), at in zip(counts, ends)}, ends[-1]
-    placed = texts.mapInArrow(_placed(ranks, length, first, total, key), "slot long, record binary")
-    shard = F.format_string("%08d", F.floor(F.col("slot") / SHARD_RECORDS))
-    (placed.withColumn("shard", shard).repartition("shard").sortWithinPartitions("shard", "slot")
-     .select("shard", F.col("record").cast("string").alias("value")).write.partitionBy("shard").text(folder))
+    with _same_splits(docs.sparkSession):
+        counts = sorted((r.task, r.n) for r in texts.mapInArrow(_counted(ranks, length), "task long, n long").collect())
+        ends = np.cumsum([0, *(n for _, n in counts)]).tolist()
+        numbers, total = {task: range(at, at + n) for (task, n), at in zip(counts, ends)}, ends[-1]
+        placed = texts.mapInArrow(_placed(ranks, length, numbers, total, key), "slot long, record binary")
+        shard = F.floor(F.col("slot") / SHARD_RECORDS)
+        (placed.withColumn("shard", shard).repartition("shard").sortWithinPartitions("shard", "slot")
+         .select("shard", F.col("record").cast("string").alias("value")).write.partitionBy("shard").text(folder))
     return total
 
 
 def read_training_order(spark: SparkSession, folder: str, start: int = 0, length: int = LENGTH) -> DataFrame:
     """(slot, record) from slot ``start`` on; earlier shards are not opened."""
     stride = length * KIND.itemsize + 1
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for shard, content in zip(*(c.to_pylist() for c in batch.columns)):
-                slot = np.arange(len(content) // stride) + int(shard) * SHARD_RECORDS
-                some = np.flatnonzero(slot >= start)
-                yield pa.RecordBatch.from_arrays([pa.array(slot[some]), pa.array([content[k * stride : (k + 1) * stride - 1] for k in some], pa.binary())],
-                                                 ["slot", "record"])
-
-    files = spark.read.format("binaryFile").schema(
-        "path string, modificationTime timestamp, length long, content binary, shard string").load(folder)
-    return files.where(F.col("shard") >= f"{start // SHARD_RECORDS:08d}").select("shard", "content").mapInArrow(cut, "slot long, record binary")
+    files = spark.read.format("binaryFile").load(folder)
+    if "shard" not in files.columns:  # an empty table has none
+        return spark.createDataFrame([], "slot long, record binary")
+    places = F.sequence(F.lit(0), (F.col("length") / stride).cast("int") - 1)
+    records = files.where(F.col("shard") >= start // SHARD_RECORDS).select("shard", "content", F.explode(places).alias("k"))
+    slot = F.col("shard").cast("long") * SHARD_RECORDS + F.col("k")
+    return records.select(slot.alias("slot"), F.substring("content", F.col("k") * stride + 1, F.lit(stride - 1)).alias("record")).where(F.col("slot") >= start)
 
 
 def checksums(records: DataFrame) -> DataFrame:
     """Slot, number of ids and CRC-32 of every record."""
-    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data = batch.column(1).to_pylist()
-            yield pa.RecordBatch.from_pydict({"slot": batch.column(0), "n_ids": pa.array([len(x) // KIND.itemsize for x in data], pa.int64()),
-                                              "ids_crc32": pa.array([zlib.crc32(x) for x in data], pa.int64())})
-
-    return records.mapInArrow(sums, "slot long, n_ids long, ids_crc32 long")
+    return records.select("slot", (F.octet_length("record") / KIND.itemsize).cast("long").alias("n_ids"), F.crc32("record").alias("ids_crc32"))

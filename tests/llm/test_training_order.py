@@ -4,6 +4,7 @@ import os
 import random
 
 import numpy as np
+import pytest
 
 from cumulus.llm import training_order as T
 
@@ -32,17 +33,49 @@ def test_written_records_hold_all_ids(spark, tmp_path, monkeypatch):
     ordered = np.concatenate([got[s] for s in T.slots(np.arange(total), total, 3)]).tolist()
     found = sorted(" ".join(map(str, x)) for x in split_at_end(ordered))
     expected = [" ".join(map(str, tokenizer.encode(t or "").ids)) for t in texts]
-    filled = len(found) - len(expected)  # end ids that fill up a task's last record
+    filled = len(found) - len(expected)  # end tokens that fill up a task's last record
     assert found == sorted(expected + [""] * filled) and 0 <= filled < 3 * 32
     later = T.read_training_order(spark, f"{tmp_path}/out", start=77, length=32).select("slot").collect()
     assert sorted(r.slot for r in later) == list(range(77, total))
     assert T.checksums(T.read_training_order(spark, f"{tmp_path}/out", length=32)).count() == total
 
 
+@pytest.mark.parametrize("setting,value,fails", [("spark.sql.leafNodeDefaultParallelism", "3", False), ("spark.sql.files.maxPartitionBytes", "2000", True)])
+def test_other_cores_between_the_scans(spark, tmp_path, monkeypatch, setting, value, fails):
+    """Records stay whole when cores come or go; a table split otherwise is an error."""
+    texts = [(f"text {k} " * (k % 50),) for k in range(900)]
+    spark.createDataFrame(texts, "text string").repartition(2).write.parquet(f"{tmp_path}/docs")
+    place = T._placed
+
+    def later(*given):
+        spark.conf.set(setting, value)
+        return place(*given)
+
+    monkeypatch.setattr(T, "_placed", later)
+    write = lambda: T.write_training_order(spark.read.parquet(f"{tmp_path}/docs"), f"{tmp_path}/out", RANKS, length=32)
+    try:
+        if fails:
+            with pytest.raises(Exception, match="other documents"):
+                write()
+        else:
+            total = write()
+            got = T.read_training_order(spark, f"{tmp_path}/out", length=32)
+            ids = np.concatenate([np.frombuffer(r.record, T.KIND) for r in got.collect()])
+            assert got.count() == total and (ids == 50256).sum() >= len(texts)
+    finally:
+        spark.conf.unset(setting)
+
+
+def test_empty_table(spark, tmp_path):
+    spark.createDataFrame([], "text string").write.parquet(f"{tmp_path}/docs")
+    assert T.write_training_order(spark.read.parquet(f"{tmp_path}/docs"), f"{tmp_path}/out", RANKS) == 0
+    assert T.checksums(T.read_training_order(spark, f"{tmp_path}/out")).count() == 0
+
+
 def split_at_end(ids):
     own = []
     for x in ids:
-        if x == 0:
+        if x == 50256:
             yield own
             own = []
         else:
