@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cumulus.operators.dimension import keyed_lookup
-from cumulus.operators.reshape import LOCATION_KEY, day_columns, keyed, observed_locations
+from cumulus.operators.reshape import LOCATION_KEY, day_columns, observed_locations
 
 
 class ValidationError(RuntimeError):
