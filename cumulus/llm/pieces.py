@@ -1,9 +1,13 @@
 """SentencePiece ids of whole texts, and texts from ids.
 
-The vocabulary's model merges pieces by score, so its ids are not the best path
-by total score.  Words are therefore merged as the model defines it: distinct
-words of equal length advance together, hashes of their substrings probe the
-sorted piece keys, and a vectorised maximum picks each word's next merge.
+Ids are the best path through each word, found as Viterbi does: every place in a
+word keeps the last piece of the best path to it, and the path is read back from
+the end.  Distinct words advance together, place by place; hashes of their
+substrings probe the sorted piece keys.
+
+The vocabulary's model defines ids by merging neighbours, the best score first.
+So a step of a path is allowed only where merging would leave its two pieces
+apart.  Exactly one path has only such steps, and it equals what merging gives.
 """
 
 from __future__ import annotations
@@ -20,12 +24,16 @@ from pyspark.sql import functions as F
 from cumulus.llm import packed as P
 
 BLANK = "▁"
-#: Longer words go to the sentencepiece library, which needs less time for them.
+#: Longer words go to the sentencepiece library, as few words would advance together.
 LONG_WORD = 300
+_BEGINNING = np.uint64(44)
 
 
 class Pieces:
-    """Encoder and decoder for a merging SentencePiece model with byte fallback."""
+    """Encoder and decoder for a merging SentencePiece model with byte fallback.
+
+    A piece is known by its place in the sorted keys; -1 is a character without a piece.
+    """
 
     def __init__(self, model: bytes):
         import sentencepiece
@@ -35,11 +43,19 @@ class Pieces:
         self.text = [self.library.id_to_piece(k) for k in ids]
         normal = np.array([k for k in ids if not (self.library.is_control(k) or self.library.is_unknown(k) or self.library.is_byte(k))])
         chars = np.frombuffer("".join(self.text[k] for k in normal).encode("utf-32-le"), np.uint32)
-        ends = np.cumsum([len(self.text[k]) for k in normal])
-        keys = P.span_hashes(self.sums(chars), np.append(0, ends[:-1]), ends)
+        length = np.array([len(self.text[k]) for k in normal])
+        start, sums = np.cumsum(length) - length, self.sums(chars)
+        keys = P.span_hashes(sums, start, start + length)
         order = np.argsort(keys)
         self.keys, self.ids = keys[order], normal[order]
-        self.scores = np.array([self.library.get_score(int(k)) for k in self.ids])
+        #: Where to begin the search for a key, by its first 20 bits.
+        self.first = np.searchsorted(self.keys, np.arange(1 << 20, dtype=np.uint64) << _BEGINNING).astype(np.int32)
+        self.keys = np.append(self.keys, np.uint64(2**64 - 1))
+        self.length = np.append(length[order], 1)
+        score = np.append([self.library.get_score(int(k)) for k in self.ids], 0)
+        #: Merging makes pieces in falling order of score; characters are there from the start.
+        self.made = np.where(self.length == 1, np.inf, score)
+        self.split(sums, start[order])
         self.bytes = {int(self.text[k][3:5], 16): k for k in ids if self.library.is_byte(k)}
         plain = [b"" if self.library.is_control(k) or self.library.is_unknown(k) else self.text[k].replace(BLANK, " ").encode() for k in ids]
         for value, k in self.bytes.items():
@@ -55,40 +71,86 @@ class Pieces:
     def find(self, sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """Place in the sorted pieces of every substring, or -1."""
         keys = P.span_hashes(sums, start, end)
-        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        return np.where(self.keys[at] == keys, at, -1)
-
-    def merge(self, sums: np.ndarray, start: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """(words, bounds of their pieces) for words of equal length, as they have no merge left."""
-        words, bounds = np.arange(len(start)), start[:, None] + np.arange(length + 1)
-        score = None
+        at = self.first[keys >> _BEGINNING]
+        own = self.keys[at]
+        behind = np.flatnonzero(own < keys)
+        while len(behind):
+            at[behind] += 1
+            own[behind] = self.keys[at[behind]]
+            behind = behind[own[behind] < keys[behind]]
+        return np.where(own == keys, at, -1)
+
+    def split(self, sums: np.ndarray, start: np.ndarray) -> None:
+        """Find the two pieces that each piece is merged from, and which pieces merging can make.
+
+        Runs of blanks all have one score.  Merging starts from the left, so their longest left piece counts.
+        """
+        self.left, self.right = np.full((2, len(self.length)), -1, np.int32)
+        self.possible = self.length == 1
+        for n in range(2, self.length.max() + 1):
+            whole = np.flatnonzero(self.length == n)
+            for k in range(1, n):
+                a, b = start[whole], start[whole] + k
+                left, right = self.find(sums, a, b), self.find(sums, b, a + n)
+                real = ((left >= 0) | (k == 1)) & ((right >= 0) | (k == n - 1)) & self.possible[left] & self.possible[right]
+                real &= np.minimum(self.made[left], self.made[right]) >= self.made[whole]
+                own = np.flatnonzero(real)
+                own = own[self.apart(sums, b[own], left[own], right[own], self.made[whole[own]])]
+                self.left[whole[own]], self.right[whole[own]], self.possible[whole[own]] = left[own], right[own], True
+
+    def apart(self, sums: np.ndarray, border: np.ndarray, left: np.ndarray, right: np.ndarray, least: np.ndarray | float = -np.inf) -> np.ndarray:
+        """Whether merges with a score above ``least`` never cross the border between two pieces.
+
+        Goes back through the merges that made the pieces, the latest first.  A merge across the
+        border would have come before the next one on either side if its score is higher; of
+        equal scores the one further left comes first.
+        """
+        whole, rest = np.ones(len(border), bool), np.arange(len(border))
+        next_left = next_right = np.broadcast_to(np.asarray(least, float), len(border))
+        while len(rest):
+            both = self.find(sums, border - self.length[left], border + self.length[right])
+            score = np.where(both >= 0, self.made[both], -np.inf)
+            crossed = (score > next_left) & (score >= next_right)
+            whole[rest[crossed]] = False
+            on = np.flatnonzero(~crossed & ((self.length[left] > 1) | (self.length[right] > 1)))
+            rest, border, left, right, next_left, next_right = (x[on] for x in (rest, border, left, right, next_left, next_right))
+            a, b = self.made[left], self.made[right]
+            undo = a < b
+            next_left, next_right = np.where(undo, a, next_left), np.where(undo, next_right, b)
+            left, right = np.where(undo, self.right[left], left), np.where(undo, right, self.left[right])
+        return whole
+
+    def paths(self, sums: np.ndarray, start: np.ndarray, length: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """(words, where a piece begins, piece) for all pieces on the words' best paths, from the last to the first."""
+        base = np.cumsum(length + 1) - length - 1
+        word, place = P.owners(length), P.ranges(np.ones(len(length), np.int64), length)
+        # The last piece of the path to every place; a single character until another is found.
+        last = np.full(int((length + 1).sum()), -1, np.int32)
+        steps = []
+        for n in range(1, self.length.max() + 1):
+            on = place >= n
+            word, place = word[on], place[on]
+            end = start[word] + place
+            piece = self.find(sums, end - n, end)
+            if n == 1:
+                last[base[word] + place] = piece
+            known = np.flatnonzero(self.possible[piece] & (piece >= 0)) if n > 1 else np.arange(len(piece))
+            steps.append((place[known], base[word[known]] + place[known], end[known] - n, piece[known]))
+        place, at, border, piece = map(np.concatenate, zip(*steps))
+        order = np.argsort(place, kind="stable")
+        place, at, border, piece = (x[order] for x in (place, at, border, piece))
+        for a, b in zip(bounds := P.runs(place), bounds[1:]):
+            before = at[a:b] - self.length[piece[a:b]]
+            allowed = self.length[piece[a:b]] == place[a]
+            later = np.flatnonzero(~allowed)
+            allowed[later] = self.apart(sums, border[a:b][later], last[before[later]], piece[a:b][later])
+            last[at[a:b][allowed]] = piece[a:b][allowed]
+        words, left = np.arange(len(length)), length
         while len(words):
-            if bounds.shape[1] == 2:
-                yield words, bounds
-                return
-            if score is None:
-                found = self.find(sums, bounds[:, :-2].ravel(), bounds[:, 2:].ravel()).reshape(len(words), -1)
-                score = np.where(found >= 0, self.scores[found], -np.inf)
-            best = score.argmax(1)
-            row = np.arange(len(words))
-            ended = score[row, best] == -np.inf
-            if ended.any():
-                yield words[ended], bounds[ended]
-                words, bounds, score, best = words[~ended], bounds[~ended], score[~ended], best[~ended]
-                row = np.arange(len(words))
-                if not len(words):
-                    return
-            # Every word loses the bound inside its merge, so all stay equally long.
-            n = bounds.shape[1]
-            keep = np.ones((len(words), n), bool)
-            keep[row, best + 1] = False
-            bounds = bounds[keep].reshape(len(words), n - 1)
-            score = score[keep[:, 1:-1]].reshape(len(words), n - 3)
-            for side in (best - 1, best):  # the pairs on either side of the merged piece
-                some = row[(side >= 0) & (side < n - 3)]
-                at = side[some]
-                found = self.find(sums, bounds[some, at], bounds[some, at + 2])
-                score[some, at] = np.where(found >= 0, self.scores[found], -np.inf)
+            piece = last[base[words] + left]
+            left = left - self.length[piece]
+            yield words, start[words] + left, piece
+            words, left = words[left > 0], left[left > 0]
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, laid end to end, and the number of ids of each text."""
@@ -107,27 +169,22 @@ class Pieces:
         _, first, which = np.unique(P.span_hashes(sums, begin, end), return_index=True, return_inverse=True)
         start, length = begin[first], (end - begin)[first]
         owner, place, ids = [], [], []
-        for n in np.unique(length):
-            own = np.flatnonzero(length == n)
-            if n > LONG_WORD:
-                for k in own:
-                    found = self.library.encode(joined[start[k] : start[k] + n].replace(BLANK, " ")[1:])
-                    owner.append(np.full(len(found), k))
-                    place.append(np.arange(len(found)) * 8)
-                    ids.append(np.array(found))
-                continue
-            for words, bounds in self.merge(sums, start[own], int(n)):
-                a, b = bounds[:, :-1].ravel(), bounds[:, 1:].ravel()
-                found, word = self.find(sums, a, b), np.repeat(own[words], bounds.shape[1] - 1)
-                known = found >= 0
-                owner.append(word[known])
-                place.append((a[known] - start[word[known]]) * 8)
-                ids.append(self.ids[found[known]])
-                for k in np.flatnonzero(~known):  # characters without a piece become bytes
-                    data = joined[a[k] : b[k]].encode()
-                    owner.append(np.full(len(data), word[k]))
-                    place.append((a[k] - start[word[k]]) * 8 + np.arange(len(data)))
-                    ids.append(np.array([self.bytes[x] for x in data]))
+        for k in np.flatnonzero(length > LONG_WORD):
+            found = self.library.encode(joined[start[k] : start[k] + length[k]].replace(BLANK, " ")[1:])
+            owner.append(np.full(len(found), k))
+            place.append(np.arange(len(found)) * 8)
+            ids.append(np.array(found))
+        own = np.flatnonzero(length <= LONG_WORD)
+        for words, a, piece in self.paths(sums, start[own], length[own]) if len(own) else ():
+            word, known = own[words], piece >= 0
+            owner.append(word[known])
+            place.append((a[known] - start[word[known]]) * 8)
+            ids.append(self.ids[piece[known]])
+            for k in np.flatnonzero(~known):  # characters without a piece become bytes
+                data = joined[a[k]].encode()
+                owner.append(np.full(len(data), word[k]))
+                place.append((a[k] - start[word[k]]) * 8 + np.arange(len(data)))
+                ids.append(np.array([self.bytes[x] for x in data]))
         owner, place, ids = map(np.concatenate, (owner, place, ids))
         ids = ids[np.lexsort((place, owner))].astype(np.int32)
         n_ids = np.bincount(owner, minlength=len(start))
