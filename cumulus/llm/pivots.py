@@ -24,7 +24,8 @@ from cumulus.llm.vectors import matrix, usable
 PIVOTS, ORDERED = 256, 32
 #: Share of a block that is ranked by true distance, and the least number of vectors.
 RERANKED, RERANKED_LEAST = 0.2, 500
-BLOCK_VECTORS, BLOCK_QUERIES = 5_000, 2_000
+#: Components of the vectors in a block, which bounds a task's memory, and queries that one task answers, batch by batch.
+BLOCK_COMPONENTS, BLOCK_QUERIES = 1_000_000, 40_000
 
 
 def places(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
@@ -36,47 +37,60 @@ def places(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(files.T)
 
 
+class Block:
+    """The index of a block: inverted files over distinct vectors, each with the ids of its copies."""
+
+    def __init__(self, rows: pa.Table, pivots: np.ndarray):
+        lists = rows.column("ids").combine_chunks()
+        self.pivots, self.data = pivots, matrix(rows.column("vector").combine_chunks(), pivots.shape[1])
+        self.ids, self.at = lists.flatten().to_numpy(), np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
+        self.second = self.at[:-1] + (np.diff(self.at) > 1)
+        self.files = np.concatenate([places(self.data[k : k + 2000], pivots) for k in range(0, len(self.data), 2000)], axis=1)
+        self.kept = min(ORDERED, len(pivots))
+        self.missing = (self.kept - self.files).sum(0, dtype=np.int32)
+        self.reranked = min(len(self.data), max(RERANKED_LEAST, int(RERANKED * len(self.data))))
+
+    def nearest(self, query: int, point: np.ndarray, own: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and distances of the ``k`` nearest rows found; ``own`` has the pivots' places in the query's order."""
+        footrule = self.missing.copy()
+        for pivot in np.flatnonzero(own < self.kept):
+            file = self.files[pivot]
+            footrule += np.abs(file - own[pivot]) - (self.kept - file)
+        near = np.argpartition(footrule, self.reranked - 1)[: self.reranked]
+        least = np.where(self.ids[self.at[near]] == query, self.ids[self.second[near]], self.ids[self.at[near]])
+        near, least = near[least != query], least[least != query]
+        distance = np.sqrt(((self.data[near] - point) ** 2).sum(1))
+        # The k nearest rows are copies of the k nearest vectors, each placed by its smallest id.
+        best = np.lexsort((least, distance))[:k]
+        copies = self.at[near[best] + 1] - self.at[near[best]]
+        others, distance = self.ids[P.ranges(self.at[near[best]], copies)], np.repeat(distance[best], copies)
+        others, distance = others[others != query], distance[others != query]
+        best = np.lexsort((others, distance))[:k]
+        return others[best], distance[best]
+
+
 def _searched(pivots: np.ndarray, k: int) -> Callable:
-    def search(vectors: pa.Table, queries: pa.Table) -> pa.RecordBatch:
-        lists, data = vectors.column("ids").combine_chunks(), matrix(vectors.column("vector").combine_chunks(), pivots.shape[1])
-        ids, at = lists.flatten().to_numpy(), np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
-        second = at[:-1] + (np.diff(at) > 1)
-        wanted, points = queries.column("ids").combine_chunks().flatten().to_numpy(), matrix(queries.column("vector").combine_chunks(), pivots.shape[1])
-        files, kept = places(data, pivots), min(ORDERED, len(pivots))
-        missing = (kept - files).sum(0, dtype=np.int32)
-        n = min(len(data), max(RERANKED_LEAST, int(RERANKED * len(data))))
-        found = []
-        for query, point, own in zip(wanted, points, places(points, pivots).T):
-            footrule = missing.copy()
-            for pivot in np.flatnonzero(own < kept):
-                file = files[pivot]
-                footrule += np.abs(file - own[pivot]) - (kept - file)
-            near = np.argpartition(footrule, n - 1)[:n]
-            least = np.where(ids[at[near]] == query, ids[second[near]], ids[at[near]])
-            near, least = near[least != query], least[least != query]
-            distance = np.sqrt(((data[near] - point) ** 2).sum(1))
-            # The k nearest rows are copies of the k nearest vectors, each placed by its smallest id.
-            best = np.lexsort((least, distance))[:k]
-            copies = at[near[best] + 1] - at[near[best]]
-            others, distance = ids[P.ranges(at[near[best]], copies)], np.repeat(distance[best], copies)
-            others, distance = others[others != query], distance[others != query]
-            best = np.lexsort((others, distance))[:k]
-            found.append((np.full(len(best), query), others[best], distance[best]))
-        columns = [np.concatenate(x) for x in zip(*found)]
+    def answers(index: Block, queries: pa.RecordBatch) -> pa.RecordBatch:
+        asked, points = queries.column("ids").flatten().to_numpy(), matrix(queries.column("vector"), pivots.shape[1])
+        found = [index.nearest(*query, k) for query in zip(asked, points, places(points, pivots).T)]
+        columns = [np.repeat(asked, [len(ids) for ids, _ in found]), *map(np.concatenate, zip(*found))]
         return pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["query_id", "vec_id", "score"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = list(batches)
-        if not rows:
-            return
-        table = pa.Table.from_batches(rows)
-        block = table.column("block").to_numpy()
-        for b in np.unique(block):
-            own, query = table.filter(pa.array(block == b)), None
-            asked = own.column("asked").to_numpy()
-            vectors, query = own.filter(pa.array(~asked)), own.filter(pa.array(asked))
-            if len(vectors) and len(query):
-                yield search(vectors, query)
+        """Each block's vectors come first, then its queries."""
+        current, held, index = None, [], None
+        for batch in batches:
+            block, asked = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("block", "asked"))
+            at = P.runs(block, asked)
+            for a, b in zip(at[:-1], at[1:]):
+                if not asked[a]:
+                    if block[a] != current:
+                        current, held, index = block[a], [], None
+                    held.append(batch.slice(a, b - a))
+                elif block[a] == current:
+                    if index is None:
+                        index, held = Block(pa.Table.from_batches(held), pivots), []
+                    yield answers(index, batch.slice(a, b - a))
 
     return run
 
@@ -100,7 +114,7 @@ def nearest(vectors: DataFrame, asked: Column, k: int = 10, id_col: str = "vec_i
     lowest = [r.mark for r in marks.orderBy("mark").limit(PIVOTS).collect()]
     drawn = repeated.where(mark.isin(lowest)).select("vector").distinct().orderBy(mark, "vector").limit(PIVOTS).collect()
     pivots = np.array([r.vector for r in drawn], float).reshape(-1, length)
-    blocks, parts = 1 + marks.count() // BLOCK_VECTORS, 1 + repeated.where("__asked").count() // BLOCK_QUERIES
+    blocks, parts = 1 + marks.count() * length // BLOCK_COMPONENTS, 1 + repeated.where("__asked").count() // BLOCK_QUERIES
     own = F.pmod(F.xxhash64("vector", F.lit(1)), F.lit(blocks))
     part = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(parts))
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("other")
@@ -108,6 +122,6 @@ def nearest(vectors: DataFrame, asked: Column, k: int = 10, id_col: str = "vec_i
         "ids", "vector", "asked", (F.col("own") * parts + F.col("other")).alias("block"))
     queries = rows.where("__asked").select(F.array("id").alias("ids"), "vector", F.lit(True).alias("asked"), part.alias("own"), every(blocks)).select(
         "ids", "vector", "asked", (F.col("other") * parts + F.col("own")).alias("block"))
-    found = data.unionByName(queries).repartition("block").mapInArrow(_searched(pivots, k), "query_id long, vec_id long, score double")
+    found = data.unionByName(queries).repartition("block").sortWithinPartitions("block", "asked").mapInArrow(_searched(pivots, k), "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -4,7 +4,8 @@ In every pass distinct vectors are put in lexicographic order of their signs
 under random projections, and each is compared with its next neighbours.
 Projections start from the mean of a label's vectors, and larger or denser
 labels get more passes.  Passes use other projections, and their verified pairs
-are united, as are copies of a vector.  Links are then counted within each class.
+are united.  Links are then counted within each class.  Copies of a vector share
+its class and links, so they are compared only once, whatever their number.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ PASSES, WINDOW = 12, 48
 MISSED = 1e-3
 #: Pairs are taken to be at this cosine from the label's mean at least; in denser labels most links have others beside them.
 CENTRED = 0.9
-#: Vectors compared in one task when links are counted; larger classes are compared block by block.
+#: Distinct vectors compared in one task when links are counted; larger classes are compared block by block.
 BLOCK_VECTORS = 8_000
 
 
@@ -108,7 +109,8 @@ def _counted(length: int, least: float) -> Callable:
         rows = pa.Table.from_batches(batches).combine_chunks()
         data, ids = unit(matrix(rows.column("vector").combine_chunks(), length)), rows.column("id").to_numpy()
         place = [rows.column(c).to_numpy() for c in ("component", "i", "j")]
-        own, links = rows.column("own").to_numpy(), np.zeros(len(ids), np.int64)
+        own, copies = (rows.column(c).to_numpy() for c in ("own", "copies"))
+        mark, links = rows.column("mark").to_numpy(), np.zeros(len(ids), np.int64)
         at = P.runs(*place)
         for a, b in zip(at[:-1], at[1:]):
             first = a + np.flatnonzero(own[a:b] == place[1][a])
@@ -116,10 +118,10 @@ def _counted(length: int, least: float) -> Callable:
             for k in range(0, len(first), 1000):
                 some = first[k : k + 1000]
                 linked = (data[some] @ data[second].T >= least) & (ids[some][:, None] != ids[second])
-                links[some] += linked.sum(1)
+                links[some] += linked @ copies[second]
                 if place[1][a] != place[2][a]:
-                    links[second] += linked.sum(0)
-        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(links)], ["id", "n_links"])
+                    links[second] += copies[some] @ linked
+        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(mark), pa.array(links)], ["id", "mark", "others"])
 
     return count
 
@@ -133,27 +135,33 @@ def similar_vectors(vectors: DataFrame, least: float = 0.98, id_col: str = "vec_
     ``component_id`` is the smallest id reachable by links, and ``kept`` marks
     the vector of that id.  Passes can miss a link between two classes, never
     make one up.  Rows without a label or a usable vector have no links; rows
-    without an id have none either, a null component, and are kept.
+    without an id have none either, a null component, and are kept.  An id that
+    repeats has the links of all its vectors and the smallest of their classes.
     """
     rows, length = usable(vectors.withColumn("__label", F.xxhash64(label_col)).where(F.col(label_col).isNotNull()), id_col, vector_col, "__label")
     rows = rows.withColumnRenamed("__label", "label").dropDuplicates(["id", "vector", "label"])
-    points = rows.groupBy("label", "vector").agg(F.min("id").alias("id"))
+    # Tells vectors apart where an id repeats.
+    mark = F.xxhash64("label", "vector").alias("mark")
+    points = rows.groupBy("label", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     placed = points.join(label_means(points, length), "label").select("id", "vector", "label", "n", "centre")
-    dealt = placed.mapInArrow(_hashed(length, least), "id long, vector array<double>, label long, pass int, place long")
+    dealt = placed.mapInArrow(_hashed(length, least), placed.select("id", "vector", "label").schema.add("pass", "integer").add("place", "long"))
     order = ["pass", "label", "place", "id"]
     links = dealt.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_neighbours(length, least), "a long, b long")
-    copies = rows.join(points.withColumnRenamed("id", "first"), ["label", "vector"]).where("id <> first").select(
-        F.col("id").alias("a"), F.col("first").alias("b"))
-    classes = cut(connected_components(links.unionByName(copies)))
+    classes = cut(connected_components(links))
 
     blocks = classes.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_VECTORS).cast("int").alias("blocks"))
-    members = rows.join(classes.join(blocks, "component"), F.col("id") == F.col("node")).withColumn(
-        "own", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
-    pairs = members.select("id", "vector", "component", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")).select(
-        "id", "vector", "component", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    members = points.join(classes.join(blocks, "component"), F.col("id") == F.col("node")).withColumn(
+        "own", F.pmod(F.xxhash64("vector"), "blocks").cast("int"))
+    pairs = members.select("id", "vector", mark, "copies", "component", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")).select(
+        "id", "vector", "mark", "copies", "component", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
     counts = pairs.repartition("component", "i", "j").sortWithinPartitions("component", "i", "j").mapInArrow(
-        _counted(length, least), "id long, n_links long").groupBy("id").agg(F.sum("n_links").alias("n_links"))
-    found = classes.join(counts, F.col("id") == F.col("node")).drop("id")
+        _counted(length, least), "id long, mark long, others long").groupBy("id", "mark").agg(F.sum("others").alias("others"))
+    # Every distinct vector with a link or a copy, then all rows that have it.
+    linked = points.select("id", mark, "copies").join(classes.withColumnRenamed("node", "id"), "id", "left").join(counts, ["id", "mark"], "left").where(
+        "copies > 1 or component is not null").select("mark", F.coalesce("component", "id").alias("component"),
+                                                      (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+    found = rows.select(F.col("id").alias("node"), mark).join(linked, "mark").groupBy("node").agg(
+        F.min("component").alias("component"), F.sum("n_links").alias("n_links"))
     own = F.col(id_col)
     return vectors.select(own.cast("long").alias(id_col)).join(found, own == F.col("node"), "left").select(
         id_col, F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component", own).alias("component_id"),

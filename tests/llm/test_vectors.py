@@ -96,3 +96,12 @@ def test_copies_do_not_keep_near_vectors_apart(spark):
     table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(data)], "i long, embedding array<double>")
     table = table.selectExpr("explode(transform(sequence(0, 47), c -> c * 6000 + i)) as vec_id", "embedding", "1 as label")
     assert similar_vectors(table).where("kept").count() == 3000
+
+
+def test_links_are_counted_with_all_copies(spark):
+    """A vector with very many copies takes no longer, and its neighbours count each copy."""
+    x, near, far = [1.0, 0.0, 0.0], [1.0, 0.1, 0.0], [0.0, 0.0, 1.0]
+    copies = spark.range(10, 100_010).select(F.col("id").alias("vec_id"), F.array(*map(F.lit, x)).alias("embedding"))
+    table = copies.unionByName(spark.createDataFrame([(3, near), (4, far)], copies.schema)).withColumn("label", F.lit("a"))
+    found = similar_vectors(table).groupBy("component_id", "n_links").agg(F.count("*").alias("n"), F.count_if("kept").alias("kept"))
+    assert sorted(map(tuple, found.collect())) == [(3, 100_000, 100_001, 1), (4, 0, 1, 1)]
