@@ -26,6 +26,8 @@ from cumulus.llm import packed as P
 BLANK = "▁"
 #: Longer words go to the sentencepiece library, as few words would advance together.
 LONG_WORD = 300
+#: A process keeps the distinct words it met until they have about so many ids, then begins anew.
+REMEMBERED = 4_000_000
 _BEGINNING = np.uint64(44)
 
 
@@ -56,6 +58,7 @@ class Pieces:
         #: Merging makes pieces in falling order of score; characters are there from the start.
         self.made = np.where(self.length == 1, np.inf, score)
         self.split(sums, start[order])
+        self.forget()
         self.bytes = {int(self.text[k][3:5], 16): k for k in ids if self.library.is_byte(k)}
         plain = [b"" if self.library.is_control(k) or self.library.is_unknown(k) else self.text[k].replace(BLANK, " ").encode() for k in ids]
         for value, k in self.bytes.items():
@@ -120,11 +123,11 @@ class Pieces:
             left, right = np.where(undo, self.right[left], left), np.where(undo, right, self.left[right])
         return whole
 
-    def paths(self, sums: np.ndarray, start: np.ndarray, length: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """(words, where a piece begins, piece) for all pieces on the words' best paths, from the last to the first."""
-        base = np.cumsum(length + 1) - length - 1
+    def paths(self, chars: np.ndarray, length: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """(words, where in the word a piece begins, piece) for all pieces on the best paths of words laid end to end, from the last to the first."""
+        sums, start, base = self.sums(chars), np.cumsum(length) - length, np.cumsum(length + 1) - length - 1
         word, place = P.owners(length), P.ranges(np.ones(len(length), np.int64), length)
-        # The last piece of the path to every place; a single character until another is found.
+        # The last piece of the path to every place.  One piece is right for each; where no longer one is, it is the single character.
         last = np.full(int((length + 1).sum()), -1, np.int32)
         steps = []
         for n in range(1, self.length.max() + 1):
@@ -134,10 +137,11 @@ class Pieces:
             piece = self.find(sums, end - n, end)
             if n == 1:
                 last[base[word] + place] = piece
-            known = np.flatnonzero(self.possible[piece] & (piece >= 0)) if n > 1 else np.arange(len(piece))
+                continue
+            known = np.flatnonzero((piece >= 0) & self.possible[piece])
             steps.append((place[known], base[word[known]] + place[known], end[known] - n, piece[known]))
         place, at, border, piece = map(np.concatenate, zip(*steps))
-        order = np.argsort(place, kind="stable")
+        order = np.argsort(place.astype(np.uint16), kind="stable")  # numpy sorts 16-bit numbers in linear time
         place, at, border, piece = (x[order] for x in (place, at, border, piece))
         for a, b in zip(bounds := P.runs(place), bounds[1:]):
             before = at[a:b] - self.length[piece[a:b]]
@@ -149,25 +153,11 @@ class Pieces:
         while len(words):
             piece = last[base[words] + left]
             left = left - self.length[piece]
-            yield words, start[words] + left, piece
+            yield words, left, piece
             words, left = words[left > 0], left[left > 0]
 
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts, laid end to end, and the number of ids of each text."""
-        whole = [BLANK + t.replace(" ", BLANK) if t else "" for t in texts]
-        offsets = np.cumsum([0, *map(len, whole)])
-        joined = "".join(whole)
-        chars = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
-        if not len(chars):
-            return np.zeros(0, np.int32), np.zeros(len(texts), np.int64)
-        blank = chars == ord(BLANK)
-        begins = blank.copy()
-        begins[1:] &= ~blank[:-1]
-        begins[offsets[:-1][np.diff(offsets) > 0]] = True
-        begin = np.flatnonzero(begins)
-        end, sums = np.append(begin[1:], len(chars)), self.sums(chars)
-        _, first, which = np.unique(P.span_hashes(sums, begin, end), return_index=True, return_inverse=True)
-        start, length = begin[first], (end - begin)[first]
+    def encode_words(self, joined: str, chars: np.ndarray, start: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of words in a text, laid end to end, and the number of ids of each word."""
         owner, place, ids = [], [], []
         for k in np.flatnonzero(length > LONG_WORD):
             found = self.library.encode(joined[start[k] : start[k] + length[k]].replace(BLANK, " ")[1:])
@@ -175,22 +165,53 @@ class Pieces:
             place.append(np.arange(len(found)) * 8)
             ids.append(np.array(found))
         own = np.flatnonzero(length <= LONG_WORD)
-        for words, a, piece in self.paths(sums, start[own], length[own]) if len(own) else ():
+        for words, a, piece in self.paths(chars[P.ranges(start[own], length[own])], length[own]) if len(own) else ():
             word, known = own[words], piece >= 0
             owner.append(word[known])
-            place.append((a[known] - start[word[known]]) * 8)
+            place.append(a[known] * 8)
             ids.append(self.ids[piece[known]])
             for k in np.flatnonzero(~known):  # characters without a piece become bytes
-                data = joined[a[k]].encode()
+                data = joined[start[word[k]] + a[k]].encode()
                 owner.append(np.full(len(data), word[k]))
-                place.append((a[k] - start[word[k]]) * 8 + np.arange(len(data)))
+                place.append(a[k] * 8 + np.arange(len(data)))
                 ids.append(np.array([self.bytes[x] for x in data]))
         owner, place, ids = map(np.concatenate, (owner, place, ids))
-        ids = ids[np.lexsort((place, owner))].astype(np.int32)
-        n_ids = np.bincount(owner, minlength=len(start))
-        used = n_ids[which]
-        total = np.concatenate([[0], np.cumsum(used)])
-        return ids[P.ranges((np.cumsum(n_ids) - n_ids)[which], used)], np.diff(total[np.searchsorted(begin, offsets)])
+        return ids[np.lexsort((place, owner))].astype(np.int32), np.bincount(owner, minlength=len(start))
+
+    def forget(self) -> None:
+        """Begin with no remembered words: their sorted keys, where their ids are, how many, and all ids."""
+        self.met, self.at, self.n = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int64), np.zeros(1, np.int64)
+        self.met_ids = np.zeros(0, np.int32)
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts, laid end to end, and the number of ids of each text."""
+        whole = [BLANK + t.replace(" ", BLANK) if t else "" for t in texts]
+        offsets = np.cumsum([0, *map(len, whole)])
+        joined = "".join(whole)
+        chars = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
+        if not len(chars):
+            return np.zeros(0, np.int32), np.zeros(len(texts), np.int64)
+        blank = chars == ord(BLANK)
+        begins = blank.copy()
+        begins[1:] &= ~blank[:-1]
+        begins[offsets[:-1][np.diff(offsets) > 0]] = True
+        begin = np.flatnonzero(begins)
+        end = np.append(begin[1:], len(chars))
+        keys, first, which = np.unique(P.span_hashes(self.sums(chars), begin, end), return_index=True, return_inverse=True)
+        if len(self.met_ids) > REMEMBERED:
+            self.forget()
+        at = np.searchsorted(self.met, keys)
+        new = np.flatnonzero(self.met[at] != keys)
+        if len(new):
+            ids, n = self.encode_words(joined, chars, begin[first[new]], (end - begin)[first[new]])
+            self.met = np.insert(self.met, at[new], keys[new])
+            self.at = np.insert(self.at, at[new], len(self.met_ids) + np.cumsum(n) - n)
+            self.n = np.insert(self.n, at[new], n)
+            self.met_ids = np.concatenate([self.met_ids, ids])
+            at = np.searchsorted(self.met, keys)
+        at = at[which]
+        total = np.concatenate([[0], np.cumsum(self.n[at])])
+        return self.met_ids[P.ranges(self.at[at], self.n[at])], np.diff(total[np.searchsorted(begin, offsets)])
 
     def decode(self, ids: np.ndarray) -> str:
         return b"".join(self.plain[ids]).decode(errors="replace")[1:]
