@@ -5,14 +5,14 @@ each location's history: the rows from the first changed row on.  Estimates
 earlier in the series keep their anchors, and lags only look back, so every
 row before that point is unchanged.  The update therefore
 
-1. builds the base rows (counts and test estimates, no lags) from the new
-   inputs -- the estimate is recomputed per country code, which is cheap;
-2. compares them with the previous fact's base columns and takes, per
-   location, the first date where a row was added, changed or removed (the
-   frontier);
-3. keeps previous rows before the frontier as they are, and recomputes
-   presumed recoveries, active cases and lags for the rows from the
-   frontier on, using the previous 21 rows as context.
+1. compares the fact of the new inputs with the published one by a digest per
+   location and month, and takes, per location, the first month in which a row
+   was added, changed or removed (the frontier);
+2. keeps published rows before the frontier as they are, and takes the rows
+   from the frontier on from the new inputs.
+
+Facts are many times larger than their inputs, so no more of their rows than those
+from the earliest frontier on are moved between machines.
 
 The result equals a rebuild from scratch row for row.  It is written as a
 new version next to the previous one (see :mod:`cumulus.plans.publish`), so
@@ -23,33 +23,29 @@ recomputes the same rows.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cumulus.functions.measures import active_cases, presumed_recovered
-from cumulus.operators.facts import (BASE_COLUMNS, FACT_COLUMNS, LAG_PERIODS, LAGGED_COLUMNS,
-                                     RECOVERY_HORIZON_ROWS, fact_base, lag_filled, latest_day)
+from cumulus.operators.facts import BASE_COLUMNS, FACT_COLUMNS, latest_day
+from cumulus.operators.joins import digest
 from cumulus.operators.reshape import LOCATION_KEY
 from cumulus.plans.build import DashboardBuild
 from cumulus.plans.publish import publish, read_published
 from cumulus.session import checkpoint_root
 
-CONTEXT_ROWS = RECOVERY_HORIZON_ROWS
-
 
-def change_frontier(previous: DataFrame, new_base: DataFrame) -> DataFrame:
-    """Per lu_id: the first date where a base row was added, changed or removed.
+def change_frontier(previous: DataFrame, new: DataFrame) -> DataFrame:
+    """Per lu_id: the first month in which a base row was added, changed or removed.
 
-    One full outer join on (lu_id, date), the key of both sides, comparing
-    the remaining base columns as one struct.
+    Counts and estimates decide; all other columns follow from them.
     """
-    values = [c for c in BASE_COLUMNS if c not in ("lu_id", "date")]
-    old = previous.select("lu_id", "date", F.struct(*values).alias("__old"))
-    new = new_base.select("lu_id", "date", F.struct(*values).alias("__new"))
-    both = new.join(old, ["lu_id", "date"], "full_outer")
-    return (both.where(~F.col("__old").eqNullSafe(F.col("__new")))
-            .groupBy("lu_id").agg(F.min("date").alias("__frontier")))
+    def months(fact: DataFrame, name: str) -> DataFrame:
+        return fact.groupBy("lu_id", F.trunc("date", "month").alias("month")).agg(digest(BASE_COLUMNS).alias(name))
+
+    both = months(new, "new").join(months(previous, "old"), ["lu_id", "month"], "full_outer")
+    return both.where(~F.col("old").eqNullSafe(F.col("new"))).groupBy("lu_id").agg(F.min("month").alias("__frontier"))
 
 
 def fact_changes(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -58,8 +54,9 @@ def fact_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     Locations without a difference have no row.
     """
     values = [c for c in FACT_COLUMNS if c not in ("lu_id", "date")]
-    both = new.select("lu_id", "date", F.struct(*values).alias("new")).join(
-        old.select("lu_id", "date", F.struct(*values).alias("old")), ["lu_id", "date"], "full_outer")
+    # A hash stands for the figures of a row, so that two whole facts can meet.
+    row = F.struct(*LOCATION_KEY, F.xxhash64(*values).alias("figures"))
+    both = new.select("lu_id", "date", row.alias("new")).join(old.select("lu_id", "date", row.alias("old")), ["lu_id", "date"], "full_outer")
     added, removed = F.col("old").isNull(), F.col("new").isNull()
     return both.where(~F.col("old").eqNullSafe(F.col("new"))).groupBy("lu_id").agg(
         *[F.max(F.coalesce(f"new.{c}", f"old.{c}")).alias(c) for c in LOCATION_KEY],
@@ -70,43 +67,16 @@ def fact_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def update_fact(previous: DataFrame, build: DashboardBuild) -> DataFrame:
     """The fact after applying new inputs (held by ``build``) to ``previous``."""
-    build.validate()
-    new_base = fact_base(build.inputs.series(), build.dimension, build.estimates_by_code,
-                         build.collapsed)
-    # Read twice below, so it is written once.
     checkpoint_root(previous.sparkSession)
-    new_base = new_base.checkpoint()
-    frontier = change_frontier(previous, new_base)
-
-    prev = previous.join(frontier, "lu_id", "left")
-    kept = prev.where(F.col("__frontier").isNull() | (F.col("date") < F.col("__frontier"))) \
-        .select(*FACT_COLUMNS)
-
-    # Context: the last rows before the frontier of every changed location,
-    # with the values they were published with.  Spark keeps no more rows
-    # than these per location before it shuffles.
-    before = prev.where(F.col("date") < F.col("__frontier"))
-    recent = Window.partitionBy("lu_id").orderBy(F.col("date").desc())
-    context = (before.withColumn("__rn", F.row_number().over(recent))
-               .where(F.col("__rn") <= CONTEXT_ROWS)
-               .select(*BASE_COLUMNS, "active", F.lit(False).alias("__tail")))
-    tail = (new_base.join(frontier, "lu_id", "inner")
-            .where(F.col("date") >= F.col("__frontier"))
-            .select(*BASE_COLUMNS, F.lit(None).cast("long").alias("active"),
-                    F.lit(True).alias("__tail")))
-
-    w = Window.partitionBy(*LOCATION_KEY).orderBy("date")
-    rows = context.unionByName(tail)
-    rows = rows.withColumn("lag_21_confirmed", lag_filled("confirmed", RECOVERY_HORIZON_ROWS, w))
-    rows = rows.withColumn("probably_recovered", presumed_recovered(
-        F.col("lag_21_confirmed"), F.col("confirmed"), F.col("recovered"), F.col("deaths")))
-    rows = rows.withColumn("active", F.when(F.col("__tail"), active_cases(
-        F.col("confirmed"), F.col("deaths"), F.col("recovered"), F.col("probably_recovered")))
-        .otherwise(F.col("active")))
-    lags = [lag_filled(c, n, w).cast(rows.schema[c].dataType).alias(f"lag_{n}_{c}")
-            for n in LAG_PERIODS for c in LAGGED_COLUMNS]
-    recomputed = rows.select("*", *lags).where(F.col("__tail")).select(*FACT_COLUMNS)
-    return kept.unionByName(recomputed)
+    # Read three times below, so it is written once; at most one row per location.
+    frontier = change_frontier(previous, build.fact).checkpoint()
+    first = frontier.agg(F.min("__frontier")).first()[0]
+    if first is None:
+        return previous.select(*FACT_COLUMNS)
+    earlier, later = F.col("date") < F.lit(first), F.col("date") >= F.lit(first)
+    kept = previous.where(later).join(frontier, "lu_id", "left").where("__frontier is null or date < __frontier")
+    changed = build.fact.where(later).join(frontier, "lu_id").where("date >= __frontier")
+    return reduce(DataFrame.unionByName, (df.select(*FACT_COLUMNS) for df in (previous.where(earlier), kept, changed)))
 
 
 def update_published(spark: SparkSession, build: DashboardBuild, out_dir: str, run_ts: dt.datetime) -> DataFrame:
