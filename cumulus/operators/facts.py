@@ -2,14 +2,12 @@
 
 Plan shape (per refresh):
 
-1. the three wide series are unpivoted (narrow) and summed per location and
-   day in one aggregation with partial aggregation before the shuffle;
-2. the dimension is joined on the location key (broadcast while small,
-   otherwise a shuffle on the location key that the window below reuses);
-3. the per-code test estimate is joined on (iso3, date) -- it is bounded by
-   codes x days, so adaptive execution broadcasts it once measured;
-4. lags run over ``Window.partitionBy(country_region, province_state)``: at
-   most one more shuffle of the long rows, then a sort per location.
+1. the three wide series are summed to one row of arrays per location;
+2. the dimension is joined to these on the location key;
+3. the days of each country code, with their test estimates, are joined on
+   iso3.  They are bounded by codes x days, and carry the places of the days
+   that a row looks back on, so every lag is read from the arrays of its own
+   location.  Long rows come out of this join complete and are not moved.
 
 Lags count rows, not days, and fill both absent and NULL predecessors with 0.
 """
@@ -23,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cumulus.functions.measures import active_cases, presumed_recovered
-from cumulus.operators.reshape import LOCATION_KEY, SERIES_NAMES, aligned_counts
+from cumulus.operators.reshape import LOCATION_KEY, SERIES_NAMES, all_days, location_cells, sql_literal
 
 # Horizon after which a case not recorded as resolved is presumed recovered.
 RECOVERY_HORIZON_ROWS = 21
@@ -57,52 +55,52 @@ def add_lags(df: DataFrame, columns: Sequence[str], periods: Iterable[int],
     return df.select("*", *lags)
 
 
-def location_counts(series: Mapping[str, DataFrame], dimension: DataFrame,
-                    collapsed: Iterable[str]) -> DataFrame:
-    """Long counts of every series joined to the dimension's lu_id and iso3."""
-    dim = dimension.select(*LOCATION_KEY, "lu_id", "iso3")
-    return aligned_counts(series, collapsed).join(dim, LOCATION_KEY, "inner")
-
-
 BASE_COLUMNS = FACT_COLUMNS[:12]
 
 
-def fact_base(series: Mapping[str, DataFrame], dimension: DataFrame, per_code: DataFrame,
-              collapsed: Iterable[str]) -> DataFrame:
-    """Fact rows before lags: counts and test estimates per location and day.
-
-    Rows without a dimension row or an estimate for that day drop.
-    """
-    counts = location_counts({n: series[n] for n in SERIES_NAMES}, dimension, collapsed)
-    est = per_code.withColumnRenamed("iso_code", "iso3")
-    return counts.join(est, ["iso3", "date"], "inner").select(*BASE_COLUMNS)
-
-
-def derive_fact(rows: DataFrame) -> DataFrame:
-    """Presumed recoveries, active cases and lags over base fact rows.
+def code_days(per_code: DataFrame, days: Sequence[dt.date]) -> DataFrame:
+    """The days of every code with test estimates, their lags, and where counts of this and earlier rows are.
 
-    The window is keyed by location; one lu_id per location key in a
-    validated dimension makes that the same as keying by lu_id, and it is
-    the key a shuffle join with a large dimension already partitions by.
+    ``at_<n>`` is the place in ``days`` of the code's row ``n`` rows earlier, NULL where there is none.
     """
-    w = Window.partitionBy(*LOCATION_KEY).orderBy("date")
-    rows = rows.withColumn("lag_21_confirmed", lag_filled("confirmed", RECOVERY_HORIZON_ROWS, w))
-    rows = rows.withColumn("probably_recovered", presumed_recovered(
-        F.col("lag_21_confirmed"), F.col("confirmed"), F.col("recovered"), F.col("deaths")))
-    rows = rows.withColumn("active", active_cases(F.col("confirmed"), F.col("deaths"),
-                                                  F.col("recovered"), F.col("probably_recovered")))
-    return add_lags(rows, LAGGED_COLUMNS, LAG_PERIODS, LOCATION_KEY).select(*FACT_COLUMNS)
+    places = F.expr(f"array_position(CAST(array({', '.join(map(sql_literal, days))}) AS array<date>), date) - 1")
+    rows = per_code.withColumnRenamed("iso_code", "iso3").withColumn("at_0", places.cast("int")).where("at_0 >= 0")
+    in_order = Window.partitionBy("iso3").orderBy("date")
+    back = sorted({n + h for n in (0, *LAG_PERIODS) for h in (0, RECOVERY_HORIZON_ROWS)} - {0})
+    lags = [lag_filled(c, n, in_order).cast(rows.schema[c].dataType).alias(f"lag_{n}_{c}")
+            for n in LAG_PERIODS for c in LAGGED_COLUMNS if c in rows.columns]
+    return rows.select("*", *lags, *[F.lag("at_0", n).over(in_order).alias(f"at_{n}") for n in back])
 
 
 def build_fact(series: Mapping[str, DataFrame], dimension: DataFrame, per_code: DataFrame,
-               collapsed: Iterable[str]) -> DataFrame:
+               collapsed: Iterable[str], more: Sequence[str] = ()) -> DataFrame:
     """The daily fact: one row per location and day with counts and an estimate.
 
     ``series`` maps confirmed, recovered and deaths to their wide tables
     (already checked for aligned keys); ``dimension`` is unique on the
-    location key; ``per_code`` holds the test estimates per (iso_code, date).
+    location key; ``per_code`` holds the test estimates per (iso_code, date),
+    unique on them.  Locations without a dimension row and days without an estimate drop.
+    ``more`` names columns of the dimension to add; joining them to the long rows would move these.
     """
-    return derive_fact(fact_base(series, dimension, per_code, collapsed))
+    series = {n: series[n] for n in SERIES_NAMES}
+    cells = location_cells(series, collapsed).join(dimension.select(
+        *LOCATION_KEY, *dict.fromkeys(["lu_id", "iso3", *more])), LOCATION_KEY)
+    rows = cells.join(code_days(per_code, all_days(series)), "iso3")
+
+    def count(name: str, back: int) -> Column:
+        return F.coalesce(F.get(name, F.col(f"at_{back}")), F.lit(0))
+
+    def presumed(back: int) -> Column:
+        return presumed_recovered(count("confirmed", back + RECOVERY_HORIZON_ROWS), *[count(n, back) for n in SERIES_NAMES])
+
+    def active(back: int) -> Column:
+        return active_cases(count("confirmed", back), count("deaths", back), count("recovered", back), presumed(back))
+
+    made = {n: count(n, 0) for n in SERIES_NAMES} | {
+        "lag_21_confirmed": count("confirmed", RECOVERY_HORIZON_ROWS), "probably_recovered": presumed(0), "active": active(0)}
+    for n in LAG_PERIODS:
+        made |= {f"lag_{n}_{name}": count(name, n) for name in SERIES_NAMES} | {f"lag_{n}_active": active(n)}
+    return rows.select([made[c].alias(c) if c in made else F.col(c) for c in [*FACT_COLUMNS, *more]])
 
 
 def latest_day(fact: DataFrame) -> DataFrame:
@@ -149,16 +147,24 @@ def fact_without_tests(series: Mapping[str, DataFrame], dimension: DataFrame,
     recovered.  Lags of 1 and 7 rows per location key; rows where no count is
     above 0 drop.
     """
-    dim = dimension.select(*LOCATION_KEY, "lu_id", F.lit(True).alias("in_confirmed"))
-    rows = aligned_counts({n: series[n] for n in SERIES_NAMES}, collapsed, marked="confirmed").join(
-        dim, LOCATION_KEY + ["in_confirmed"], "left")
-    rows = rows.select(F.coalesce(F.col("lu_id"), F.lit(-1)).cast("long").alias("lu_id"),
-                       *LOCATION_KEY, "date", *SERIES_NAMES)
-    rows = rows.withColumn("active", active_cases(F.col("confirmed"), F.col("deaths"),
-                                                  F.col("recovered")))
+    series = {n: series[n] for n in SERIES_NAMES}
+    cells = location_cells(series, collapsed).join(dimension.select(*LOCATION_KEY, "lu_id"), LOCATION_KEY, "left")
+    # The location's own days in order, so that a lag is an earlier place in the array.
+    days = F.expr(f"CAST(array({', '.join(map(sql_literal, all_days(series)))}) AS array<date>)")
+    zipped = F.arrays_zip(days.alias("date"), *SERIES_NAMES)
+    there = F.filter(zipped, lambda x: F.coalesce(*[x[n] for n in SERIES_NAMES]).isNotNull())
+    rows = cells.select("lu_id", *LOCATION_KEY, there.alias("days")).select("*", F.posexplode("days").alias("at", "day"))
+
+    def count(name: str, back: int) -> Column:
+        day = F.get("days", F.col("at") - back) if back else F.col("day")
+        if name == "active":
+            return active_cases(count("confirmed", back), count("deaths", back), count("recovered", back))
+        return F.coalesce(day[name], F.lit(0))
+
+    counts = ("confirmed", "active", "deaths", "recovered")
     lagged = ("confirmed", "recovered", "deaths", "active")
-    rows = add_lags(rows, lagged, LAG_PERIODS, LOCATION_KEY)
-    positive = F.greatest(*[F.col(c) for c in ("confirmed", "recovered", "deaths", "active")]) > 0
-    return rows.where(positive).select(
-        "lu_id", *LOCATION_KEY, "date", "confirmed", "active", "deaths", "recovered",
-        *[f"lag_{n}_{c}" for n in LAG_PERIODS for c in lagged])
+    lu_id = F.when(F.col("day.confirmed").isNotNull(), F.col("lu_id"))
+    return rows.select(
+        F.coalesce(lu_id, F.lit(-1)).cast("long").alias("lu_id"), *LOCATION_KEY, F.col("day.date").alias("date"),
+        *[count(c, 0).alias(c) for c in counts],
+        *[count(c, n).alias(f"lag_{n}_{c}") for n in LAG_PERIODS for c in lagged]).where(F.greatest(*counts) > 0)

@@ -9,21 +9,18 @@ Wide tables have hundreds of day columns, so expressions over all of them
 are passed to Spark as SQL text in one call rather than built column by
 column on the driver.
 
-Scale notes.  The unpivot is a ``stack`` generator over the raw wide rows:
-narrow, no shuffle.  The sum then runs on the long
-rows keyed by (location, date) with partial aggregation before the shuffle,
-so a folded country that holds a large share of all rows costs one row per
-key, day and map partition, and its days spread over many reducers instead of
-landing in one task.  (Summing the wide rows first would shuffle fewer bytes,
-but an aggregate with hundreds of buffers falls out of code generation and
-plans slowly; measured, it lost by a factor of three to four.)  The three
-series are aligned by one union and one aggregation rather than two joins.
+Scale notes.  Rows of one location are summed in blocks of a month's day columns,
+with partial aggregation before the shuffle, so a folded country that holds a
+large share of all rows costs one row per block and map partition.  The blocks of a
+location then become one array per series.  Long rows, hundreds of times as
+many, only appear after that and are not moved again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Collection, Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +31,8 @@ from cumulus.sources.schemas import WIDE_ID_COLUMNS
 LOCATION_KEY = ["country_region", "province_state"]
 DAY_KEY = LOCATION_KEY + ["date"]
 SERIES_NAMES = ("confirmed", "recovered", "deaths")
+#: Day columns that are summed side by side.
+BLOCK_DAYS = 32
 
 
 def day_columns(df: DataFrame) -> list[tuple[str, dt.date]]:
@@ -100,6 +99,55 @@ def stack_days(df: DataFrame, keep: Sequence[str], days: Sequence[dt.date],
     return df.selectExpr(*kept, f"stack({len(days)}, {', '.join(args)}) AS ({out_names})")
 
 
+def location_cells(series: Mapping[str, DataFrame], collapsed: Iterable[str] = ()) -> DataFrame:
+    """One row per location with an array of counts for each series, a place for every day of ``all_days``.
+
+    A count is the sum of the matching cells over all rows of the location, an
+    empty cell counting 0.  It is NULL only where the series lacks the location or the day.
+    """
+    collapsed, days = list(collapsed), all_days(series)
+    if not days:
+        keys = reduce(DataFrame.unionByName, (keyed(df, collapsed).select(*LOCATION_KEY) for df in series.values()))
+        return keys.distinct().select(*LOCATION_KEY, *[F.array().cast("array<bigint>").alias(n) for n in series])
+    blocks = range(0, len(days), BLOCK_DAYS)
+    sums = [f"v{k}" for k in range(BLOCK_DAYS)]
+    parts = []
+    for name, df in series.items():
+        column = {day: f"`{c}`" for c, day in day_columns(df)}
+        cells = [", ".join([f"{b}", *[column.get(d, "0L") for d in days[b:b + BLOCK_DAYS]], *["0L"] * (b + BLOCK_DAYS - len(days))]) for b in blocks]
+        parts.append(keyed(df, collapsed).selectExpr(
+            *LOCATION_KEY, f"'{name}' AS series", f"stack({len(cells)}, {', '.join(cells)}) AS (block, {', '.join(sums)})"))
+    summed = reduce(DataFrame.unionByName, parts).groupBy(*LOCATION_KEY, "series", "block").agg(
+        F.array(*[F.coalesce(F.sum(v), F.lit(0)) for v in sums]).alias("cells"))
+    found = summed.groupBy(*LOCATION_KEY).agg(*[
+        F.collect_list(F.when(F.col("series") == n, F.struct("block", "cells"))).alias(n) for n in series])
+    return found.select(*LOCATION_KEY, *[_in_order(n, df, days).alias(n) for n, df in series.items()])
+
+
+def _in_order(name: str, df: DataFrame, days: Sequence[dt.date]) -> Column:
+    """The blocks of a series as one array over ``days``, NULL on days that the series lacks."""
+    cells = F.slice(F.flatten(F.array_sort(name)["cells"]), 1, len(days))
+    own = {day for _, day in day_columns(df)}
+    lacking = [k for k, day in enumerate(days) if day not in own]
+    return F.transform(cells, lambda v, k: F.when(~k.isin(lacking), v)) if lacking else cells
+
+
+def all_days(series: Mapping[str, DataFrame]) -> list[dt.date]:
+    """Days that any of the series has, in order."""
+    return sorted({day for df in series.values() for _, day in day_columns(df)})
+
+
+def cells_by_day(cells: DataFrame, days: Sequence[dt.date], names: Sequence[str], previous: bool = False) -> DataFrame:
+    """The long rows of ``location_cells``: one per location and day that some series has, an absent count as NULL.
+
+    ``previous`` adds the first series' count of the day before in ``days``.
+    """
+    before = [F.get(names[0], F.col("__at") - 1).alias("previous")] if previous else []
+    every = F.expr(f"posexplode(CAST(array({', '.join(map(sql_literal, days))}) AS array<date>)) AS (__at, date)")
+    rows = cells.select("*", every).select(*LOCATION_KEY, "date", *[F.get(n, F.col("__at")).alias(n) for n in names], *before)
+    return rows.where(" or ".join(f"`{n}` is not null" for n in names))
+
+
 def normalize_series(df: DataFrame, value_name: str = "confirmed",
                      collapsed: Iterable[str] = ()) -> DataFrame:
     """One wide series as long rows per (country_region, province_state, date).
@@ -108,11 +156,8 @@ def normalize_series(df: DataFrame, value_name: str = "confirmed",
     key, a NULL cell counting 0; repeated rows add up again.  Every day column
     yields a row for every key.
     """
-    days = day_columns(df)
-    cells = stack_days(keyed(spread(df), collapsed), LOCATION_KEY, [d for _, d in days],
-                       {value_name: [c for c, _ in days]})
-    return cells.groupBy(*DAY_KEY).agg(
-        F.coalesce(F.sum(value_name), F.lit(0)).cast("long").alias(value_name))
+    series = {value_name: df}
+    return cells_by_day(location_cells(series, collapsed), all_days(series), [value_name])
 
 
 def unpivot_rows(df: DataFrame, value_name: str = "number") -> DataFrame:
@@ -230,28 +275,11 @@ def series_alignment(series: Mapping[str, DataFrame], collapsed: Iterable[str] =
     return out.where(~_all_of(flag_cols))
 
 
-def aligned_counts(series: Mapping[str, DataFrame], collapsed: Iterable[str] = (),
-                   marked: str | None = None) -> DataFrame:
+def aligned_counts(series: Mapping[str, DataFrame], collapsed: Iterable[str] = ()) -> DataFrame:
     """Several series in one long table keyed by (country_region, province_state, date).
 
-    The unpivoted cells of all series are unioned, each in its own column,
-    and summed in a single aggregation: one shuffle instead of one per series
-    plus joins.  A key missing from a series gets 0 there, so callers check
-    :func:`series_alignment` first when the key sets must agree, or name a
-    series in ``marked`` to get ``in_<series>``, true where it has the key.
+    A key missing from a series gets 0 there, so callers check
+    :func:`series_alignment` first when the key sets must agree.
     """
-    names = list(series)
-    parts = []
-    for n, df in series.items():
-        days = day_columns(df)
-        cells = stack_days(keyed(spread(df), collapsed), LOCATION_KEY, [d for _, d in days],
-                           {n: [c for c, _ in days]})
-        parts.append(cells.select(*DAY_KEY, *[
-            (F.col(n) if m == n else F.lit(None).cast("long")).alias(m) for m in names],
-            *([F.lit(n == marked).alias(f"in_{marked}")] if marked else [])))
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    return union.groupBy(*DAY_KEY).agg(
-        *[F.coalesce(F.sum(n), F.lit(0)).cast("long").alias(n) for n in names],
-        *([F.bool_or(f"in_{marked}").alias(f"in_{marked}")] if marked else []))
+    rows = cells_by_day(location_cells(series, collapsed), all_days(series), list(series))
+    return rows.select(*DAY_KEY, *[F.coalesce(n, F.lit(0)).cast("long").alias(n) for n in series])

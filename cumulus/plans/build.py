@@ -134,9 +134,13 @@ class DashboardBuild:
     # -- fact and snapshot -------------------------------------------------
     @cached_property
     def fact(self) -> DataFrame:
+        return self.fact_with()
+
+    def fact_with(self, *columns: str) -> DataFrame:
+        """The fact with some columns of the dimension."""
         self.validate()
         return build_fact(self.inputs.series(), self.dimension, self.estimates_by_code,
-                          self.collapsed)
+                          self.collapsed, columns)
 
     @cached_property
     def snapshot(self) -> DataFrame:
