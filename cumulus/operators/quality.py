@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cumulus.operators.dimension import keyed_lookup
-from cumulus.operators.reshape import LOCATION_KEY, day_columns, observed_locations
+from cumulus.operators.reshape import (LOCATION_KEY, all_days, cells_by_day, day_columns, location_cells,
+                                       observed_locations)
 
 
 class ValidationError(RuntimeError):
@@ -127,18 +128,16 @@ def unreported_cells(series: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
-def cumulative_decreases(longs: Mapping[str, DataFrame]) -> DataFrame:
-    """Location-days whose count is below the count of the previous date."""
+def cumulative_decreases(series: Mapping[str, DataFrame], collapsed: Iterable[str]) -> DataFrame:
+    """Location-days of wide series whose summed count is below the count of the previous date."""
     out = None
-    w = Window.partitionBy(*LOCATION_KEY).orderBy("date")
-    for name, df in longs.items():
-        found = (df.select(*LOCATION_KEY, "date", F.col(name).alias("current"),
-                           F.lag(name, 1).over(w).alias("previous"))
-                 .where(F.col("current") < F.col("previous"))
-                 .select(F.lit(name).alias("series"), *LOCATION_KEY, "date",
-                         F.col("previous").cast("long").alias("previous"),
-                         F.col("current").cast("long").alias("current"),
-                         (F.col("previous") - F.col("current")).cast("long").alias("drop")))
+    for name, df in series.items():
+        days = all_days({name: df})
+        cells = location_cells({name: df}, collapsed)
+        rows = cells_by_day(cells, days, [name], previous=True)
+        found = rows.where(F.col(name) < F.col("previous")).select(
+            F.lit(name).alias("series"), *LOCATION_KEY, "date", "previous", F.col(name).alias("current"),
+            (F.col("previous") - F.col(name)).alias("drop"))
         out = found if out is None else out.unionByName(found)
     return out
 

@@ -138,7 +138,7 @@ def update_fact_tested_from_estimates(spark: SparkSession, folder: str) -> DataF
     # The estimate is one per code and day, so locations meet it by their code.
     geo = _geometric_per_code(b).select(F.col("iso_code").alias("iso3"), "date",
                                         F.bround("tested_geometric", 0).cast("long").alias("tested_geo"))
-    rows = b.with_dimension(b.fact.select("lu_id", "date", "tested"), "iso3")
+    rows = b.fact_with("iso3").select("lu_id", "date", "tested", "iso3")
     return keyed_update(rows, geo, ["iso3", "date"], "tested", "tested_geo",
                         before_name="tested_before", flag_name="updated") \
         .select("lu_id", "date", "tested_before", "tested", "updated")
@@ -179,7 +179,7 @@ def backfill_month_end_snapshots(spark: SparkSession, folder: str, out_dir: str
     days = [day for _, day in day_columns(b.inputs.confirmed)]
     codes = b.dimension.select(F.col("iso3").alias("iso_code")).distinct()
     per_day = tests_per_code_day(b.inputs.test_reports).join(codes, "iso_code", "left_semi")
-    fact = _written(spark, b.with_dimension(b.fact, "iso3"), f"{fresh_work_dir(spark, 'month-ends-fact')}/fact")
+    fact = _written(spark, b.fact_with("iso3"), f"{fresh_work_dir(spark, 'month-ends-fact')}/fact")
     found = R.snapshots_as_of(fact, per_day, R.month_ends(min(days), max(days)))
     found.write.partitionBy("as_of").parquet(f"{out}/run=at-{dt.datetime.now():%Y%m%d%H%M%S%f}")
     rows = spark.read.parquet(out)
@@ -199,7 +199,7 @@ def backtest_test_estimates(spark: SparkSession, folder: str, first: dt.date = d
 def allocate_national_tests(spark: SparkSession, folder: str) -> DataFrame:
     """Each country's tests shared among its locations by residents, and positivity on that share."""
     b = _build(spark, folder)
-    return R.allocate_tests(b.with_dimension(b.fact, "iso3", "Population"))
+    return R.allocate_tests(b.fact_with("iso3", "Population"))
 
 
 def calibrate_recovery_horizon(spark: SparkSession, folder: str) -> DataFrame:
@@ -289,7 +289,7 @@ def growth_history_world(spark: SparkSession, folder: str) -> DataFrame:
 def growth_history_by_group(spark: SparkSession, folder: str) -> DataFrame:
     """Daily and weekly growth per country group ('' for non-members) for every day."""
     b = _build(spark, folder)
-    return M.growth(b.with_dimension(b.fact, "country_group"), ["country_group", "date"])
+    return M.growth(b.fact_with("country_group"), ["country_group", "date"])
 
 
 def latest_positivity_by_country(spark: SparkSession, folder: str) -> DataFrame:
@@ -320,7 +320,7 @@ def positivity_history_world(spark: SparkSession, folder: str) -> DataFrame:
 def positivity_history_by_group(spark: SparkSession, folder: str) -> DataFrame:
     """Positive-test rates per country group for every day of the history."""
     b = _build(spark, folder)
-    return M.positive_rates(b.with_dimension(b.fact, "country_group"), ["country_group", "date"])
+    return M.positive_rates(b.fact_with("country_group"), ["country_group", "date"])
 
 
 def dashboard_measures_for_selection(spark: SparkSession, folder: str,
@@ -385,7 +385,7 @@ def weekly_new_counts_by_country(spark: SparkSession, folder: str) -> DataFrame:
 def group_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Fact rows and count totals per country group and day."""
     b = _build(spark, folder)
-    rows = b.with_dimension(b.fact, "country_group")
+    rows = b.fact_with("country_group")
     return rows.groupBy("country_group", "date").agg(
         F.count(F.lit(1)).cast("long").alias("locations"),
         *[F.sum(c).cast("long").alias(c) for c in
@@ -549,7 +549,7 @@ def unreported_series_cells(spark: SparkSession, folder: str) -> DataFrame:
 def cumulative_decreases(spark: SparkSession, folder: str) -> DataFrame:
     """Location-days where a cumulative count falls below the previous day."""
     b = _build(spark, folder)
-    return Q.cumulative_decreases({n: b.normalized(n) for n in SERIES_NAMES})
+    return Q.cumulative_decreases({n: b.inputs.series()[n] for n in SERIES_NAMES}, b.collapsed)
 
 
 def stale_series_locations(spark: SparkSession, folder: str, min_days: int = 14) -> DataFrame:
