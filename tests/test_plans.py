@@ -17,13 +17,16 @@ def test_fact_plan_has_no_python_and_no_cartesian(spark, sf0001):
 
 
 def test_fact_lags_are_partitioned_by_location(spark, sf0001):
-    """Only the bounded id assignment over the lookup may use one partition."""
+    """Only the bounded id assignment over the lookup may use one partition.
+
+    Counts look back within their location's own array, at places found per country code.
+    """
     b = DashboardBuild(RefreshInputs.from_folder(spark, sf0001))
     plan = _plan(b.fact)
-    lag_windows = [line for line in plan.splitlines() if "Window [" in line and "lag(confirmed" in line]
-    assert lag_windows
+    lag_windows = [line for line in plan.splitlines() if "Window [" in line and "lag(at_0" in line]
+    assert lag_windows and "lag(confirmed" not in plan
     for line in lag_windows:
-        assert "windowspecdefinition(country_region" in line
+        assert "windowspecdefinition(iso3" in line
 
 
 def test_scan_prunes_feed_columns(spark, sf0001):
