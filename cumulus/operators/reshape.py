@@ -9,11 +9,11 @@ Wide tables have hundreds of day columns, so expressions over all of them
 are passed to Spark as SQL text in one call rather than built column by
 column on the driver.
 
-Scale notes.  Rows of one location are summed in blocks of a month's day columns,
-with partial aggregation before the shuffle, so a folded country that holds a
-large share of all rows costs one row per block and map partition.  The blocks of a
-location then become one array per series.  Long rows, hundreds of times as
-many, only appear after that and are not moved again.
+Scale notes.  A wide row moves once, as one array of counts, to meet the other
+rows of its location.  Locations on very many rows, such as folded countries, are
+first summed in blocks of a month's day columns, with partial aggregation before the
+shuffle.  Long rows, hundreds of times as many, only appear after that and are not
+moved again.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ import datetime as dt
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cumulus.functions.days import parse_day_column
@@ -33,6 +33,8 @@ DAY_KEY = LOCATION_KEY + ["date"]
 SERIES_NAMES = ("confirmed", "recovered", "deaths")
 #: Day columns that are summed side by side.
 BLOCK_DAYS = 32
+#: Locations on more rows than this are summed before their rows move.
+MANY_ROWS = 1000
 
 
 def day_columns(df: DataFrame) -> list[tuple[str, dt.date]]:
@@ -106,30 +108,48 @@ def location_cells(series: Mapping[str, DataFrame], collapsed: Iterable[str] = (
     empty cell counting 0.  It is NULL only where the series lacks the location or the day.
     """
     collapsed, days = list(collapsed), all_days(series)
+    tables = {name: keyed(df, collapsed) for name, df in series.items()}
     if not days:
-        keys = reduce(DataFrame.unionByName, (keyed(df, collapsed).select(*LOCATION_KEY) for df in series.values()))
+        keys = reduce(DataFrame.unionByName, (df.select(*LOCATION_KEY) for df in tables.values()))
         return keys.distinct().select(*LOCATION_KEY, *[F.array().cast("array<bigint>").alias(n) for n in series])
-    blocks = range(0, len(days), BLOCK_DAYS)
-    sums = [f"v{k}" for k in range(BLOCK_DAYS)]
-    parts = []
-    for name, df in series.items():
-        column = {day: f"`{c}`" for c, day in day_columns(df)}
-        cells = [", ".join([f"{b}", *[column.get(d, "0L") for d in days[b:b + BLOCK_DAYS]], *["0L"] * (b + BLOCK_DAYS - len(days))]) for b in blocks]
-        parts.append(keyed(df, collapsed).selectExpr(
-            *LOCATION_KEY, f"'{name}' AS series", f"stack({len(cells)}, {', '.join(cells)}) AS (block, {', '.join(sums)})"))
-    summed = reduce(DataFrame.unionByName, parts).groupBy(*LOCATION_KEY, "series", "block").agg(
-        F.array(*[F.coalesce(F.sum(v), F.lit(0)) for v in sums]).alias("cells"))
-    found = summed.groupBy(*LOCATION_KEY).agg(*[
-        F.collect_list(F.when(F.col("series") == n, F.struct("block", "cells"))).alias(n) for n in series])
-    return found.select(*LOCATION_KEY, *[_in_order(n, df, days).alias(n) for n, df in series.items()])
-
-
-def _in_order(name: str, df: DataFrame, days: Sequence[dt.date]) -> Column:
-    """The blocks of a series as one array over ``days``, NULL on days that the series lacks."""
-    cells = F.slice(F.flatten(F.array_sort(name)["cells"]), 1, len(days))
-    own = {day for _, day in day_columns(df)}
-    lacking = [k for k, day in enumerate(days) if day not in own]
-    return F.transform(cells, lambda v, k: F.when(~k.isin(lacking), v)) if lacking else cells
+    # At most one location in MANY_ROWS rows.
+    many = F.broadcast(reduce(DataFrame.unionByName, (df.select(*LOCATION_KEY) for df in tables.values())).groupBy(
+        *LOCATION_KEY).agg(F.count("*").alias("rows")).where(F.col("rows") > MANY_ROWS).select(*LOCATION_KEY))
+    cells = {name: _cells(df, days) for name, df in series.items()}
+    few = [df.join(many, LOCATION_KEY, "left_anti").selectExpr(*LOCATION_KEY, f"'{name}' AS series", f"array({', '.join(cells[name])}) AS cells")
+           for name, df in tables.items()]
+    summed = _summed_in_blocks({name: df.join(many, LOCATION_KEY, "left_semi") for name, df in tables.items()}, cells)
+    rows = reduce(DataFrame.unionByName, [*few, summed])
+    # A window moves and sorts each array once; grouping would hold them twice, before and after they move.
+    location = Window.partitionBy(*LOCATION_KEY)
+    found = rows.select(*LOCATION_KEY, F.row_number().over(location.orderBy("series")).alias("__row"), *[
+        F.collect_list(F.when(F.col("series") == n, F.col("cells"))).over(location).alias(n) for n in series]).where("__row = 1")
+    return found.select(*LOCATION_KEY, *[_added_up(n).alias(n) for n in series])
+
+
+def _cells(df: DataFrame, days: Sequence[dt.date]) -> list[str]:
+    """SQL for the count of a wide row on each day, NULL on days that the table lacks."""
+    column = {day: f"coalesce(`{c}`, 0L)" for c, day in day_columns(df)}
+    return [column.get(day, "CAST(NULL AS BIGINT)") for day in days]
+
+
+def _summed_in_blocks(tables: Mapping[str, DataFrame], cells: Mapping[str, Sequence[str]]) -> DataFrame:
+    """One row of cells per location and series, summed before rows move: a location costs a row per block and map partition."""
+    sums, parts = [f"v{k}" for k in range(BLOCK_DAYS)], []
+    for name, df in tables.items():
+        blocks = [cells[name][b:b + BLOCK_DAYS] for b in range(0, len(cells[name]), BLOCK_DAYS)]
+        filled = [", ".join([str(k), *block, *["CAST(NULL AS BIGINT)"] * (BLOCK_DAYS - len(block))]) for k, block in enumerate(blocks)]
+        parts.append(df.selectExpr(*LOCATION_KEY, f"'{name}' AS series", f"stack({len(filled)}, {', '.join(filled)}) AS (block, {', '.join(sums)})"))
+    days = len(next(iter(cells.values())))
+    per_block = reduce(DataFrame.unionByName, parts).groupBy(*LOCATION_KEY, "series", "block").agg(F.array(*[F.sum(v) for v in sums]).alias("cells"))
+    return per_block.groupBy(*LOCATION_KEY, "series").agg(F.collect_list(F.struct("block", "cells")).alias("blocks")).select(
+        *LOCATION_KEY, "series", F.slice(F.flatten(F.array_sort("blocks")["cells"]), 1, days).alias("cells"))
+
+
+def _added_up(name: str) -> Column:
+    """The arrays of a series' rows added up place by place; an empty array without rows."""
+    return F.expr(f"""CASE WHEN size(`{name}`) < 2 THEN flatten(`{name}`)
+        ELSE aggregate(slice(`{name}`, 2, size(`{name}`)), `{name}`[0], (a, b) -> zip_with(a, b, (x, y) -> x + y)) END""")
 
 
 def all_days(series: Mapping[str, DataFrame]) -> list[dt.date]:

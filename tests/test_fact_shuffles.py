@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 
+from cumulus.operators import reshape
 from cumulus.operators.quality import cumulative_decreases
 from cumulus.operators.reshape import aligned_counts
 from cumulus.plans.build import DashboardBuild
@@ -29,3 +30,16 @@ def test_counts_of_days_and_locations_that_a_series_lacks(spark):
     got = {tuple(r) for r in aligned_counts({"a": a, "b": b}).collect()}
     assert got == {("A", "", day(1), 5, 0), ("A", "", day(2), 0, 7), ("A", "", day(3), 6, 8), ("B", "x", day(2), 0, 1), ("B", "x", day(3), 0, 0)}
     assert [tuple(r) for r in cumulative_decreases({"b": b}, ()).collect()] == [("b", "B", "x", day(3), 1, 0, 1)]
+
+
+def test_wide_rows_move_once_and_long_lists_of_them_are_summed_first(spark, monkeypatch):
+    rows = [("p", "A", 0.0, 0.0, 1, k) for k in range(5)] + [("p", "B", 0.0, 0.0, None, 7), ("p", "B", 0.0, 0.0, 2, 1)]
+    df = spark.createDataFrame(rows, "province_state string, country_region string, lat double, long double, day_2020_01_01 long, day_2020_01_03 long")
+    got = aligned_counts({"a": df, "b": df.where("country_region = 'B'")})
+    top = above_the_last_join(got)
+    assert "Window" in top and "Aggregate" not in top
+    want = {("A", "p", 1, 5, 0), ("A", "p", 3, 10, 0), ("B", "p", 1, 2, 2), ("B", "p", 3, 8, 8)}
+    found = lambda df: {(r.country_region, r.province_state, r.date.day, r.a, r.b) for r in df.collect()}
+    assert found(got) == want
+    monkeypatch.setattr(reshape, "MANY_ROWS", 4)
+    assert found(aligned_counts({"a": df, "b": df.where("country_region = 'B'")})) == want
