@@ -48,21 +48,37 @@ def change_frontier(previous: DataFrame, new: DataFrame) -> DataFrame:
     return both.where(~F.col("old").eqNullSafe(F.col("new"))).groupBy("lu_id").agg(F.min("month").alias("__frontier"))
 
 
+def _by_month(fact: DataFrame, name: str) -> DataFrame:
+    """Per lu_id and month: a hash of each day's row, NULL where there is none.
+
+    The rows of a month are put side by side before they move, in a tenth of their space.
+    """
+    figures = F.xxhash64(*[c for c in FACT_COLUMNS if c not in ("lu_id", "date")])
+    rows = fact.select("lu_id", F.trunc("date", "month").alias("month"), F.dayofmonth("date").alias("day"), figures.alias("figures"))
+    days = rows.groupBy("lu_id", "month").agg(*[F.max(F.when(F.col("day") == k, F.col("figures"))).alias(f"d{k}") for k in range(1, 32)])
+    return days.select("lu_id", "month", F.array(*[f"d{k}" for k in range(1, 32)]).alias(name))
+
+
 def fact_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """Per location: fact rows added, removed and changed, and the first and last such day.
 
-    Locations without a difference have no row.
+    Locations without a difference have no row.  Both facts are unique on lu_id and date.
     """
-    values = [c for c in FACT_COLUMNS if c not in ("lu_id", "date")]
-    # A hash stands for the figures of a row, so that two whole facts can meet.
-    row = F.struct(*LOCATION_KEY, F.xxhash64(*values).alias("figures"))
-    both = new.select("lu_id", "date", row.alias("new")).join(old.select("lu_id", "date", row.alias("old")), ["lu_id", "date"], "full_outer")
+    both = _by_month(new, "new").join(_by_month(old, "old"), ["lu_id", "month"], "full_outer").where(~F.col("old").eqNullSafe(F.col("new")))
+    # A month that only one fact has is an empty array here.
+    sides = [F.coalesce(side, F.array().cast("array<bigint>")).alias(side) for side in ("old", "new")]
+    days = both.select("lu_id", "month", F.posexplode(F.arrays_zip(*sides)).alias("at", "day")).select(
+        "lu_id", F.date_add("month", F.col("at")).alias("date"), "day.old", "day.new").where(~F.col("old").eqNullSafe(F.col("new")))
     added, removed = F.col("old").isNull(), F.col("new").isNull()
-    return both.where(~F.col("old").eqNullSafe(F.col("new"))).groupBy("lu_id").agg(
-        *[F.max(F.coalesce(f"new.{c}", f"old.{c}")).alias(c) for c in LOCATION_KEY],
+    changes = days.groupBy("lu_id").agg(
         F.count_if(added).alias("rows_added"), F.count_if(removed).alias("rows_removed"),
         F.count_if(~added & ~removed).alias("rows_changed"),
         F.min("date").alias("first_date"), F.max("date").alias("last_date"))
+    # The newer name of a location; its counts are not read for this.
+    names = [fact.select("lu_id", F.lit(at).alias("at"), *LOCATION_KEY).distinct() for at, fact in enumerate((old, new))]
+    newest = names[0].unionByName(names[1]).groupBy("lu_id").agg(F.max(F.struct("at", *LOCATION_KEY)).alias("name"))
+    return changes.join(newest, "lu_id").select(
+        "lu_id", *[F.col(f"name.{c}").alias(c) for c in LOCATION_KEY], "rows_added", "rows_removed", "rows_changed", "first_date", "last_date")
 
 
 def update_fact(previous: DataFrame, build: DashboardBuild) -> DataFrame:
