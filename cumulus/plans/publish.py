@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -46,6 +47,18 @@ def manifest(tables: dict[str, DataFrame], run_ts: dt.datetime) -> DataFrame:
                                      F.lit(stamp(run_ts)).alias("refreshed_at"))
 
 
+def write_history(df: DataFrame, path: str, totals: Sequence[str] | None = None, **how) -> None:
+    """Write a table as parquet with running totals as differences from row to row, which take about half the space.
+
+    ``totals`` names these columns; by default they are the counts of a fact.
+    """
+    if totals is None:
+        totals = [c for c in df.columns if c.endswith(("confirmed", "recovered", "deaths", "active"))]
+    # Small row groups, as a task may write many files side by side.
+    df.write.options(**{"compression": "zstd", "parquet.writer.version": "v2", "parquet.block.size": 16 << 20},
+                     **{f"parquet.enable.dictionary#{c}": "false" for c in totals}).parquet(path, **how)
+
+
 def write_tsv(df: DataFrame, path: str) -> None:
     """Write a folder of UTF-8 tab-separated parts with a header, replacing it.
 
@@ -116,7 +129,7 @@ def publish(spark: SparkSession, tables: dict, out_dir: str, run_ts: dt.datetime
     for name, df in tables.items():
         if callable(df):
             df = df(written)
-        df.write.parquet(f"{out}/attempt={attempt}/{name}")
+        write_history(df, f"{out}/attempt={attempt}/{name}")
         written[name] = spark.read.parquet(f"{out}/attempt={attempt}/{name}")
     return _record(manifest(written, run_ts), out, attempt)
 

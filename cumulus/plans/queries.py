@@ -26,7 +26,7 @@ from cumulus.operators.reshape import (LOCATION_KEY, SERIES_NAMES, source_rows_p
                                        day_columns, unpivot_rows)
 from cumulus.plans.build import DashboardBuild
 from cumulus.plans.quarantine import location_faults, sound_build, with_reasons
-from cumulus.plans.publish import export_tsv, manifest, publish, publish_extracts, read_published
+from cumulus.plans.publish import export_tsv, manifest, publish, publish_extracts, read_published, write_history
 from cumulus.session import fresh_work_dir
 from cumulus.sources.tables import RefreshInputs
 
@@ -43,7 +43,7 @@ def _now() -> dt.datetime:
 
 
 def _written(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
+    write_history(df, path, mode="overwrite")
     return spark.read.parquet(path)
 
 
