@@ -7,6 +7,7 @@ on them.  Each derived table is a DataFrame; nothing is collected.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cumulus.operators.dimension import build_dimension, with_published_ids
-from cumulus.operators.facts import build_fact, days_behind_latest
+from cumulus.operators.facts import build_fact, days_behind, days_behind_latest
 from cumulus.operators.feed import estimates_per_code, estimates_per_location, tests_per_code_day
 from cumulus.operators.quality import (ValidationError, lookup_coverage, null_iso3)
 from cumulus.operators.reshape import (SERIES_NAMES, aligned_counts, alignment_failure, day_columns,
@@ -142,6 +143,13 @@ class DashboardBuild:
         return build_fact(self.inputs.series(), self.dimension, self.estimates_by_code,
                           self.collapsed, columns)
 
+    def fact_since(self, first: dt.date) -> DataFrame:
+        """The fact from a day on, built from the day columns that it depends on."""
+        self.validate()
+        days = days_behind(self.fact_days, first)
+        recent = {name: only_days(df, days) for name, df in self.inputs.series().items()}
+        return build_fact(recent, self.dimension, self.estimates_by_code, self.collapsed).where(F.col("date") >= first)
+
     @cached_property
     def snapshot(self) -> DataFrame:
         """Fact rows of the latest day, built from the few day columns they depend on.

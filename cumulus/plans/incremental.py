@@ -1,18 +1,17 @@
 """Incremental refresh: update a published fact with new data.
 
 A new day (or a late report, or a revised count) changes only the tail of
-each location's history: the rows from the first changed row on.  Estimates
+the history: the rows from the first changed row on.  Estimates
 earlier in the series keep their anchors, and lags only look back, so every
 row before that point is unchanged.  The update therefore
 
 1. compares the fact of the new inputs with the published one by a digest per
-   location and month, and takes, per location, the first month in which a row
-   was added, changed or removed (the frontier);
-2. keeps published rows before the frontier as they are, and takes the rows
-   from the frontier on from the new inputs.
+   month, and takes the first month in which a row was added, changed or removed;
+2. keeps published rows before that month, and builds later ones from the day
+   columns that they depend on.
 
-Facts are many times larger than their inputs, so no more of their rows than those
-from the earliest frontier on are moved between machines.
+Facts are many times larger than their inputs, so none of their rows are moved
+between machines.
 
 The result equals a rebuild from scratch row for row.  It is written as a
 new version next to the previous one (see :mod:`cumulus.plans.publish`), so
@@ -23,7 +22,6 @@ recomputes the same rows.
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,19 +31,18 @@ from cumulus.operators.joins import digest
 from cumulus.operators.reshape import LOCATION_KEY
 from cumulus.plans.build import DashboardBuild
 from cumulus.plans.publish import publish, read_published
-from cumulus.session import checkpoint_root
 
 
-def change_frontier(previous: DataFrame, new: DataFrame) -> DataFrame:
-    """Per lu_id: the first month in which a base row was added, changed or removed.
+def first_changed_month(previous: DataFrame, new: DataFrame) -> dt.date | None:
+    """The first month in which a base row was added, changed or removed.
 
     Counts and estimates decide; all other columns follow from them.
     """
     def months(fact: DataFrame, name: str) -> DataFrame:
-        return fact.groupBy("lu_id", F.trunc("date", "month").alias("month")).agg(digest(BASE_COLUMNS).alias(name))
+        return fact.groupBy(F.trunc("date", "month").alias("month")).agg(digest(BASE_COLUMNS).alias(name))
 
-    both = months(new, "new").join(months(previous, "old"), ["lu_id", "month"], "full_outer")
-    return both.where(~F.col("old").eqNullSafe(F.col("new"))).groupBy("lu_id").agg(F.min("month").alias("__frontier"))
+    both = months(new, "new").join(months(previous, "old"), "month", "full_outer")
+    return both.where(~F.col("old").eqNullSafe(F.col("new"))).agg(F.min("month")).first()[0]
 
 
 def _by_month(fact: DataFrame, name: str) -> DataFrame:
@@ -83,16 +80,10 @@ def fact_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def update_fact(previous: DataFrame, build: DashboardBuild) -> DataFrame:
     """The fact after applying new inputs (held by ``build``) to ``previous``."""
-    checkpoint_root(previous.sparkSession)
-    # Read three times below, so it is written once; at most one row per location.
-    frontier = change_frontier(previous, build.fact).checkpoint()
-    first = frontier.agg(F.min("__frontier")).first()[0]
+    first = first_changed_month(previous, build.fact)
     if first is None:
         return previous.select(*FACT_COLUMNS)
-    earlier, later = F.col("date") < F.lit(first), F.col("date") >= F.lit(first)
-    kept = previous.where(later).join(frontier, "lu_id", "left").where("__frontier is null or date < __frontier")
-    changed = build.fact.where(later).join(frontier, "lu_id").where("date >= __frontier")
-    return reduce(DataFrame.unionByName, (df.select(*FACT_COLUMNS) for df in (previous.where(earlier), kept, changed)))
+    return previous.where(F.col("date") < first).select(*FACT_COLUMNS).unionByName(build.fact_since(first).select(*FACT_COLUMNS))
 
 
 def update_published(spark: SparkSession, build: DashboardBuild, out_dir: str, run_ts: dt.datetime) -> DataFrame:
