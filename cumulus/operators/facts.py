@@ -80,11 +80,11 @@ def build_fact(series: Mapping[str, DataFrame], dimension: DataFrame, per_code:
     (already checked for aligned keys); ``dimension`` is unique on the
     location key; ``per_code`` holds the test estimates per (iso_code, date),
     unique on them.  Locations without a dimension row and days without an estimate drop.
-    ``more`` names columns of the dimension to add; joining them to the long rows would move these.
+    ``more`` names columns of the dimension or the estimates to add; joining them to the long rows would move these.
     """
     series = {n: series[n] for n in SERIES_NAMES}
     cells = location_cells(series, collapsed).join(dimension.select(
-        *LOCATION_KEY, *dict.fromkeys(["lu_id", "iso3", *more])), LOCATION_KEY)
+        *LOCATION_KEY, *dict.fromkeys(["lu_id", "iso3", *[c for c in more if c in dimension.columns]])), LOCATION_KEY)
     rows = cells.join(code_days(per_code, all_days(series)), "iso3")
 
     def count(name: str, back: int) -> Column:

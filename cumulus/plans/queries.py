@@ -135,13 +135,13 @@ def location_timeline(spark: SparkSession, folder: str, country_region: str = "K
 def update_fact_tested_from_estimates(spark: SparkSession, folder: str) -> DataFrame:
     """The fact's tested replaced by the rounded geometric estimate where one exists."""
     b = _build(spark, folder)
-    # The estimate is one per code and day, so locations meet it by their code.
-    geo = _geometric_per_code(b).select(F.col("iso_code").alias("iso3"), "date",
-                                        F.bround("tested_geometric", 0).cast("long").alias("tested_geo"))
-    rows = b.fact_with("iso3").select("lu_id", "date", "tested", "iso3")
-    return keyed_update(rows, geo, ["iso3", "date"], "tested", "tested_geo",
-                        before_name="tested_before", flag_name="updated") \
-        .select("lu_id", "date", "tested_before", "tested", "updated")
+    b.validate()
+    # All locations of a code have its figures, so these are updated per code and day, before they meet locations.
+    geo = _geometric_per_code(b).select("iso_code", "date", F.bround("tested_geometric", 0).cast("long").alias("tested_geo"))
+    per_code = keyed_update(b.estimates_by_code, geo, ["iso_code", "date"], "tested", "tested_geo",
+                            before_name="tested_before", flag_name="updated")
+    return build_fact(b.inputs.series(), b.dimension, per_code, b.collapsed, ("tested_before", "updated")).select(
+        "lu_id", "date", "tested_before", "tested", "updated")
 
 
 # -- refresh and publishing ------------------------------------------------

@@ -7,6 +7,7 @@ import pytest
 from cumulus.operators import reshape
 from cumulus.operators.quality import cumulative_decreases
 from cumulus.operators.reshape import aligned_counts
+from cumulus.plans import queries as Q
 from cumulus.plans.build import DashboardBuild
 from cumulus.sources.tables import RefreshInputs
 
@@ -43,3 +44,9 @@ def test_wide_rows_move_once_and_long_lists_of_them_are_summed_first(spark, monk
     assert found(got) == want
     monkeypatch.setattr(reshape, "MANY_ROWS", 4)
     assert found(aligned_counts({"a": df, "b": df.where("country_region = 'B'")})) == want
+
+
+@pytest.mark.parametrize("job", [Q.update_fact_tested_from_estimates])
+def test_figures_of_a_code_are_worked_out_before_they_meet_locations(spark, sf0001, job):
+    top = above_the_last_join(job(spark, sf0001))
+    assert "Window" not in top and "Aggregate" not in top
