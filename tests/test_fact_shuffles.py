@@ -46,7 +46,7 @@ def test_wide_rows_move_once_and_long_lists_of_them_are_summed_first(spark, monk
     assert found(aligned_counts({"a": df, "b": df.where("country_region = 'B'")})) == want
 
 
-@pytest.mark.parametrize("job", [Q.update_fact_tested_from_estimates])
+@pytest.mark.parametrize("job", [Q.allocate_national_tests, Q.update_fact_tested_from_estimates])
 def test_figures_of_a_code_are_worked_out_before_they_meet_locations(spark, sf0001, job):
     top = above_the_last_join(job(spark, sf0001))
     assert "Window" not in top and "Aggregate" not in top
