@@ -50,3 +50,9 @@ def test_wide_rows_move_once_and_long_lists_of_them_are_summed_first(spark, monk
 def test_figures_of_a_code_are_worked_out_before_they_meet_locations(spark, sf0001, job):
     top = above_the_last_join(job(spark, sf0001))
     assert "Window" not in top and "Aggregate" not in top
+
+
+def test_horizons_are_calibrated_without_long_rows(spark, sf0001):
+    plan = Q.calibrate_recovery_horizon(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "posexplode" not in plan and "lag(confirmed" not in plan
+    assert "strategy=merge" in plan  # arrays of counts are never sent to every task
