@@ -157,14 +157,15 @@ def all_days(series: Mapping[str, DataFrame]) -> list[dt.date]:
     return sorted({day for df in series.values() for _, day in day_columns(df)})
 
 
-def cells_by_day(cells: DataFrame, days: Sequence[dt.date], names: Sequence[str], previous: bool = False) -> DataFrame:
+def cells_by_day(cells: DataFrame, days: Sequence[dt.date], names: Sequence[str], previous: bool = False,
+                 more: Sequence[str] = ()) -> DataFrame:
     """The long rows of ``location_cells``: one per location and day that some series has, an absent count as NULL.
 
-    ``previous`` adds the first series' count of the day before in ``days``.
+    ``previous`` adds the first series' count of the day before in ``days``; ``more`` names further columns to keep.
     """
     before = [F.get(names[0], F.col("__at") - 1).alias("previous")] if previous else []
     every = F.expr(f"posexplode(CAST(array({', '.join(map(sql_literal, days))}) AS array<date>)) AS (__at, date)")
-    rows = cells.select("*", every).select(*LOCATION_KEY, "date", *[F.get(n, F.col("__at")).alias(n) for n in names], *before)
+    rows = cells.select("*", every).select(*LOCATION_KEY, "date", *[F.get(n, F.col("__at")).alias(n) for n in names], *before, *more)
     return rows.where(" or ".join(f"`{n}` is not null" for n in names))
 
 
@@ -295,11 +296,16 @@ def series_alignment(series: Mapping[str, DataFrame], collapsed: Iterable[str] =
     return out.where(~_all_of(flag_cols))
 
 
-def aligned_counts(series: Mapping[str, DataFrame], collapsed: Iterable[str] = ()) -> DataFrame:
+def aligned_counts(series: Mapping[str, DataFrame], collapsed: Iterable[str] = (), locations: DataFrame | None = None) -> DataFrame:
     """Several series in one long table keyed by (country_region, province_state, date).
 
     A key missing from a series gets 0 there, so callers check
-    :func:`series_alignment` first when the key sets must agree.
+    :func:`series_alignment` first when the key sets must agree.  ``locations``
+    adds its columns to the rows of the locations it has; joining it to the long rows would sort these.
     """
-    rows = cells_by_day(location_cells(series, collapsed), all_days(series), list(series))
-    return rows.select(*DAY_KEY, *[F.coalesce(n, F.lit(0)).cast("long").alias(n) for n in series])
+    cells, more = location_cells(series, collapsed), []
+    if locations is not None:
+        # Arrays count as small in Spark's estimates; without the hint it may send all of them to every task.
+        cells, more = cells.hint("merge").join(locations, LOCATION_KEY), [c for c in locations.columns if c not in LOCATION_KEY]
+    rows = cells_by_day(cells, all_days(series), list(series), more=more)
+    return rows.select(*DAY_KEY, *[F.coalesce(n, F.lit(0)).cast("long").alias(n) for n in series], *more)

@@ -18,7 +18,7 @@ from cumulus.operators.dimension import build_dimension, with_published_ids
 from cumulus.operators.facts import build_fact, days_behind, days_behind_latest
 from cumulus.operators.feed import estimates_per_code, estimates_per_location, tests_per_code_day
 from cumulus.operators.quality import (ValidationError, lookup_coverage, null_iso3)
-from cumulus.operators.reshape import (SERIES_NAMES, aligned_counts, alignment_failure, day_columns,
+from cumulus.operators.reshape import (LOCATION_KEY, SERIES_NAMES, aligned_counts, alignment_failure, day_columns,
                                        normalize_series, observed_locations, only_days, series_alignment)
 from cumulus.sources.tables import RefreshInputs
 
@@ -58,10 +58,14 @@ class DashboardBuild:
         c = self.collapsed if collapsed is None else tuple(collapsed)
         return series_alignment(self.inputs.series(), c)
 
-    def aligned(self) -> DataFrame:
-        """The three series in one long table, after the key check."""
+    def aligned(self, *columns: str) -> DataFrame:
+        """The three series in one long table, after the key check.
+
+        With ``columns`` of the dimension, only its locations have rows.
+        """
         self.check_series_alignment()
-        return aligned_counts({n: self.inputs.series()[n] for n in SERIES_NAMES}, self.collapsed)
+        locations = self.dimension.select(*LOCATION_KEY, *columns) if columns else None
+        return aligned_counts({n: self.inputs.series()[n] for n in SERIES_NAMES}, self.collapsed, locations)
 
     @cached_property
     def observed(self) -> DataFrame:

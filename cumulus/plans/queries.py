@@ -373,8 +373,7 @@ def weekly_incidence_by_country(spark: SparkSession, folder: str) -> DataFrame:
 def compare_case_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Cases and deaths of the series against those the testing feed carries, per code and day."""
     b = _build(spark, folder)
-    counts = b.aligned().join(b.dimension.select(*LOCATION_KEY, "iso3"), LOCATION_KEY)
-    return compare_cases(counts, b.inputs.test_reports)
+    return compare_cases(b.aligned("iso3"), b.inputs.test_reports)
 
 
 def daily_new_counts_by_country(spark: SparkSession, folder: str) -> DataFrame:

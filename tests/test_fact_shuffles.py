@@ -56,3 +56,8 @@ def test_horizons_are_calibrated_without_long_rows(spark, sf0001):
     plan = Q.calibrate_recovery_horizon(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
     assert "posexplode" not in plan and "lag(confirmed" not in plan
     assert "strategy=merge" in plan  # arrays of counts are never sent to every task
+
+
+def test_case_counts_get_their_code_before_they_become_long_rows(spark, sf0001):
+    plan = Q.compare_case_sources(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.split("Generate posexplode")[0].count("Join") == 1  # the feed's, with sums per code and day
