@@ -10,7 +10,7 @@ from cumulus.operators.facts import FACT_COLUMNS, FACT_SCHEMA
 from cumulus.plans.build import DashboardBuild
 from cumulus.plans.incremental import fact_changes, update_fact
 from cumulus.plans.monthly import MonthlyFact
-from cumulus.plans.publish import publish, read_published
+from cumulus.plans.publish import publish, read_published, write_history
 from cumulus.sources.tables import RefreshInputs
 
 DAYS = [dt.date(2021, 1, 31), dt.date(2021, 2, 1), dt.date(2021, 3, 1)]
@@ -36,6 +36,12 @@ def test_running_totals_are_stored_as_differences(spark, scratch):
     assert groups and all("DELTA_BINARY_PACKED" in g.column(FACT_COLUMNS.index("confirmed")).encodings for g in groups)
 
 
+def test_rates_are_stored_as_a_list_of_distinct_values(spark, scratch):
+    write_history(spark.range(3000).selectExpr("(id % 7) / 9D AS growth_day_active"), f"{scratch}/rates")
+    files = [pq.ParquetFile(f).metadata for f in glob.glob(f"{scratch}/rates/*.parquet")]
+    assert all("RLE_DICTIONARY" in m.row_group(0).column(0).encodings for m in files if m.num_rows)
+
+
 def test_rows_that_stay_are_found_without_moving(spark, scratch):
     some_fact(spark, [(n, day, n) for n in range(200) for day in DAYS]).write.parquet(f"{scratch}/fact")
     # Every third location is unchanged, the next changed late, the last early; 190 and later ones are gone.
